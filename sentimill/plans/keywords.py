@@ -103,3 +103,73 @@ def hash_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_token_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.distinct_token_estimate(features.all_tokens(_tweets(spark, data_dir)))
+
+
+# DuckDB statements stating exactly what the queries above return, over views
+# named after the tables. Tests compare each query with its statement.
+
+MESSAGE_COUNT_SQL = "SELECT count(*) AS n FROM tweets"
+
+KEYWORD_MATCH_COUNTS_SQL = """
+SELECT n_pos, n_neg, n_both, least(n_pos, n_neg) AS n_min FROM (
+  SELECT count(*) FILTER (WHERE contains(text, 'happy')) AS n_pos,
+         count(*) FILTER (WHERE contains(text, 'sad')) AS n_neg,
+         count(*) FILTER (WHERE contains(text, 'happy') AND contains(text, 'sad')) AS n_both
+  FROM tweets)
+"""
+
+HAPPY_MESSAGES_SQL = "SELECT tweet_id, text FROM tweets WHERE contains(text, 'happy')"
+
+KEYWORD_SETS_SQL = """
+SELECT tweet_id, text, 'happy' AS matched FROM tweets WHERE contains(text, 'happy')
+UNION ALL
+SELECT tweet_id, text, 'sad' AS matched FROM tweets WHERE contains(text, 'sad')
+"""
+
+KEYWORD_LABELS_SQL = "SELECT tweet_id, CAST(contains(lower(text), 'happy') AS INTEGER) AS label FROM tweets"
+
+STRIPPED_TEXT_SQL = "SELECT tweet_id, replace(replace(lower(text), 'happy', ''), 'sad', '') AS stripped FROM tweets"
+
+SPACE_TOKENS_SQL = """
+SELECT tweet_id,
+  CASE WHEN text IS NULL THEN NULL
+       WHEN text = '' THEN ['']
+       WHEN rtrim(text, ' ') = '' THEN CAST([] AS VARCHAR[])
+       ELSE string_split(rtrim(text, ' '), ' ') END AS tokens
+FROM tweets
+"""
+
+FIRST_TWEETS_SQL = "SELECT * FROM tweets ORDER BY tweet_id LIMIT 1000"
+
+# Exact when the sad set is the smaller one and is therefore kept whole.
+BALANCED_LABEL_COUNTS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE contains(text, 'happy')) AS n_pos,
+         count(*) FILTER (WHERE contains(text, 'sad')) AS n_neg,
+         count(*) FILTER (WHERE contains(text, 'sad') AND NOT contains(lower(text), 'happy')) AS sad_rows
+  FROM tweets)
+SELECT 0 AS label, sad_rows AS rows, n_pos, n_neg, least(n_pos, n_neg) AS n_min FROM c
+UNION ALL
+SELECT 1, 2 * least(n_pos, n_neg) - sad_rows, n_pos, n_neg, least(n_pos, n_neg) FROM c
+"""
+
+TOPIC_SHARE_SQL = """
+WITH labeled AS (
+  SELECT lower(text) AS t, CAST(contains(lower(text), 'happy') AS INTEGER) AS label
+  FROM tweets WHERE contains(text, 'happy') OR contains(text, 'sad')),
+counts AS (
+  SELECT topic_id, count(*) AS n, sum(label) AS happy
+  FROM topics JOIN labeled ON contains(labeled.t, lower(trim(topics.topic)))
+  GROUP BY topic_id)
+SELECT topics.topic_id, topics.topic, coalesce(n, 0) AS n,
+       CASE WHEN n > 0 THEN 100.0 * happy / n END AS happy_pct,
+       CASE WHEN n > 0 THEN 100.0 - 100.0 * happy / n END AS sad_pct
+FROM topics LEFT JOIN counts USING (topic_id)
+"""
+
+TRAIN_VALID_SPLIT_SQL = """
+SELECT tweet_id,
+  CASE WHEN CAST('0x' || substr(md5('split42:' || CAST(tweet_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 70
+       THEN 'train' ELSE 'valid' END AS split
+FROM tweets
+"""

@@ -112,3 +112,9 @@ def labeled_vectors(spark: SparkSession, data_dir: str, num_features: int = 2000
         F.coalesce(F.col("indices"), empty).alias("indices"),
         F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values"),
     )
+
+
+# DuckDB statement stating exactly what assemble_documents returns.
+ASSEMBLED_DOCUMENTS_SQL = r"""
+SELECT tweet_id, trim(regexp_replace(text, '[ \t\n\r\x0B\f]+', ' ', 'g'), ' ') AS document FROM tweets
+"""

@@ -60,3 +60,29 @@ def dedupe_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = read_table(spark, data_dir, "saved_predictions")
     return parse_prediction_lines(saved).select("run_id", "split", "label", "prediction")
+
+
+# DuckDB statements stating exactly what the queries above return, over views
+# named after the tables. Tests compare each query with its statement.
+
+TWEETS_CSV_ROUNDTRIP_SQL = """
+SELECT tweet_id, user_id, nullif(text, '') AS text, geo_lat, geo_long,
+       nullif(place_full_name, '') AS place_full_name, place_id
+FROM tweets
+"""
+
+PHRASES_CSV_ROUNDTRIP_SQL = """
+SELECT nullif(train_text, '') AS train_text, nullif(train_sentiment, '') AS train_sentiment
+FROM sentiment_phrases
+"""
+
+TWEET_TEXT_SQL = "SELECT tweet_id, text FROM tweets"
+
+LABELER_TRAINING_SET_SQL = """
+SELECT train_text, lower(regexp_replace(train_sentiment, '^\\s+|\\s+$', '', 'g')) AS train_sentiment
+FROM sentiment_phrases
+WHERE train_text IS NOT NULL AND regexp_matches(train_text, '\\S')
+  AND lower(regexp_replace(train_sentiment, '^\\s+|\\s+$', '', 'g')) IN ('positive', 'negative')
+"""
+
+DISTINCT_TWEETS_SQL = "SELECT DISTINCT * FROM tweets"

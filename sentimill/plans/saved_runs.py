@@ -81,3 +81,75 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy(F.col("run_id").cast("bigint").alias("run_id"), F.col("split").cast("string").alias("split"), "label", "prediction").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# DuckDB statements stating exactly what the queries above return, over views
+# named after the tables. Tests compare each query with its statement.
+
+_PAIRS = """
+pairs AS (
+  SELECT run_id, split,
+         CAST(regexp_extract(line, '^\\((-?[0-9]+(\\.[0-9]+)?),(-?[0-9]+(\\.[0-9]+)?)\\)$', 1) AS DOUBLE) AS label,
+         CAST(regexp_extract(line, '^\\((-?[0-9]+(\\.[0-9]+)?),(-?[0-9]+(\\.[0-9]+)?)\\)$', 3) AS DOUBLE) AS prediction
+  FROM saved_predictions
+  WHERE regexp_matches(line, '^\\((-?[0-9]+(\\.[0-9]+)?),(-?[0-9]+(\\.[0-9]+)?)\\)$'))
+"""
+
+_SUMMARY = _PAIRS + """,
+summary AS (
+  SELECT run_id, split, count(*) AS n,
+         count(*) FILTER (WHERE label = 1) AS happy_total,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS happy_correct,
+         count(*) FILTER (WHERE label = 0) AS sad_total,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS sad_correct,
+         count(*) FILTER (WHERE prediction <> label) AS errors
+  FROM pairs GROUP BY run_id, split)
+"""
+
+SAVED_PAIRS_SQL = "WITH " + _PAIRS + " SELECT run_id, split, label, prediction FROM pairs"
+
+CLASS_COUNTS_SQL = "WITH " + _PAIRS + """
+SELECT run_id, split, label, count(*) AS total, count(*) FILTER (WHERE prediction = label) AS correct
+FROM pairs GROUP BY run_id, split, label
+"""
+
+CLASS_RECALL_SQL = "WITH " + _SUMMARY + """
+SELECT run_id, split, 1.0 AS label, CASE WHEN happy_total > 0 THEN happy_correct / happy_total END AS recall FROM summary
+UNION ALL
+SELECT run_id, split, 0.0, CASE WHEN sad_total > 0 THEN sad_correct / sad_total END FROM summary
+"""
+
+ERROR_RATE_SQL = "WITH " + _SUMMARY + " SELECT run_id, split, n, errors, errors / n AS error_rate FROM summary"
+
+SAVED_RUN_REPORT_SQL = "WITH " + _SUMMARY + """
+SELECT s.run_id, s.split, r.variant, r.topic, n, happy_total, happy_correct, sad_total, sad_correct,
+       CASE WHEN happy_total > 0 THEN happy_correct / happy_total END AS happy_recall,
+       CASE WHEN sad_total > 0 THEN sad_correct / sad_total END AS sad_recall,
+       errors, errors / n AS error_rate
+FROM summary s LEFT JOIN runs r USING (run_id)
+"""
+
+RUN_ONE_REPORT_SQL = "WITH " + _SUMMARY + """
+SELECT s.split, r.topic, n, happy_total, happy_correct, sad_total, sad_correct,
+       CASE WHEN happy_total > 0 THEN happy_correct / happy_total END AS happy_recall,
+       CASE WHEN sad_total > 0 THEN sad_correct / sad_total END AS sad_recall,
+       errors, errors / n AS error_rate
+FROM summary s LEFT JOIN runs r USING (run_id) WHERE s.run_id = 1
+"""
+
+RUN_OVERFITTING_SQL = "WITH " + _SUMMARY + """,
+per_run AS (
+  SELECT run_id,
+         max(errors / n) FILTER (WHERE split = 'train') AS train_error,
+         max(errors / n) FILTER (WHERE split = 'valid') AS valid_error,
+         sum(n) FILTER (WHERE split = 'valid') AS valid_n, sum(n) AS all_n
+  FROM summary GROUP BY run_id)
+SELECT r.run_id, r.variant, r.num_features, r.iterations, r.max_depth, r.train_pct,
+       train_error, valid_error, valid_error - train_error AS gap,
+       CASE WHEN all_n > 0 THEN coalesce(valid_n, 0) / all_n END AS valid_share
+FROM runs r LEFT JOIN per_run USING (run_id)
+"""
+
+WRITTEN_PAIR_COUNTS_SQL = "WITH " + _PAIRS + """
+SELECT run_id, split, label, prediction, count(*) AS rows FROM pairs GROUP BY ALL
+"""

@@ -50,7 +50,7 @@ def stream_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-topic-share")
     topics = read_table(spark, data_dir, "topics")
     jobs.start_topic_share(stream_table(spark, data_dir, "tweets"), topics, out, ckpt).awaitTermination()
-    return jobs.read_latest(spark, out, "topic_id bigint, topic string, n bigint, happy_pct double, sad_pct double")
+    return jobs.read_topic_share(spark, out, topics)
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,22 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.start_feed_ingest(stream_table(spark, data_dir, "tweet_lines"), out, ckpt).awaitTermination()
     typed, _ = jobs.read_feed_tables(spark, out)
     return typed
+
+
+# DuckDB statements stating exactly what the streaming queries return once all
+# input has arrived. Tests compare each query with its statement.
+
+HOURLY_KEYWORD_COUNTS_SQL = """
+SELECT date_trunc('hour', created_at) AS window_start, count(*) AS rows,
+       count(*) FILTER (WHERE contains(text, 'happy')) AS n_pos,
+       count(*) FILTER (WHERE contains(text, 'sad')) AS n_neg
+FROM tweets GROUP BY 1
+"""
+
+STREAM_KEYWORD_LABELS_SQL = """
+SELECT DISTINCT tweet_id, CAST(contains(lower(text), 'happy') AS INTEGER) AS label,
+  CASE WHEN replace(replace(lower(text), 'happy', ''), 'sad', '') = '' THEN ['']
+       WHEN rtrim(replace(replace(lower(text), 'happy', ''), 'sad', ''), ' ') = '' THEN CAST([] AS VARCHAR[])
+       ELSE string_split(rtrim(replace(replace(lower(text), 'happy', ''), 'sad', ''), ' '), ' ') END AS tokens
+FROM tweets WHERE contains(text, 'happy') OR contains(text, 'sad')
+"""

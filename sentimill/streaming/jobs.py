@@ -117,21 +117,23 @@ def start_topic_share(tweets: DataFrame, topics: DataFrame, out: str, checkpoint
         .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("happy"))
     )
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        happy_pct = F.when(F.col("n") > 0, F.lit(100.0) * F.col("happy") / F.col("n"))
-        shares = topics.select("topic_id", "topic").join(batch, "topic_id", "left").select(
-            "topic_id",
-            "topic",
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            happy_pct.cast("double").alias("happy_pct"),
-            (F.lit(100.0) - happy_pct).cast("double").alias("sad_pct"),
-        )
-        log.write(shares, epoch_id)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, e: log.write(b, e))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
+def read_topic_share(spark: SparkSession, out: str, topics: DataFrame) -> DataFrame:
+    """Shares per topic from the newest running counts; unmentioned topics get n = 0."""
+    counts = EpochLog(spark, out).read_latest("topic_id bigint, n bigint, happy bigint")
+    happy_pct = F.when(F.col("n") > 0, F.lit(100.0) * F.col("happy") / F.col("n"))
+    return topics.select("topic_id", "topic").join(counts, "topic_id", "left").select(
+        "topic_id",
+        "topic",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        happy_pct.cast("double").alias("happy_pct"),
+        (F.lit(100.0) - happy_pct).cast("double").alias("sad_pct"),
+    )
+
+
 def start_hourly_keyword_counts(tweets: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Rows and keyword matches per posting hour; late rows update their own hour.
 
