@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
 RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Applied to the line with a comma put in front, so that every field match
+# consumes its comma and an empty first field is not skipped.
+FIELD_PATTERN = rf",({_FIELD})"
 # An integer field: optional minus sign and decimal digits (range checked by the cast).
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
@@ -37,6 +39,11 @@ def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def raw_fields(body: Column) -> Column:
+    """Field texts of a record in order, quotes still in place."""
+    return F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD_PATTERN), 1)
+
+
 def field_value(raw: Column) -> Column:
     """Value of one raw field: outer quotes removed, doubled quotes undone; empty or missing is null."""
     quoted = raw.startswith('"')
@@ -58,10 +65,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "*",
         F.struct(
             (body == F.lit("")).alias("blank"),
-            F.when(body.rlike(RECORD_PATTERN), F.size(F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 1)))
+            F.when(body.rlike(RECORD_PATTERN), F.size(raw_fields(body)))
             .otherwise(F.lit(-1))
             .alias("n_fields"),
-            F.transform(F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 1), field_value).alias("values"),
+            F.transform(raw_fields(body), field_value).alias("values"),
         ).alias("_p"),
     )
     values = F.col("_p.values")
