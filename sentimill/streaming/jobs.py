@@ -2,11 +2,12 @@
 
 Each job has a ``start_*`` function that wires a streaming DataFrame to its
 output and checkpoint folders (usable with any trigger), and a ``read_*``
-function that returns the current result. Redelivered tweets are dropped with
-streaming de-duplication on (tweet_id, created_at) under a watermark on
-created_at, so the de-duplication state is purged once a tweet is older than
-the allowed lateness. Running totals are stateful aggregations whose state lives
-in the checkpoint, so they survive restarts.
+function that returns the current result. Per-tweet outputs append every
+arriving row once per micro-batch (exactly once across restarts) and the reader
+keeps one row per tweet_id: redelivered copies are equal, so this needs no
+streaming state and loses nothing however late or out of order rows arrive.
+Running totals are stateful aggregations whose state lives in the checkpoint,
+so they survive restarts.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from sentimill.streaming.epochs import EpochLog
 ALLOWED_LATENESS = "4 days"
 
 
-def _once_per_tweet(tweets: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    return tweets.withWatermark("created_at", lateness).dropDuplicates(["tweet_id", "created_at"])
+def once_per_tweet(rows: DataFrame) -> DataFrame:
+    """One row per tweet_id of an appended per-tweet output."""
+    return rows.dropDuplicates(["tweet_id"])
 
 
 # -- keyword labels -----------------------------------------------------------
@@ -39,8 +41,7 @@ def start_keyword_label(tweets: DataFrame, out: str, checkpoint: str, trigger: d
     """Append (tweet_id, label, tokens) for each new tweet holding a keyword."""
     text = F.col("text")
     labeled = (
-        _once_per_tweet(tweets)
-        .where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD))
+        tweets.where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD))
         .select("tweet_id", keyword_label(text).alias("label"), split_space(strip_keywords(text)).alias("tokens"))
     )
     writer = labeled.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -48,8 +49,8 @@ def start_keyword_label(tweets: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 def read_parquet_sink(spark: SparkSession, out: str) -> DataFrame:
-    """Rows committed by a parquet file sink (its metadata log hides partial files)."""
-    return spark.read.parquet(out)
+    """One row per tweet of a parquet file sink (its metadata log hides partial files)."""
+    return once_per_tweet(spark.read.parquet(out))
 
 
 # -- labeler scores -----------------------------------------------------------
@@ -59,16 +60,17 @@ def start_nb_label(tweets: DataFrame, weights: BayesWeights, out: str, checkpoin
     log = EpochLog(tweets.sparkSession, out)
 
     def score(batch: DataFrame, epoch_id: int) -> None:
-        scored = bayes.nb_predict(batch.select("tweet_id", "text"), weights)
+        scored = bayes.nb_predict(batch.dropDuplicates(["tweet_id"]), weights)
         log.write(scored.select("tweet_id", "score", "final_sentiment"), epoch_id)
 
-    stream = _once_per_tweet(tweets).select("tweet_id", "text")
+    stream = tweets.select("tweet_id", "text")
     writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_nb_label(spark: SparkSession, out: str) -> DataFrame:
-    return EpochLog(spark, out).read_all("tweet_id bigint, score bigint, final_sentiment string").drop("epoch")
+    rows = EpochLog(spark, out).read_all("tweet_id bigint, score bigint, final_sentiment string").drop("epoch")
+    return once_per_tweet(rows)
 
 
 # -- tree predictions ---------------------------------------------------------
@@ -80,8 +82,7 @@ def start_gbt_score(
     fitted = GBTClassificationModel.load(model_path)
     text = F.col("text")
     prepared = (
-        _once_per_tweet(tweets)
-        .where(text.isNotNull())
+        tweets.where(text.isNotNull())
         .select("tweet_id", split_space(strip_keywords(text)).alias("tokens"))
     )
     predicted = fitted.transform(vectorize(prepared, "tokens", num_features)).select("tweet_id", "prediction")
