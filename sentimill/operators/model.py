@@ -7,10 +7,17 @@ gathers on the driver. Only the fitted ensemble (a few thousand nodes) does.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Training rows per task of the tree learner; small inputs still use every core.
+ROWS_PER_TASK = 1_000_000
+
 from sentimill.config import Preset
 
 
@@ -19,7 +26,9 @@ def gbt_classifier(preset: Preset, features_col: str = "features", label_col: st
 
     Learning rate 0.1, 32 bins, at least one row per leaf, minimum gain 0, no row
     or feature subsampling; only iterations, depth and seed come from the preset.
-    Node ids are cached and checkpointed every 10 iterations to bound lineage.
+    The learner checkpoints its running predictions every 10 iterations (to the
+    session's checkpoint folder) to bound lineage; node ids are recomputed per
+    level rather than cached, which costs less than the cache's extra passes.
     """
     return GBTClassifier(
         featuresCol=features_col,
@@ -34,17 +43,30 @@ def gbt_classifier(preset: Preset, features_col: str = "features", label_col: st
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
         seed=preset.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 
 
 def fit_trees(train: DataFrame, preset: Preset, features_col: str = "features", label_col: str = "label") -> GBTClassificationModel:
-    """Fit the ensemble; both classes must be present."""
-    labels = {r[0] for r in train.select(label_col).distinct().collect()}
-    if not {0.0, 1.0} <= {float(v) for v in labels if v is not None}:
-        raise ValueError(f"training split needs both labels 0 and 1, found {sorted(labels, key=str)}")
-    return gbt_classifier(preset, features_col, label_col).fit(train.withColumn(label_col, F.col(label_col).cast("double")))
+    """Fit the ensemble on ``train``; both classes must be present.
+
+    The training rows are spread over at least as many partitions as the
+    cluster has cores (more for large inputs) and persisted for the learner's
+    passes, one per tree level.
+    """
+    label = F.col(label_col).cast("double")
+    data = train.select(features_col, label.alias(label_col))
+    counts = data.agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg")).first()
+    if not counts["pos"] or not counts["neg"]:
+        raise ValueError(f"training split needs both labels 0 and 1, found {counts['pos']} and {counts['neg']}")
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil((counts["pos"] + counts["neg"]) / ROWS_PER_TASK))
+    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return gbt_classifier(preset, features_col, label_col).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
@@ -71,3 +93,23 @@ def loss_by_iteration(spark: SparkSession, model: GBTClassificationModel, train:
     valid_loss = model.evaluateEachIteration(valid)
     rows = [(k + 1, float(a), float(b)) for k, (a, b) in enumerate(zip(train_loss, valid_loss))]
     return spark.createDataFrame(rows, "iteration int, train_loss double, valid_loss double")
+
+
+def prefix_errors(model: GBTClassificationModel, df: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ("split",)) -> DataFrame:
+    """Error rate per key of the ensembles made of the first ``k`` trees, for each k.
+
+    Boosting without subsampling is deterministic, so the first ``k`` trees of a
+    fitted ensemble are exactly the ensemble a fit with ``k`` iterations gives.
+    Every tree scores each row once; all prefixes are evaluated in one pass.
+    """
+    scored = df
+    for i, tree in enumerate(model.trees):
+        scored = tree.copy({tree.predictionCol: f"_tree{i}"}).transform(scored)
+    weights = model.treeWeights
+    label = F.col("label").cast("double")
+    aggs = []
+    for k in sizes:
+        margin = sum((F.col(f"_tree{i}") * F.lit(weights[i]) for i in range(1, k)), F.col("_tree0") * F.lit(weights[0]))
+        wrong = F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0)) != label
+        aggs.append(F.avg(wrong.cast("double")).alias(f"error_{k}"))
+    return scored.groupBy(*keys).agg(*aggs)

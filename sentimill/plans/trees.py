@@ -110,6 +110,7 @@ def gbt_loss_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_depth(spark: SparkSession, data_dir: str, depths=range(1, 11)) -> DataFrame:
     presets = [KEYWORD_PRESET.with_(max_depth=d) for d in depths]
+    vectors(spark, data_dir, KEYWORD_PRESET.num_features)
     results = _run_all([lambda p=p: _errors(spark, data_dir, p)[:2] for p in presets])
     rows = [(p.max_depth, tr, va, va - tr) for p, (tr, va) in zip(presets, results)]
     return spark.createDataFrame(rows, "max_depth int, train_error double, valid_error double, overfit double")
@@ -129,8 +130,29 @@ def sweep_grid(base: Preset = KEYWORD_PRESET) -> list[Preset]:
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors over the sweep grid.
+
+    Points that differ from a fitted setting only in a smaller number of
+    iterations are read off that fit's first trees instead of being refitted.
+    """
     grid = sweep_grid()
-    results = _run_all([lambda p=p: _errors(spark, data_dir, p)[:2] for p in grid])
+    for n in sorted({p.num_features for p in grid}):
+        vectors(spark, data_dir, n)
+    longest = {}
+    for p in grid:
+        key = p.with_(iterations=0)
+        longest[key] = max(longest.get(key, 0), p.iterations)
+    fits = [k.with_(iterations=v) for k, v in longest.items()]
+    _run_all([lambda f=f: fitted(spark, data_dir, f) for f in fits])
+    results = []
+    for p in grid:
+        full = p.with_(iterations=longest[p.with_(iterations=0)])
+        fit, data = fitted(spark, data_dir, full)
+        if p == full:
+            results.append(_errors(spark, data_dir, p)[:2])
+        else:
+            errs = {r["split"]: r[f"error_{p.iterations}"] for r in model.prefix_errors(fit, data, [p.iterations]).collect()}
+            results.append((errs.get("train"), errs.get("valid")))
     rows = [(p.max_depth, p.iterations, p.train_pct, p.num_features, tr, va, va - tr) for p, (tr, va) in zip(grid, results)]
     return spark.createDataFrame(
         rows,
@@ -143,5 +165,6 @@ def error_by_size(spark: SparkSession, data_dir: str, sizes=(10, 25, 50, 100)) -
         tr, va, data = _errors(spark, data_dir, KEYWORD_PRESET, pct)
         return pct, data.count(), tr, va
 
+    vectors(spark, data_dir, KEYWORD_PRESET.num_features)
     rows = _run_all([lambda s=s: one(s) for s in sizes])
     return spark.createDataFrame(rows, "size_pct int, rows bigint, train_error double, valid_error double")
