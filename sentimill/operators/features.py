@@ -15,11 +15,11 @@ from sentimill.functions.text import split_space
 def hashing_tf(df: DataFrame, id_col: str, tokens_col: str, num_features: int) -> DataFrame:
     """(id, bucket, tf): tokens of each message per hash bucket, collisions adding up.
 
-    Rows sharing an id are copies of one message and count once: the input is
-    deduplicated on the id first, and the count per (id, bucket) reuses that
-    hash partitioning, so the job shuffles once.
+    Rows sharing an id are copies of one message (equal tokens) and count once.
+    The rows are hash-partitioned by id once; the de-duplication and the count
+    per (id, bucket) both reuse that partitioning, so the job shuffles once.
     """
-    one_per_id = df.select(id_col, tokens_col).dropDuplicates([id_col])
+    one_per_id = df.select(id_col, tokens_col).repartition(F.col(id_col)).distinct()
     exploded = one_per_id.select(id_col, F.explode(token_buckets(F.col(tokens_col), num_features)).alias("bucket"))
     return exploded.groupBy(id_col, "bucket").agg(F.count(F.lit(1)).alias("tf"))
 

@@ -49,6 +49,8 @@ def topic_share(labeled: DataFrame, topics: DataFrame, text_col: str = "text") -
     counts = topic_mentions(labeled, topics, text_col).groupBy("topic_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("_happy")
     )
+    # One row per mentioned topic, so no larger than the topic table checked above.
+    counts = F.broadcast(counts)
     happy_pct = F.when(F.col("n") > 0, F.lit(100.0) * F.col("_happy") / F.col("n"))
     return (
         topics.select("topic_id", "topic")

@@ -75,21 +75,26 @@ def nlp_sentiment_job(
     corpus_path: str,
     predictions_path: str,
     preset: Preset = NLP_PRESET,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """NLP variant: label feed messages with the labeler fitted on the corpus, then train.
 
     The feed is read as positional strings and records of other than seven
     fields are dropped; the third field is the text. Rows with null text or a
-    null verdict are rejected and counted. The features are the raw text split
-    at spaces (not the labeler's tokens), hashed into ``preset.num_features``
+    null verdict are rejected, counted and, when ``rejects_path`` is given,
+    written there with their reason. The features are the raw text split at
+    spaces (not the labeler's tokens), hashed into ``preset.num_features``
     buckets. No balancing.
     """
     parsed = feed.parse_lines(spark.read.parquet(feed_path))
     records = parsed.where(~F.col("_blank") & (F.col("_n_fields") == 7)).select(
-        F.md5(F.col("line")).alias("_split_key"), F.col("_c2").alias("text")
+        "line_id", F.md5(F.col("line")).alias("_split_key"), F.col("_c2").alias("text")
     )
     weights = bayes.nb_fit(spark.read.parquet(corpus_path))
     labeled = bayes.nb_predict(records, weights).persist(StorageLevel.MEMORY_AND_DISK)
+    if rejects_path:
+        rejects = bayes.add_reject_reason(labeled).where(F.col("rejected"))
+        rejects.select("line_id", "text", "reject_reason").write.mode("errorifexists").parquet(rejects_path)
     counts = bayes.reject_counts(labeled).first()
     n_valid, n_rejected = int(counts["n_valid"]), int(counts["n_rejected"])
     rows = bayes.polarity_to_label(labeled).withColumn("tokens", split_space(F.col("text")))
@@ -109,6 +114,13 @@ def run_keyword_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_nlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NLP job over the folder's feed and phrase corpus; outputs go to a fresh location."""
     out = new_location(spark, "nlp-job")
     base = data_dir.rstrip("/")
-    return nlp_sentiment_job(spark, f"{base}/tweet_lines.parquet", f"{base}/sentiment_phrases.parquet", out)
+    return nlp_sentiment_job(
+        spark,
+        f"{base}/tweet_lines.parquet",
+        f"{base}/sentiment_phrases.parquet",
+        f"{out}/predictions",
+        rejects_path=f"{out}/rejects",
+    )

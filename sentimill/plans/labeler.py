@@ -22,7 +22,7 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_weights(spark: SparkSession, data_dir: str) -> BayesWeights:
-    key = (data_dir, id(spark.sparkContext._jsc))
+    key = (data_dir, spark.sparkContext.applicationId)
     if key not in _FITTED:
         _FITTED[key] = bayes.nb_fit(read_table(spark, data_dir, "sentiment_phrases"))
     return _FITTED[key]

@@ -53,8 +53,14 @@ def labeler_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tweet_id: redelivered copies are equal, so any copy will do."""
-    return read_table(spark, data_dir, "tweets").dropDuplicates(["tweet_id"])
+    """One row per tweet_id.
+
+    Rows sharing a tweet_id are redelivered copies, equal in every column, so a
+    distinct over whole rows keeps one per tweet_id. It runs as a hash
+    aggregation whose map-side pass already collapses copies stored together,
+    with no sort (unlike keeping the first row per key).
+    """
+    return read_table(spark, data_dir, "tweets").distinct()
 
 
 def parse_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

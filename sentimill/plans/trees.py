@@ -31,7 +31,7 @@ _MODELS: dict = {}
 
 
 def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (data_dir, id(spark.sparkContext._jsc))
+    return (data_dir, spark.sparkContext.applicationId)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,11 @@ def fitted(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int =
     """(model, split vectors) for a preset, fitted once per session."""
     key = (*_session_key(spark, data_dir), preset, sample_pct)
     if key not in _MODELS:
-        data = with_split(vectors(spark, data_dir, preset.num_features), preset)
         if sample_pct < 100:
-            data = nested_sample(data, sample_pct)
+            rows = nested_sample(training_rows(spark, data_dir), sample_pct)
+            data = with_split(cut_lineage(vectorize(rows, "tokens", preset.num_features)), preset)
+        else:
+            data = with_split(vectors(spark, data_dir, preset.num_features), preset)
         _MODELS[key] = (model.fit_trees(data.where(F.col("split") == "train"), preset), data)
     return _MODELS[key]
 

@@ -44,7 +44,7 @@ class EpochLog:
             return self.spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("bigint"))
         data = self.spark.read.parquet(self.path)
         data = data.withColumn("epoch", F.col("epoch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-        return data.join(F.broadcast(commits), ["epoch", "attempt"]).drop("attempt")
+        return data.join(commits, ["epoch", "attempt"]).drop("attempt")
 
     def read_latest(self, schema: str | None = None) -> DataFrame:
         """Rows of the newest committed epoch (for complete-mode results)."""

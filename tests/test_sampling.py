@@ -62,3 +62,14 @@ def test_limit_rows_orders_by_id(spark, mid_dir):
     got = [r["tweet_id"] for r in sampling.limit_rows(tweets, 50).collect()]
     want = [r["tweet_id"] for r in tweets.orderBy("tweet_id").limit(50).collect()]
     assert got == want
+
+
+def test_first_k_with_many_copies(spark):
+    # One row repeated 3000 times next to 100 distinct rows, all in one group.
+    copies = spark.range(0, 3000).select(F.lit(-1).alias("k"), F.lit(0).alias("g"))
+    others = spark.range(0, 100).select(F.col("id").alias("k"), F.lit(0).alias("g"))
+    df = copies.unionByName(others)
+    for k in (1, 50, 1500, 3050, 5000):
+        kept = first_k_per_group(df, "g", {0: k}, ("k",), "copies")
+        assert kept.count() == min(k, 3100)
+        assert kept.exceptAll(df).count() == 0
