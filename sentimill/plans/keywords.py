@@ -83,6 +83,28 @@ def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_share(labeled, read_table(spark, data_dir, "topics"))
 
 
+def place_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Happy and sad shares of keyword-labeled messages per place.
+
+    Places are keyed by place_id, since names arrive upper-cased or with
+    trailing blanks; the name shown is the most frequent trimmed spelling.
+    Messages without a place are left out. One place holds about a third of the
+    placed messages: per-place counts are combined map-side, so the hot place
+    adds one partial row per task to the shuffle.
+    """
+    text = F.col("text")
+    placed = _tweets(spark, data_dir).where(
+        (text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD)) & F.col("place_id").isNotNull()
+    )
+    counts = placed.groupBy("place_id").agg(
+        F.mode(F.trim(F.col("place_full_name")), True).alias("place"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(keyword_label_of(text)).alias("_happy"),
+    )
+    happy_pct = (F.lit(100.0) * F.col("_happy") / F.col("n")).cast("double")
+    return counts.select("place_id", "place", "n", happy_pct.alias("happy_pct"), (F.lit(100.0) - happy_pct).alias("sad_pct"))
+
+
 def train_valid_split(spark: SparkSession, data_dir: str, train_pct: int = 70, seed: int = 42) -> DataFrame:
     return sampling.train_valid_split(_tweets(spark, data_dir).select("tweet_id"), "tweet_id", train_pct, seed)
 
@@ -167,6 +189,16 @@ SELECT topics.topic_id, topics.topic, coalesce(n, 0) AS n,
 FROM topics LEFT JOIN counts USING (topic_id)
 """
 
+# Place names are left out: the most frequent spelling may tie.
+PLACE_SHARE_SQL = """
+SELECT place_id, count(*) AS n,
+       100.0 * sum(CAST(contains(lower(text), 'happy') AS INTEGER)) / count(*) AS happy_pct,
+       100.0 - 100.0 * sum(CAST(contains(lower(text), 'happy') AS INTEGER)) / count(*) AS sad_pct
+FROM tweets
+WHERE (contains(text, 'happy') OR contains(text, 'sad')) AND place_id IS NOT NULL
+GROUP BY place_id
+"""
+
 TRAIN_VALID_SPLIT_SQL = """
 SELECT tweet_id,
   CASE WHEN CAST('0x' || substr(md5('split42:' || CAST(tweet_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 70

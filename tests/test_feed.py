@@ -70,7 +70,7 @@ def test_untyped_and_projected(spark):
 
 
 def _fields_by_hand(line: str):
-    """Reference splitter written straight from the feed rules (None when malformed)."""
+    """Splitter written straight from the feed rules (None when malformed)."""
     fields, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
