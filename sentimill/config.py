@@ -21,6 +21,7 @@ class Preset:
     seed: int = 42
 
     def with_(self, **changes) -> "Preset":
+        """A copy with some settings changed."""
         values = {**self.__dict__, **changes}
         return Preset(**values)
 

@@ -106,6 +106,7 @@ def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text")
 
 
 def sentiment_of(score: F.Column, text: F.Column) -> F.Column:
+    """positive above 0, negative at or below 0, na without a score, null for null text."""
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(score.isNull(), F.lit(UNKNOWN))

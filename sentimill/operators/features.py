@@ -16,10 +16,11 @@ def hashing_tf(df: DataFrame, id_col: str, tokens_col: str, num_features: int) -
     """(id, bucket, tf): tokens of each message per hash bucket, collisions adding up.
 
     Rows sharing an id are copies of one message (equal tokens) and count once.
-    The rows are hash-partitioned by id once; the de-duplication and the count
-    per (id, bucket) both reuse that partitioning, so the job shuffles once.
+    The de-duplication aggregates map-side before its shuffle, so even a
+    message redelivered millions of times reaches one task as a single row;
+    the count per (id, bucket) is a second, equally partial aggregation.
     """
-    one_per_id = df.select(id_col, tokens_col).repartition(F.col(id_col)).distinct()
+    one_per_id = df.select(id_col, tokens_col).distinct()
     exploded = one_per_id.select(id_col, F.explode(token_buckets(F.col(tokens_col), num_features)).alias("bucket"))
     return exploded.groupBy(id_col, "bucket").agg(F.count(F.lit(1)).alias("tf"))
 

@@ -88,6 +88,7 @@ def balance_classes(
 
 
 def add_keyword_label(df: DataFrame, pos: str = POSITIVE_KEYWORD, text_col: str = "text") -> DataFrame:
+    """Add ``label``: 1 when the lower-cased text contains ``pos``, else 0."""
     return df.withColumn("label", keyword_label(F.col(text_col), pos))
 
 

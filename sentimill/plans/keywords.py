@@ -17,14 +17,17 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_keyword(spark: SparkSession, data_dir: str, word: str = POSITIVE_KEYWORD) -> DataFrame:
+    """(tweet_id, text) of every row whose text contains ``word``, case-sensitive."""
     return keywords.filter_keyword(_tweets(spark, data_dir).select("tweet_id", "text"), word)
 
 
 def count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row ``n``: all tweet rows, null and empty texts and copies included."""
     return keywords.count_messages(_tweets(spark, data_dir))
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows matching happy, sad, both, and the smaller count (the balanced class size)."""
     return keywords.keyword_counts(_tweets(spark, data_dir))
 
 
@@ -37,27 +40,33 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_min`` rows of each keyword set with the set each was taken from (``matched``)."""
     balanced, _ = keywords.balance_classes(_tweets(spark, data_dir).select("tweet_id", "text"))
     return balanced.select("tweet_id", "text", "matched")
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` tweets in tweet_id order, all columns."""
     return sampling.limit_rows(_tweets(spark, data_dir), n, ("tweet_id",))
 
 
 def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, label): 1 when the lower-cased text contains happy, else 0."""
     return _tweets(spark, data_dir).select("tweet_id", keyword_label_of(F.col("text")).alias("label"))
 
 
 def strip_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, stripped): the lower-cased text without happy, then without sad."""
     return _tweets(spark, data_dir).select("tweet_id", strip_keywords_of(F.col("text")).alias("stripped"))
 
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, tokens): the stored text split at single spaces, Java style."""
     return _tweets(spark, data_dir).select("tweet_id", split_space(F.col("text")).alias("tokens"))
 
 
 def keyword_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword variant's training rows: balanced, labeled, stripped and split."""
     rows, _ = keywords.keyword_training_rows(_tweets(spark, data_dir).select("tweet_id", "text"))
     return rows.select("tweet_id", "matched", "label", "tokens")
 
@@ -79,6 +88,7 @@ def keyword_labeled_messages(tweets: DataFrame) -> DataFrame:
 
 
 def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Happy and sad percentages of keyword-labeled tweets per topic; unmentioned topics get n = 0."""
     labeled = keyword_labeled_messages(_tweets(spark, data_dir))
     return topics.topic_share(labeled, read_table(spark, data_dir, "topics"))
 
@@ -106,24 +116,29 @@ def place_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_valid_split(spark: SparkSession, data_dir: str, train_pct: int = 70, seed: int = 42) -> DataFrame:
+    """(tweet_id, split): a repeatable hash split, about ``train_pct`` percent train."""
     return sampling.train_valid_split(_tweets(spark, data_dir).select("tweet_id"), "tweet_id", train_pct, seed)
 
 
 def sample_tweets(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A repeatable Bernoulli sample of the tweet rows, each copy drawn on its own."""
     return sampling.sample_rows(_tweets(spark, data_dir), fraction, seed)
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = 2000) -> DataFrame:
+    """(tweet_id, bucket, tf): space-split tokens counted per hash bucket, once per tweet."""
     tweets = _tweets(spark, data_dir).where(F.col("text").isNotNull())
     tokens = tweets.select("tweet_id", split_space(F.col("text")).alias("tokens"))
     return features.hashing_tf(tokens, "tweet_id", "tokens", num_features)
 
 
 def hash_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collision profile of the distinct tokens for 1000, 2000 and 3000 buckets."""
     return features.hash_bucket_load(features.all_tokens(_tweets(spark, data_dir)))
 
 
 def distinct_token_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact token count and an estimate of distinct tokens, in one pass."""
     return features.distinct_token_estimate(features.all_tokens(_tweets(spark, data_dir)))
 
 

@@ -22,6 +22,7 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_weights(spark: SparkSession, data_dir: str) -> BayesWeights:
+    """The labeler fitted on the folder's phrase corpus, fitted once per session."""
     key = (data_dir, spark.sparkContext.applicationId)
     if key not in _FITTED:
         _FITTED[key] = bayes.nb_fit(read_table(spark, data_dir, "sentiment_phrases"))
@@ -29,24 +30,29 @@ def fitted_weights(spark: SparkSession, data_dir: str) -> BayesWeights:
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, document): white-space runs collapsed to one space, ends trimmed."""
     return _tweets(spark, data_dir).select("tweet_id", assemble_document(F.col("text")).alias("document"))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, token): word tokens and single punctuation or symbol tokens."""
     document = assemble_document(F.col("text"))
     return _tweets(spark, data_dir).select("tweet_id", word_tokens(document).alias("token"))
 
 
 def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, normal): tokens reduced to their letters, emptied ones dropped."""
     tokens = word_tokens(assemble_document(F.col("text")))
     return _tweets(spark, data_dir).select("tweet_id", letters_only(tokens).alias("normal"))
 
 
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted weight table: one row per kept feature with its class counts and weight."""
     return fitted_weights(spark, data_dir).table
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, score, final_sentiment) of every tweet row."""
     scored = bayes.nb_predict(_tweets(spark, data_dir).select("tweet_id", "text"), fitted_weights(spark, data_dir))
     return scored.select("tweet_id", "score", "final_sentiment")
 
@@ -64,22 +70,27 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polarity_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled tweets (text and verdict present) with their 0/1 label."""
     return bayes.polarity_to_label(_labeled(spark, data_dir)).select("tweet_id", "final_sentiment", "label")
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, rejected, reject_reason) of every tweet row."""
     return bayes.add_reject_reason(_labeled(spark, data_dir)).select("tweet_id", "rejected", "reject_reason")
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: labeled and rejected tweet rows."""
     return bayes.reject_counts(_labeled(spark, data_dir))
 
 
 def nlp_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per labeler verdict, null included."""
     return bayes.sentiment_counts(_labeled(spark, data_dir))
 
 
 def topic_share_nlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative percentages per topic when the labeler decides the polarity."""
     labeled = bayes.polarity_to_label(_labeled(spark, data_dir)).select("text", "label")
     return topics.topic_share(labeled, read_table(spark, data_dir, "topics"))
 

@@ -37,6 +37,7 @@ def csv_drop_malformed_projected(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def select_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, text) of every tweet row, unchanged."""
     return read_table(spark, data_dir, "tweets").select("tweet_id", "text")
 
 
@@ -49,6 +50,7 @@ def read_labeler_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeler_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable phrases with a cleaned positive or negative label."""
     return bayes.labeler_training_set(read_table(spark, data_dir, "sentiment_phrases"))
 
 
@@ -64,6 +66,7 @@ def dedupe_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(run_id, split, label, prediction) of every well-formed saved line."""
     saved = read_table(spark, data_dir, "saved_predictions")
     return parse_prediction_lines(saved).select("run_id", "split", "label", "prediction")
 

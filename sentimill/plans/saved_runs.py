@@ -15,6 +15,7 @@ MAX_BROADCAST_RUNS = 100_000
 
 
 def saved_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed (run_id, split, label, prediction) of the saved prediction lines."""
     saved = read_table(spark, data_dir, "saved_predictions")
     return metrics.parse_prediction_lines(saved).select("run_id", "split", "label", "prediction")
 
@@ -26,14 +27,17 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and correct predictions per run, split and true label."""
     return metrics.class_counts(saved_pairs(spark, data_dir))
 
 
 def class_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of both labels per run and split, null for an absent class."""
     return metrics.class_recall(saved_pairs(spark, data_dir))
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, wrong predictions and error rate per run and split."""
     return metrics.error_rate(saved_pairs(spark, data_dir))
 
 

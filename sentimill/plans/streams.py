@@ -18,12 +18,14 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword labels and stripped tokens of arriving tweets, one row per tweet."""
     out, ckpt = _folders(spark, "stream-keyword-label")
     jobs.start_keyword_label(stream_table(spark, data_dir, "tweets"), out, ckpt).awaitTermination()
     return jobs.read_parquet_sink(spark, out)
 
 
 def stream_nb_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeler scores of arriving tweets with weights fitted beforehand, one row per tweet."""
     out, ckpt = _folders(spark, "stream-nb-label")
     weights = labeler.fitted_weights(spark, data_dir)
     jobs.start_nb_label(stream_table(spark, data_dir, "tweets"), weights, out, ckpt).awaitTermination()
@@ -31,6 +33,7 @@ def stream_nb_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree predictions of arriving tweets with an ensemble fitted and saved beforehand."""
     out, ckpt = _folders(spark, "stream-gbt-score")
     fit, _ = trees.fitted(spark, data_dir, KEYWORD_PRESET)
     model_path = new_location(spark, "keyword-trees")
@@ -41,12 +44,14 @@ def stream_gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running keyword match counts over the tweet stream."""
     out, ckpt = _folders(spark, "stream-keyword-counts")
     jobs.start_keyword_counts(stream_table(spark, data_dir, "tweets"), out, ckpt).awaitTermination()
     return jobs.read_latest(spark, out, "n_pos bigint, n_neg bigint, n_both bigint, n_min bigint")
 
 
 def stream_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running happy and sad shares per topic over the tweet stream."""
     out, ckpt = _folders(spark, "stream-topic-share")
     topics = read_table(spark, data_dir, "topics")
     jobs.start_topic_share(stream_table(spark, data_dir, "tweets"), topics, out, ckpt).awaitTermination()
@@ -54,18 +59,21 @@ def stream_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and keyword matches per posting hour; late rows update their own hour."""
     out, ckpt = _folders(spark, "stream-hourly-keyword-counts")
     jobs.start_hourly_keyword_counts(stream_table(spark, data_dir, "tweets"), out, ckpt).awaitTermination()
     return jobs.read_upserts(spark, out, ["window_start"], "window_start timestamp, rows bigint, n_pos bigint, n_neg bigint")
 
 
 def stream_prediction_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running error figures per run and split over arriving prediction lines."""
     out, ckpt = _folders(spark, "stream-prediction-eval")
     jobs.start_prediction_eval(stream_table(spark, data_dir, "saved_predictions"), out, ckpt).awaitTermination()
     return jobs.read_latest(spark, out, "run_id bigint, split string, n bigint, errors bigint, error_rate double")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed tweet table loaded continuously from the raw feed."""
     out, ckpt = _folders(spark, "stream-feed-ingest")
     jobs.start_feed_ingest(stream_table(spark, data_dir, "tweet_lines"), out, ckpt).awaitTermination()
     typed, _ = jobs.read_feed_tables(spark, out)

@@ -54,6 +54,7 @@ def vectors(spark: SparkSession, data_dir: str, num_features: int) -> DataFrame:
 
 
 def with_split(df: DataFrame, preset: Preset) -> DataFrame:
+    """Add the preset's train/valid split by tweet_id."""
     return df.withColumn("split", split_column(F.col("tweet_id"), preset.train_pct, preset.seed))
 
 
@@ -96,21 +97,25 @@ def _run_all(tasks):
 
 
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tree of the keyword preset's ensemble: index, weight, depth, node count."""
     fit, _ = fitted(spark, data_dir, KEYWORD_PRESET)
     return model.tree_table(spark, fit)
 
 
 def gbt_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, split, label, prediction) of every training row."""
     fit, data = fitted(spark, data_dir, KEYWORD_PRESET)
     return model.predict(fit, data).select("tweet_id", "split", "label", "prediction")
 
 
 def gbt_loss_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training and validation loss after each boosting iteration."""
     fit, data = fitted(spark, data_dir, KEYWORD_PRESET)
     return model.loss_by_iteration(spark, fit, data.where(F.col("split") == "train"), data.where(F.col("split") == "valid"))
 
 
 def error_by_depth(spark: SparkSession, data_dir: str, depths=range(1, 11)) -> DataFrame:
+    """Training and validation error for maximum depths 1 to 10 on one shared split."""
     presets = [KEYWORD_PRESET.with_(max_depth=d) for d in depths]
     vectors(spark, data_dir, KEYWORD_PRESET.num_features)
     results = _run_all([lambda p=p: _errors(spark, data_dir, p)[:2] for p in presets])
@@ -163,7 +168,9 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_size(spark: SparkSession, data_dir: str, sizes=(10, 25, 50, 100)) -> DataFrame:
+    """Learning curve: errors on nested samples of 10, 25, 50 and 100 percent."""
     def one(pct):
+        """Errors of the fit on one nested sample."""
         tr, va, data = _errors(spark, data_dir, KEYWORD_PRESET, pct)
         return pct, data.count(), tr, va
 

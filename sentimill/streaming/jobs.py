@@ -60,6 +60,7 @@ def start_nb_label(tweets: DataFrame, weights: BayesWeights, out: str, checkpoin
     log = EpochLog(tweets.sparkSession, out)
 
     def score(batch: DataFrame, epoch_id: int) -> None:
+        """Score one micro-batch and commit it."""
         scored = bayes.nb_predict(batch.dropDuplicates(["tweet_id"]), weights)
         log.write(scored.select("tweet_id", "score", "final_sentiment"), epoch_id)
 
@@ -69,6 +70,7 @@ def start_nb_label(tweets: DataFrame, weights: BayesWeights, out: str, checkpoin
 
 
 def read_nb_label(spark: SparkSession, out: str) -> DataFrame:
+    """One scored row per tweet from the epoch log."""
     rows = EpochLog(spark, out).read_all("tweet_id bigint, score bigint, final_sentiment string").drop("epoch")
     return once_per_tweet(rows)
 
@@ -101,6 +103,7 @@ def start_keyword_counts(tweets: DataFrame, out: str, checkpoint: str, trigger:
 
 
 def read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest committed complete-mode result."""
     return EpochLog(spark, out).read_latest(schema)
 
 
@@ -173,6 +176,7 @@ def start_prediction_eval(lines: DataFrame, out: str, checkpoint: str, trigger:
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
+        """Commit one micro-batch of running figures."""
         log.write(batch.withColumn("error_rate", (F.col("errors") / F.col("n")).cast("double")), epoch_id)
 
     writer = running.writeStream.outputMode("complete").foreachBatch(publish)
@@ -187,6 +191,7 @@ def start_feed_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     typed_log, quarantine_log = EpochLog(spark, f"{out}/tweets"), EpochLog(spark, f"{out}/quarantine")
 
     def load(batch: DataFrame, epoch_id: int) -> None:
+        """Split one micro-batch into loaded records and quarantined lines and commit both."""
         batch = batch.persist()
         valid, quarantined = split_feed(batch)
         typed_log.write(valid, epoch_id)

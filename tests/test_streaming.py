@@ -128,3 +128,52 @@ def test_hourly_counts_with_late_rows(spark, mid_dir, scratch):
         F.count_if(F.col("text").contains("sad")).alias("n_neg"),
     )
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_topic_share_and_prediction_eval_survive_restart(spark, mid_dir, scratch):
+    tweets = read_table(spark, mid_dir, "tweets")
+    topics = read_table(spark, mid_dir, "topics")
+    paths = _chunks(spark, tweets, f"{scratch}/t-chunks", 3)
+    source, out, ckpt = f"{scratch}/t-source", f"{scratch}/t-out", f"{scratch}/t-ckpt"
+    for i in range(3):
+        _arrive(spark, paths[i : i + 1], source)
+        jobs.start_topic_share(_stream(spark, source, tweets.schema), topics, out, ckpt).awaitTermination()
+    got = jobs.read_topic_share(spark, out, topics)
+    assert spark_rows(got) == spark_rows(keyword_plans.topic_share(spark, mid_dir))
+
+    saved = read_table(spark, mid_dir, "saved_predictions")
+    paths = _chunks(spark, saved.withColumn("_row", F.monotonically_increasing_id()), f"{scratch}/p-chunks", 3)
+    source, out, ckpt = f"{scratch}/p-source", f"{scratch}/p-out", f"{scratch}/p-ckpt"
+    for i in range(3):
+        _arrive(spark, paths[i : i + 1], source)
+        lines = _stream(spark, source, spark.read.parquet(paths[0]).schema)
+        jobs.start_prediction_eval(lines, out, ckpt).awaitTermination()
+    got = jobs.read_latest(spark, out, "run_id bigint, split string, n bigint, errors bigint, error_rate double")
+    from sentimill.plans import saved_runs
+
+    assert spark_rows(got) == spark_rows(saved_runs.error_rate(spark, mid_dir))
+
+
+def test_streamed_tree_scores_match_batch(spark, small_dir, scratch):
+    from sentimill.config import Preset
+    from sentimill.functions.text import split_space, strip_keywords
+    from sentimill.operators import model
+    from sentimill.operators.features import vectorize
+    from sentimill.plans import trees
+
+    rows = trees.training_rows(spark, small_dir)
+    fit = model.fit_trees(vectorize(rows, "tokens", 3000), Preset(num_features=3000, iterations=3, max_depth=3))
+    model_path = f"{scratch}/model"
+    fit.write().save(model_path)
+    tweets = read_table(spark, small_dir, "tweets")
+    paths = _chunks_in_arrival_order(spark, tweets, f"{scratch}/chunks", 2)
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(2):
+        _arrive(spark, paths[i : i + 1], source)
+        jobs.start_gbt_score(_stream(spark, source, tweets.schema), model_path, 3000, out, ckpt).awaitTermination()
+    got = jobs.read_parquet_sink(spark, out)
+    batch_rows = tweets.where(F.col("text").isNotNull()).select(
+        "tweet_id", split_space(strip_keywords(F.col("text"))).alias("tokens")
+    )
+    want = model.predict(fit, vectorize(batch_rows, "tokens", 3000)).select("tweet_id", "prediction").distinct()
+    assert spark_rows(got) == spark_rows(want)
