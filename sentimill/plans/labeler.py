@@ -125,6 +125,41 @@ def labeled_vectors(spark: SparkSession, data_dir: str, num_features: int = 2000
     )
 
 
+def labeler_holdout_accuracy(
+    spark: SparkSession, data_dir: str, orders=(1, 2, 3), min_counts=(1, 2, 3), holdout_pct: int = 20
+) -> DataFrame:
+    """Accuracy of the labeler on held-out phrases, per n-gram order and pruning threshold.
+
+    The usable phrases are split by a hash of their text, so a phrase repeated
+    in the corpus (with either label) stays on one side. The labeler is fitted
+    on the rest and scores the held-out phrases; a verdict of na counts as the
+    negative label, as it does when labels are derived. ``coverage`` is the
+    share of held-out phrases with at least one known feature.
+    """
+    from sentimill.operators.sampling import split_column
+
+    usable = bayes.labeler_training_set(read_table(spark, data_dir, "sentiment_phrases"))
+    sided = usable.withColumn("side", split_column(F.col("train_text"), 100 - holdout_pct, 17, salt="holdout"))
+    train = sided.where(F.col("side") == "train").drop("side")
+    held = sided.where(F.col("side") == "valid").select(F.col("train_text").alias("text"), "train_sentiment")
+    rows = []
+    for n in orders:
+        for m in min_counts:
+            weights = bayes.nb_fit(train, max_ngram=n, min_count=m, clean=False)
+            scored = bayes.nb_predict(held, weights)
+            predicted = bayes.polarity_label(F.col("final_sentiment"))
+            truth = (F.col("train_sentiment") == F.lit(bayes.POSITIVE)).cast("int")
+            figures = scored.agg(
+                F.count(F.lit(1)).alias("held_out"),
+                F.avg((predicted == truth).cast("double")).alias("accuracy"),
+                F.avg(F.col("score").isNotNull().cast("double")).alias("coverage"),
+            ).first()
+            rows.append((n, m, weights.table.count(), figures["held_out"], figures["accuracy"], figures["coverage"]))
+    return spark.createDataFrame(
+        rows, "max_ngram int, min_count int, features bigint, held_out bigint, accuracy double, coverage double"
+    )
+
+
 # DuckDB statement stating exactly what assemble_documents returns.
 ASSEMBLED_DOCUMENTS_SQL = r"""
 SELECT tweet_id, trim(regexp_replace(text, '[ \t\n\r\x0B\f]+', ' ', 'g'), ' ') AS document FROM tweets

@@ -119,3 +119,16 @@ def test_rejects_and_labels(spark, small_dir):
     kept = bayes.polarity_to_label(labeled)
     assert kept.count() == counts["n_valid"]
     assert kept.where("(final_sentiment = 'positive') != (label = 1)").count() == 0
+
+
+def test_holdout_accuracy_figures(spark, small_dir):
+    from sentimill.plans import labeler
+
+    rows = labeler.labeler_holdout_accuracy(spark, small_dir, orders=(1, 3), min_counts=(1, 2)).collect()
+    assert len(rows) == 4
+    held = {r["held_out"] for r in rows}
+    assert len(held) == 1 and held.pop() > 0
+    for r in rows:
+        assert 0.0 <= r["accuracy"] <= 1.0 and 0.0 <= r["coverage"] <= 1.0 and r["features"] > 0
+    by_setting = {(r["max_ngram"], r["min_count"]): r["features"] for r in rows}
+    assert by_setting[(3, 1)] >= by_setting[(1, 1)] and by_setting[(1, 1)] >= by_setting[(1, 2)]
