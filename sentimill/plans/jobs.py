@@ -19,7 +19,6 @@ from sentimill.operators.features import vectorize
 from sentimill.operators.sampling import split_column
 from sentimill.sources import feed
 from sentimill.sources.predictions import write_predictions
-from sentimill.sources.tables import read_table
 from sentimill.storage import new_location
 
 REPORT_COLUMNS = ("split", "n_input", *metrics.REPORT_COLUMNS)

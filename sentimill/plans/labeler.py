@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import assemble_document, letters_only, word_tokens
+from sentimill.config import NEGATIVE_KEYWORD, POSITIVE_KEYWORD
+from sentimill.functions.text import assemble_document, letters_only, split_space, word_tokens
+from sentimill.functions.text import keyword_label as keyword_label_of
 from sentimill.operators import bayes, features, topics
 from sentimill.operators.bayes import BayesWeights
-from sentimill.plans.keywords import keyword_labeled_messages
-from sentimill.functions.text import keyword_label as keyword_label_of
-from sentimill.functions.text import split_space
 from sentimill.sources.tables import read_table
 
 # Fitted weights per (data folder, session), so the labeler is fitted once per input.
@@ -99,7 +98,7 @@ def keyword_vs_nlp_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword label against the labeler's verdict on messages holding a keyword."""
     tweets = _tweets(spark, data_dir)
     text = F.col("text")
-    mentioned = tweets.where(text.contains("happy") | text.contains("sad")).select("tweet_id", "text")
+    mentioned = tweets.where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD)).select("tweet_id", "text")
     scored = bayes.nb_predict(mentioned, fitted_weights(spark, data_dir))
     pairs = scored.select(keyword_label_of(text).alias("keyword_label"), "final_sentiment")
     counts = pairs.groupBy("keyword_label", "final_sentiment").agg(F.count(F.lit(1)).alias("rows"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sentimill.operators import bayes
 from sentimill.operators.metrics import parse_prediction_lines
