@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
+from sentimill.sources.tables import spread
 from sentimill.storage import cut_lineage
 
 POSITIVE = "positive"
@@ -62,7 +63,7 @@ def feature_counts(training: DataFrame, max_ngram: int = 3) -> DataFrame:
     clauses = clause_tokens(F.col("train_text"))
     is_pos = F.col("train_sentiment") == F.lit(POSITIVE)
     opposite = F.when(is_pos, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE))
-    per_phrase = training.select(
+    per_phrase = spread(training).select(
         F.col("train_sentiment").alias("cls"), opposite.alias("other"), clauses.alias("clauses")
     )
     direct = F.transform(ngram_features(F.col("clauses"), max_ngram), lambda f: F.struct(f.alias("feature"), F.col("cls").alias("cls")))

@@ -24,3 +24,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over one partition per core when its source has fewer splits.
+
+    A table stored as one file with one row group is read by a single task, so
+    CPU-heavy row work (regular-expression parsing, substring matching, feature
+    extraction) would run on one core. Large inputs already have more splits
+    than cores and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
