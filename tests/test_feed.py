@@ -154,3 +154,24 @@ def test_ingest_is_idempotent(spark, scratch):
     fourth, _ = feed_plans.ingest_lines(spark, early, table, quarantine)
     assert fourth.where("tweet_id = 1").first()["text"] == "earliest"
     assert fourth.count() == third.count()
+
+
+def test_fields_against_hand_parser(spark, mid_dir, odd_dir):
+    for data_dir in (mid_dir, odd_dir):
+        lines = read_table(spark, data_dir, "tweet_lines")
+        got = {r["line_id"]: tuple(r[f"_c{i}"] for i in range(7)) for r in feed.untyped_records(lines).collect()}
+        checked = 0
+        for r in lines.select("line_id", "line").collect():
+            body = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+            fields = _fields_by_hand(body)
+            if body == "" or fields is None:
+                continue
+            want = tuple((fields[i] if i < len(fields) and fields[i] != "" else None) for i in range(7))
+            assert got[r["line_id"]] == want, r["line"]
+            checked += 1
+        assert checked > 0
+        typed = {r["line_id"]: r for r in feed.typed_records(lines).collect()}
+        for line_id, row in typed.items():
+            fields = got[line_id]
+            assert row["text"] == fields[2] and row["place_full_name"] == fields[5]
+            assert row["tweet_id"] == (int(fields[0]) if fields[0] is not None else None)
