@@ -115,6 +115,25 @@ def place_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("place_id", "place", "n", happy_pct.alias("happy_pct"), (F.lit(100.0) - happy_pct).alias("sad_pct"))
 
 
+def user_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Happy and sad shares of each author's keyword-labeled tweets, copies counted once.
+
+    Shows how far single accounts (a bot posting promotional texts holds about a
+    tenth of all rows) pull the class balance. Both aggregations combine rows
+    map-side, so a busy account adds one partial row per task to each shuffle.
+    """
+    text = F.col("text")
+    labeled = (
+        _tweets(spark, data_dir)
+        .where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD))
+        .select("user_id", "tweet_id", keyword_label_of(text).alias("label"))
+        .distinct()
+    )
+    counts = labeled.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("_happy"))
+    happy_pct = (F.lit(100.0) * F.col("_happy") / F.col("n")).cast("double")
+    return counts.select("user_id", "n", happy_pct.alias("happy_pct"), (F.lit(100.0) - happy_pct).alias("sad_pct"))
+
+
 def train_valid_split(spark: SparkSession, data_dir: str, train_pct: int = 70, seed: int = 42) -> DataFrame:
     """(tweet_id, split): a repeatable hash split, about ``train_pct`` percent train."""
     return sampling.train_valid_split(_tweets(spark, data_dir).select("tweet_id"), "tweet_id", train_pct, seed)
@@ -214,6 +233,13 @@ WHERE (contains(text, 'happy') OR contains(text, 'sad')) AND place_id IS NOT NUL
 GROUP BY place_id
 """
 
+USER_POLARITY_SQL = """
+SELECT user_id, count(*) AS n, 100.0 * sum(label) / count(*) AS happy_pct, 100.0 - 100.0 * sum(label) / count(*) AS sad_pct
+FROM (SELECT DISTINCT user_id, tweet_id, CAST(contains(lower(text), 'happy') AS INTEGER) AS label
+      FROM tweets WHERE contains(text, 'happy') OR contains(text, 'sad'))
+GROUP BY user_id
+"""
+
 TRAIN_VALID_SPLIT_SQL = """
 SELECT tweet_id,
   CASE WHEN CAST('0x' || substr(md5('split42:' || CAST(tweet_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 70

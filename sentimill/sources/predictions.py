@@ -8,23 +8,38 @@ from pyspark.sql import functions as F
 from sentimill.operators.metrics import format_prediction, parse_prediction_lines
 
 
-def write_predictions(preds: DataFrame, path: str, folders: tuple[str, ...] = ("run_id", "split")) -> None:
-    """Write the pairs as text lines, one folder per value of ``folders``.
-
-    Writing replaces the folders being written (dynamic partition overwrite), so
-    a rerun of a run replaces its own lines and leaves other runs' folders alone.
+def write_predictions(
+    preds: DataFrame, path: str, folders: tuple[str, ...] = ("run_id", "split"), fmt: str = "text"
+) -> None:
+    """Write the pairs, one folder per value of ``folders``.
+
+    ``fmt="text"`` writes tuple lines such as ``(1.0,0.0)``; ``fmt="csv"``
+    writes headerless ``label,prediction`` CSV. Writing replaces the folders
+    being written (dynamic partition overwrite), so a rerun of a run replaces
+    its own lines and leaves other runs' folders alone.
     """
-    lines = preds.select(*folders, format_prediction(F.col("label"), F.col("prediction")).alias("value"))
+    if fmt == "text":
+        out = preds.select(*folders, format_prediction(F.col("label"), F.col("prediction")).alias("value"))
+    elif fmt == "csv":
+        out = preds.select(*folders, F.col("label").cast("double"), F.col("prediction").cast("double"))
+    else:
+        raise ValueError(f"unknown prediction format {fmt!r}; use 'text' or 'csv'")
     spark = preds.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        lines.write.mode("overwrite").partitionBy(*folders).text(path)
+        writer = out.write.mode("overwrite").partitionBy(*folders)
+        if fmt == "text":
+            writer.text(path)
+        else:
+            writer.option("header", "false").csv(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Read prediction folders back: folder columns plus ``label`` and ``prediction``."""
-    raw = spark.read.option("recursiveFileLookup", "false").text(path)
+    if fmt == "csv":
+        return spark.read.schema("label double, prediction double").option("header", "false").csv(path)
+    raw = spark.read.text(path)
     return parse_prediction_lines(raw, "value").drop("value")

@@ -87,3 +87,12 @@ def test_sparse_arrays_sum_to_token_count(spark):
     assert 2 not in arrays
     vec = features.vectorize(df, "tokens", 2000).where(F.col("id") == 1).first()["features"]
     assert list(vec.indices) == [1372, 1679, 1972] and list(vec.values) == [1.0, 2.0, 1.0]
+
+
+def test_term_frequencies_sum_to_token_count(spark, mid_dir):
+    tf = keyword_plans.hashing_tf(spark, mid_dir).groupBy("tweet_id").agg(F.sum("tf").alias("s"))
+    tokens = read_table(spark, mid_dir, "tweets").where(F.col("text").isNotNull()).select(
+        "tweet_id", F.size(keyword_plans.split_space(F.col("text"))).alias("n")
+    ).distinct().where("n > 0")
+    joined = tokens.join(tf, "tweet_id", "full")
+    assert joined.where("n IS NULL OR s IS NULL OR n != s").count() == 0

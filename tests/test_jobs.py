@@ -58,3 +58,12 @@ def test_prediction_folders_replace_on_rewrite(spark, scratch):
     assert back.count() == 4
     lines = {r["value"] for r in spark.read.text(f"{scratch}/run_id=1/split=train").collect()}
     assert lines == {"(1.0,1.0)"}
+
+
+def test_prediction_folders_as_csv(spark, scratch):
+    preds = spark.createDataFrame(
+        [(1, "train", 1.0, 0.0), (1, "valid", 0.0, 0.0)], "run_id long, split string, label double, prediction double"
+    )
+    write_predictions(preds, scratch, fmt="csv")
+    back = sorted((r["run_id"], r["split"], r["label"], r["prediction"]) for r in read_predictions(spark, scratch, fmt="csv").collect())
+    assert back == [(1, "train", 1.0, 0.0), (1, "valid", 0.0, 0.0)]
