@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sentimill.config import BALANCE_SALT, NEGATIVE_KEYWORD, POSITIVE_KEYWORD
 from sentimill.functions.text import contains_keyword, keyword_label, split_space, strip_keywords
-from sentimill.operators.ranking import first_k_per_group
+from sentimill.operators.ranking import select_first_k
 
 
 def filter_keyword(df: DataFrame, word: str = POSITIVE_KEYWORD, text_col: str = "text") -> DataFrame:
@@ -77,14 +77,14 @@ def balance_classes(
     partitioning. A text with both keywords may be taken once from each set.
     """
     tagged = keyword_sets(df, pos, neg, text_col)
-    sizes = {r["matched"]: r["count"] for r in tagged.groupBy("matched").count().collect()}
-    n_pos, n_neg = int(sizes.get(pos, 0)), int(sizes.get(neg, 0))
-    n_min = min(n_pos, n_neg)
-    counts = {"n_pos": n_pos, "n_neg": n_neg, "n_min": n_min}
-    if n_min == 0:
-        return tagged.where(F.lit(False)), counts
-    balanced = first_k_per_group(tagged, "matched", {pos: n_min, neg: n_min}, id_cols, salt)
-    return balanced, counts
+
+    def equal_sizes(sizes: dict) -> dict:
+        n_min = min(sizes.get(pos, 0), sizes.get(neg, 0))
+        return {pos: n_min, neg: n_min}
+
+    balanced, sizes = select_first_k(tagged, "matched", equal_sizes, id_cols, salt)
+    n_pos, n_neg = sizes.get(pos, 0), sizes.get(neg, 0)
+    return balanced, {"n_pos": n_pos, "n_neg": n_neg, "n_min": min(n_pos, n_neg)}
 
 
 def add_keyword_label(df: DataFrame, pos: str = POSITIVE_KEYWORD, text_col: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ multiset is deterministic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -51,11 +51,22 @@ def first_k_per_group(
     the whole group. ``id_cols`` order the rows and break ties; rows equal in
     all columns are interchangeable copies.
     """
-    cols = df.columns
-    k_rows = [(g, int(v)) for g, v in k.items() if v > 0]
-    if not k_rows:
-        return df.where(F.lit(False))
+    return select_first_k(df, group_col, lambda _sizes: k, id_cols, salt)[0]
+
 
+def select_first_k(
+    df: DataFrame,
+    group_col: str,
+    k_of_sizes: Callable[[dict], Mapping[object, int]],
+    id_cols: Sequence[str],
+    salt: str,
+) -> tuple[DataFrame, dict]:
+    """Like ``first_k_per_group`` with ``k`` computed from the group sizes.
+
+    Returns the kept rows and ``{group: rows}``. The sizes come from the same
+    histogram that places the cut, so they cost no extra pass over ``df``.
+    """
+    cols = df.columns
     distinct = (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
@@ -63,8 +74,12 @@ def first_k_per_group(
         .withColumn("_prefix", F.shiftrightunsigned(F.col("_key"), 64 - PREFIX_BITS).cast("int"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    hist = distinct.groupBy(group_col, "_prefix").agg(F.sum("_copies").alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r[0]: int(r[1]) for r in hist.groupBy(group_col).agg(F.sum("_rows")).collect()}
+    k_rows = [(g, int(v)) for g, v in k_of_sizes(sizes).items() if v > 0]
+    if not k_rows:
+        return df.where(F.lit(False)), sizes
 
-    hist = distinct.groupBy(group_col, "_prefix").agg(F.sum("_copies").alias("_rows"))
     running = Window.partitionBy(group_col).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
     cum = hist.withColumn("_cum", F.sum("_rows").over(running))
     targets = df.sparkSession.createDataFrame(k_rows, schema=f"{group_col} {dict(df.dtypes)[group_col]}, _k bigint")
@@ -84,7 +99,8 @@ def first_k_per_group(
     )
     bounded = {r[0]: (r[1], r[2]) for r in bounds}
 
-    below = F.col(group_col).isin([g for g, _ in k_rows if g not in bounded]) if len(bounded) < len(k_rows) else F.lit(False)
+    whole = [g for g, _ in k_rows if g not in bounded]
+    below = F.col(group_col).isin(whole) if whole else F.lit(False)
     at_boundary = F.lit(False)
     need = F.lit(None).cast("bigint")
     for g, (prefix, n) in bounded.items():
@@ -103,4 +119,4 @@ def first_k_per_group(
         .drop("_before")
     )
     kept = distinct.where(below).unionByName(boundary)
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*cols)
+    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*cols), sizes

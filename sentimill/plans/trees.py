@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentimill.config import BALANCE_SALT, KEYWORD_PRESET, Preset
 from sentimill.operators import keywords, model
 from sentimill.operators.features import vectorize
-from sentimill.operators.ranking import first_k_per_group
+from sentimill.operators.ranking import select_first_k
 from sentimill.operators.sampling import split_column
 from sentimill.sources.tables import read_table
 from sentimill.storage import cut_lineage
@@ -73,10 +73,11 @@ def fitted(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int =
 
 def nested_sample(df: DataFrame, pct: int) -> DataFrame:
     """The first ``ceil(pct% of rows)`` rows in a fixed hash order: smaller samples nest in larger ones."""
-    total = df.count()
-    keep = math.ceil(total * pct / 100)
     tagged = df.withColumn("_all", F.lit(0))
-    return first_k_per_group(tagged, "_all", {0: keep}, ("tweet_id", "matched"), BALANCE_SALT + "-size").drop("_all")
+    rows, _ = select_first_k(
+        tagged, "_all", lambda sizes: {0: math.ceil(sizes.get(0, 0) * pct / 100)}, ("tweet_id", "matched"), BALANCE_SALT + "-size"
+    )
+    return rows.drop("_all")
 
 
 def split_errors(preds: DataFrame) -> dict:
