@@ -1,12 +1,14 @@
 """Where jobs write: a shared folder taken from the session.
 
 On a cluster every executor must see what a job writes, so the root is the
-folder named by ``spark.checkpoint.dir``. Nothing falls back to a machine-local
-temporary folder: a session without that setting is an error.
+folder named by ``spark.checkpoint.dir``; a cluster session without that
+setting is an error. Only a local-mode session, whose executors all run on this
+machine, gets a fresh local folder when the setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sentimill-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
