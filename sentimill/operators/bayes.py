@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
@@ -160,9 +160,18 @@ def reject_counts(labeled: DataFrame, text_col: str = "text") -> DataFrame:
     return labeled.agg(F.count_if(~rejected).alias("n_valid"), F.count_if(rejected).alias("n_rejected"))
 
 
+def with_share(counts: DataFrame, rows_col: str = "rows") -> DataFrame:
+    """Add ``share`` = rows / all rows to a small table of group counts.
+
+    The counts are materialised once (they hold one row per group), their total
+    is read back as one number, and the share is a plain projection: no window
+    over the whole table and no second pass over the data behind the counts.
+    """
+    counts = cut_lineage(counts)
+    total = counts.agg(F.sum(rows_col)).first()[0] or 0
+    return counts.withColumn("share", (F.col(rows_col) / F.lit(total)).cast("double") if total else F.lit(None).cast("double"))
+
+
 def sentiment_counts(labeled: DataFrame) -> DataFrame:
     """Rows and share per ``final_sentiment`` value, null included as its own value."""
-    counts = labeled.groupBy("final_sentiment").agg(F.count(F.lit(1)).alias("rows"))
-    # At most four groups, so the global window runs over four rows.
-    total = F.sum("rows").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("rows") / total)
+    return with_share(labeled.groupBy("final_sentiment").agg(F.count(F.lit(1)).alias("rows")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.config import NEGATIVE_KEYWORD, POSITIVE_KEYWORD
@@ -102,8 +102,7 @@ def keyword_vs_nlp_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = bayes.nb_predict(mentioned, fitted_weights(spark, data_dir))
     pairs = scored.select(keyword_label_of(text).alias("keyword_label"), "final_sentiment")
     counts = pairs.groupBy("keyword_label", "final_sentiment").agg(F.count(F.lit(1)).alias("rows"))
-    # At most six groups, so the global window runs over six rows.
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    return bayes.with_share(counts)
 
 
 def labeled_vectors(spark: SparkSession, data_dir: str, num_features: int = 2000) -> DataFrame:

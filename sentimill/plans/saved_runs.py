@@ -67,7 +67,8 @@ def saved_run_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("split") == "valid", F.col("n"))).alias("_valid_n"),
         F.sum("n").alias("_n"),
     )
-    runs = _runs(spark, data_dir).select("run_id", "variant", "num_features", "iterations", "max_depth", "train_pct")
+    # The runs table is the preserved side here, so it is not the one to broadcast.
+    runs = read_table(spark, data_dir, "runs").select("run_id", "variant", "num_features", "iterations", "max_depth", "train_pct")
     joined = runs.join(per_run, "run_id", "left")
     return joined.select(
         "run_id", "variant", "num_features", "iterations", "max_depth", "train_pct",
