@@ -76,7 +76,3 @@ def toggle_negation(feature: Column) -> Column:
         feature.startswith(NEGATED_PREFIX), F.substring(feature, prefix_len + 1, 1 << 30)
     ).otherwise(F.concat(F.lit(NEGATED_PREFIX), feature))
 
-
-def message_features(text: Column, max_ngram: int = 3) -> Column:
-    """Distinct features of a message; null text gives null."""
-    return ngram_features(clause_tokens(text), max_ngram)

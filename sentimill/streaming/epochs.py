@@ -57,10 +57,3 @@ class EpochLog:
         latest = commits.orderBy(F.col("epoch").desc()).first()
         return self.spark.read.parquet(f"{self.path}/epoch={latest['epoch']}/attempt={latest['attempt']}")
 
-
-def run_until_caught_up(writer, checkpoint: str, path: str | None = None):
-    """Start a stream with the available-now trigger and wait until it has read everything."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = w.start(path) if path else w.start()
-    query.awaitTermination()
-    return query
