@@ -22,46 +22,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import NOT_LETTER, word_tokens
+from sentimill.functions.text import word_tokens
 
 NEGATED_PREFIX = "not_"
 # Tokens that close a clause.
 CLAUSE_MARKS = r"[.,!?:;]"
 # A whole negator token inside a space-separated clause: not, no, cannot, ...n't.
 NEGATOR_TOKEN = r"(?<![^ ])(not|no|cannot|[^ ]*n't)(?![^ ])"
+# Everything in a marked clause that is neither a letter nor a separator.
+LETTERS_SPACES_TABS = r"[^\p{L} \t]"
 
 
 def _kept_tokens(segment: Column, index: Column) -> Column:
-    letters = F.transform(F.split(segment, " "), lambda t: F.regexp_replace(t, NOT_LETTER, ""))
-    kept = F.filter(letters, lambda t: t != F.lit(""))
+    kept = F.filter(F.split(segment, " "), lambda t: t != F.lit(""))
     negated = (index % 2) == 1
     return F.transform(kept, lambda t: F.when(negated, F.concat(F.lit(NEGATED_PREFIX), t)).otherwise(t))
 
 
 def clause_tokens(text: Column) -> Column:
-    """``array<array<string>>``: the kept, negation-marked tokens of each clause."""
+    """``array<array<string>>``: the kept, negation-marked tokens of each clause.
+
+    Letters are kept with one replacement per clause string rather than one per
+    token: tokens hold no spaces or tabs, so stripping everything but letters,
+    spaces and tabs from the clause equals stripping each token.
+    """
     lowered = F.transform(word_tokens(text), lambda t: F.lower(t))
     clauses = F.split(F.array_join(lowered, " "), CLAUSE_MARKS)
-    return F.transform(
-        clauses,
-        lambda clause: F.flatten(
-            F.transform(F.split(F.regexp_replace(clause, NEGATOR_TOKEN, "$1\t"), "\t"), _kept_tokens)
-        ),
-    )
+
+    def per_clause(clause: Column) -> Column:
+        marked = F.regexp_replace(clause, NEGATOR_TOKEN, "$1\t")
+        letters = F.regexp_replace(marked, LETTERS_SPACES_TABS, "")
+        return F.flatten(F.transform(F.split(letters, "\t"), _kept_tokens))
+
+    return F.transform(clauses, per_clause)
 
 
-def _ngrams(tokens: Column, n: int) -> Column:
-    if n == 1:
-        return tokens
-    starts = F.sequence(F.lit(1), F.size(tokens) - F.lit(n - 1))
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
-    return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))
+def _next_order(grams: Column, tokens: Column, n: int) -> Column:
+    """n-grams from (n-1)-grams: each joined with the token that follows it."""
+    following = F.slice(tokens, n, F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0)))
+    joined = F.zip_with(grams, following, lambda g, w: F.concat(g, F.lit(" "), w))
+    return F.filter(joined, lambda g: g.isNotNull())
 
 
 def ngram_features(clauses: Column, max_ngram: int = 3) -> Column:
     """Distinct 1- to ``max_ngram``-grams of the clauses of ``clause_tokens``."""
-    per_clause = F.transform(clauses, lambda c: F.concat(*[_ngrams(c, n) for n in range(1, max_ngram + 1)]))
-    return F.array_distinct(F.flatten(per_clause))
+
+    def per_clause(tokens: Column) -> Column:
+        orders = [tokens]
+        for n in range(2, max_ngram + 1):
+            orders.append(_next_order(orders[-1], tokens, n))
+        return F.concat(*orders)
+
+    return F.array_distinct(F.flatten(F.transform(clauses, per_clause)))
 
 
 def unigrams(clauses: Column) -> Column:

@@ -12,15 +12,18 @@ from sentimill.functions.hashing import bucket_names, token_bucket, token_bucket
 from sentimill.functions.text import split_space
 
 
-def hashing_tf(df: DataFrame, id_col: str, tokens_col: str, num_features: int) -> DataFrame:
+def hashing_tf(df: DataFrame, id_col: str, tokens_col: str, num_features: int, deduplicate: bool = True) -> DataFrame:
     """(id, bucket, tf): tokens of each message per hash bucket, collisions adding up.
 
     Rows sharing an id are copies of one message (equal tokens) and count once.
     The de-duplication aggregates map-side before its shuffle, so even a
     message redelivered millions of times reaches one task as a single row;
     the count per (id, bucket) is a second, equally partial aggregation.
+    Pass ``deduplicate=False`` when ``df`` already holds one row per id.
     """
-    one_per_id = df.select(id_col, tokens_col).distinct()
+    one_per_id = df.select(id_col, tokens_col)
+    if deduplicate:
+        one_per_id = one_per_id.distinct()
     exploded = one_per_id.select(id_col, F.explode(token_buckets(F.col(tokens_col), num_features)).alias("bucket"))
     return exploded.groupBy(id_col, "bucket").agg(F.count(F.lit(1)).alias("tf"))
 

@@ -111,7 +111,7 @@ def labeled_vectors(spark: SparkSession, data_dir: str, num_features: int = 2000
     one_per_id = labeled.dropDuplicates(["tweet_id"]).select(
         "tweet_id", F.col("label").cast("double").alias("label"), split_space(F.col("text")).alias("tokens")
     )
-    tf = features.hashing_tf(one_per_id, "tweet_id", "tokens", num_features)
+    tf = features.hashing_tf(one_per_id, "tweet_id", "tokens", num_features, deduplicate=False)
     arrays = features.sparse_arrays(tf, "tweet_id", num_features)
     empty = F.array().cast("array<int>")
     return one_per_id.join(arrays, "tweet_id", "left").select(

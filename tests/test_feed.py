@@ -175,3 +175,22 @@ def test_fields_against_hand_parser(spark, mid_dir, odd_dir):
             fields = got[line_id]
             assert row["text"] == fields[2] and row["place_full_name"] == fields[5]
             assert row["tweet_id"] == (int(fields[0]) if fields[0] is not None else None)
+
+
+def test_ingest_resumes_after_a_stop(spark, scratch):
+    from sentimill.sources.versioned import VersionedTable
+
+    lines = _lines(spark)
+    table, quarantine = f"{scratch}/t", f"{scratch}/q"
+    # A run that stopped after writing its data but before committing it leaves
+    # an attempt folder that readers must ignore.
+    valid, _ = feed_plans.split_feed(lines)
+    valid.limit(2).write.parquet(f"{table}/version=1/attempt=stopped")
+    assert VersionedTable(spark, table).read() is None
+    typed, quarantined = feed_plans.ingest_lines(spark, lines, table, quarantine)
+    assert typed.count() == valid.select("tweet_id").distinct().count()
+    # A stop between the two commits: rerunning converges to the same tables.
+    again, _ = feed_plans.ingest_lines(spark, lines, table, quarantine)
+    assert sorted(again.collect()) == sorted(typed.collect())
+    assert VersionedTable(spark, table).read().count() == typed.count()
+    assert quarantined.count() == VersionedTable(spark, quarantine).read().count()
