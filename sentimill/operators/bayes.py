@@ -12,9 +12,11 @@ with ``P`` and ``N`` the class totals after pruning. Weights are integers so
 that a message's score, their sum, does not depend on summation order.
 
 Scoring explodes each distinct message text into its features, joins them to the
-weights (adaptive execution picks a broadcast when the weight table is small and
-a skew-aware shuffle join otherwise) and sums per text; messages join back on
-their text, so repeated texts (retweets, bot posts) are scored once.
+weights and sums per text; messages join back on their text, so repeated texts
+(retweets, bot posts) are scored once. The fit measures the weight table's
+size, and tables up to 512 MB are broadcast, so the exploded features are never
+shuffled; larger tables use a shuffle join, where adaptive execution splits the
+partitions of very common features.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ POSITIVE = "positive"
 NEGATIVE = "negative"
 UNKNOWN = "na"
 
+# Weight tables up to this size are broadcast to the scoring tasks, so the
+# exploded message features are joined where they are produced, unshuffled.
+MAX_BROADCAST_WEIGHT_BYTES = 512 * 1024 * 1024
+
 
 def labeler_training_set(
     phrases: DataFrame, text_col: str = "train_text", sentiment_col: str = "train_sentiment"
@@ -56,6 +62,12 @@ class BayesWeights:
     max_ngram: int
     pos_total: int
     neg_total: int
+    size_bytes: int = 0
+
+    def for_join(self) -> DataFrame:
+        """(feature, weight), marked for broadcast when its measured size allows it."""
+        pairs = self.table.select("feature", "weight")
+        return F.broadcast(pairs) if self.size_bytes <= MAX_BROADCAST_WEIGHT_BYTES else pairs
 
 
 def feature_counts(training: DataFrame, max_ngram: int = 3) -> DataFrame:
@@ -87,13 +99,18 @@ def nb_fit(phrases: DataFrame, max_ngram: int = 3, min_count: int = 2, clean: bo
     training = labeler_training_set(phrases) if clean else phrases
     kept = feature_counts(training, max_ngram).where(F.col("pos") + F.col("neg") >= F.lit(min_count))
     kept = cut_lineage(kept)
-    totals = kept.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    totals = kept.agg(
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count(F.lit(1)).alias("rows"),
+        F.sum(F.octet_length("feature")).alias("chars"),
+    ).first()
     pos_total, neg_total = int(totals["p"] or 0), int(totals["n"] or 0)
+    # Feature bytes plus a per-row allowance for the weight and row overhead.
+    size_bytes = int(totals["chars"] or 0) + 32 * int(totals["rows"] or 0)
     if pos_total == 0 or neg_total == 0:
         raise ValueError("the labeler needs positive and negative training phrases")
     log_odds = F.ln((F.col("pos") + 1) / F.lit(2.0 * pos_total)) - F.ln((F.col("neg") + 1) / F.lit(2.0 * neg_total))
     weights = kept.select("feature", "pos", "neg", F.round(log_odds * F.lit(1e6)).cast("bigint").alias("weight"))
-    return BayesWeights(weights, max_ngram, pos_total, neg_total)
+    return BayesWeights(weights, max_ngram, pos_total, neg_total, size_bytes)
 
 
 def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text") -> DataFrame:
@@ -102,7 +119,7 @@ def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text")
         F.col(text_col).alias("_text"),
         F.explode(ngram_features(clause_tokens(F.col(text_col)), weights.max_ngram)).alias("feature"),
     )
-    joined = feats.join(weights.table.select("feature", "weight"), "feature")
+    joined = feats.join(weights.for_join(), "feature")
     return joined.groupBy("_text").agg(F.sum("weight").alias("score"))
 
 
