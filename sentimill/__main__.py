@@ -1,7 +1,7 @@
 """Command line for the two end-to-end jobs.
 
-    spark-submit --py-files sentimill.zip -m sentimill keyword --feed FEED --out OUT
-    python -m sentimill nlp --feed FEED --corpus CORPUS --out OUT --iterations 25
+    python -m sentimill keyword --feed FEED --out OUT
+    spark-submit --py-files sentimill.zip sentimill/__main__.py nlp --feed FEED --corpus CORPUS --out OUT
 
 The feed and corpus are parquet tables (feed lines: line_id, line; corpus:
 train_text, train_sentiment). Predictions go to ``OUT/predictions`` (one
