@@ -96,3 +96,16 @@ def test_term_frequencies_sum_to_token_count(spark, mid_dir):
     ).distinct().where("n > 0")
     joined = tokens.join(tf, "tweet_id", "full")
     assert joined.where("n IS NULL OR s IS NULL OR n != s").count() == 0
+
+
+def test_labeled_vectors_match_python(spark, small_dir):
+    from sentimill.plans import labeler
+
+    vectors = {r["tweet_id"]: r for r in labeler.labeled_vectors(spark, small_dir).collect()}
+    labels = {r["tweet_id"]: r for r in labeler.polarity_to_label(spark, small_dir).collect()}
+    assert set(vectors) == set(labels)
+    texts = {r["tweet_id"]: r["text"] for r in read_table(spark, small_dir, "tweets").select("tweet_id", "text").collect()}
+    for tweet_id, v in vectors.items():
+        counts = Counter(spark_string_hash(t) % 2000 for t in split_java(texts[tweet_id]))
+        assert v["size"] == 2000 and v["label"] == float(labels[tweet_id]["label"])
+        assert v["indices"] == sorted(counts) and v["values"] == [float(counts[i]) for i in sorted(counts)]
