@@ -40,8 +40,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     current, current_q = table.read(), quarantine.read()
     merged = valid if current is None else current.select(*TYPED_COLUMNS).unionByName(valid)
     merged_q = quarantined if current_q is None else current_q.select(*QUARANTINE_COLUMNS).unionByName(quarantined)
-    typed = table.commit(first_version_per_tweet(merged))
-    quarantined_all = quarantine.commit(merged_q.dropDuplicates(["line_id"]))
+    typed = spark.read.parquet(table.commit(first_version_per_tweet(merged)))
+    quarantined_all = spark.read.parquet(quarantine.commit(merged_q.dropDuplicates(["line_id"])))
     return typed, quarantined_all
 
 

@@ -65,6 +65,7 @@ def fit_by_hand(phrases, max_ngram=3, min_count=2):
 
 
 def test_fixture_scores(spark):
+    # A made-up four-phrase corpus whose weights can be worked out by hand.
     train = spark.createDataFrame(
         [("good film", "positive"), ("good fun", "positive"), ("bad film", "negative"), ("bad plot", "negative")],
         "train_text string, train_sentiment string",

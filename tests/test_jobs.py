@@ -48,16 +48,17 @@ def test_nlp_job_counts_rejects(spark, small_dir, scratch):
 
 
 def test_prediction_folders_replace_on_rewrite(spark, scratch):
+    # Made-up prediction pairs of two runs.
     preds = spark.createDataFrame(
         [(1, "train", 1.0, 1.0), (1, "train", 1.0, 1.0), (1, "valid", 0.0, 1.0), (2, "train", 0.0, 0.0)],
         "run_id long, split string, label double, prediction double",
     )
     write_predictions(preds, scratch)
-    write_predictions(preds.where("run_id = 1"), scratch)
+    folder = write_predictions(preds.where("run_id = 1"), scratch)
     back = read_predictions(spark, scratch)
-    assert back.count() == 4
-    lines = {r["value"] for r in spark.read.text(f"{scratch}/run_id=1/split=train").collect()}
-    assert lines == {"(1.0,1.0)"}
+    assert back.count() == 3 and back.where("run_id = 2").count() == 0
+    lines = [r["value"] for r in spark.read.text(f"{folder}/run_id=1/split=train").collect()]
+    assert lines == ["(1.0,1.0)", "(1.0,1.0)"]
 
 
 def test_prediction_folders_as_csv(spark, scratch):

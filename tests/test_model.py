@@ -12,6 +12,7 @@ from sentimill.operators.sampling import train_valid_split
 
 
 def test_separable_corpus(spark):
+    # Made-up corpus: two classes that share no token once the keywords are removed.
     rows = [(i, "happy pizza love" if i % 2 == 0 else "sad a the") for i in range(200)]
     df = spark.createDataFrame(rows, "id long, text string").select(
         "id",
