@@ -3,10 +3,17 @@
     python -m sentimill keyword --feed FEED --out OUT
     spark-submit --py-files sentimill.zip sentimill/__main__.py nlp --feed FEED --corpus CORPUS --out OUT
 
+    python -m sentimill stream feed-ingest --source FEED_DIR --out OUT --checkpoint CKPT --every "1 minute"
+
 The feed and corpus are parquet tables (feed lines: line_id, line; corpus:
 train_text, train_sentiment). Predictions go to ``OUT/predictions`` (one
 folder per split), rejected rows of the NLP job to ``OUT/rejects``, and the
 report, one row per split, is printed and written to ``OUT/report``.
+
+``stream`` runs one of the streaming jobs over a folder of parquet files that
+keeps receiving new files: with ``--every`` it runs until stopped, otherwise
+it processes what is there and stops. Restarting with the same checkpoint
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -16,7 +23,11 @@ import argparse
 from pyspark.sql import SparkSession
 
 from sentimill.config import KEYWORD_PRESET, NEGATIVE_KEYWORD, NLP_PRESET, POSITIVE_KEYWORD
+from sentimill.operators import bayes
 from sentimill.plans.jobs import keyword_sentiment_job, nlp_sentiment_job
+from sentimill.streaming import jobs as streams
+
+STREAMS = ("feed-ingest", "keyword-label", "keyword-counts", "hourly-counts", "topic-share", "nb-label", "gbt-score", "prediction-eval")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,11 +47,50 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--neg", default=NEGATIVE_KEYWORD, help="negative keyword")
         else:
             job.add_argument("--corpus", required=True, help="parquet table of labeled phrases")
+    stream = sub.add_parser("stream")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--source", required=True, help="folder of arriving parquet files")
+    stream.add_argument("--out", required=True, help="output folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder (reuse it to resume)")
+    stream.add_argument("--every", help='processing interval such as "1 minute"; omit to stop when caught up')
+    stream.add_argument("--topics", help="parquet table of topics (topic-share)")
+    stream.add_argument("--corpus", help="parquet table of labeled phrases (nb-label)")
+    stream.add_argument("--model", help="saved tree ensemble (gbt-score)")
+    stream.add_argument("--features", type=int, default=KEYWORD_PRESET.num_features, help="hash buckets (gbt-score)")
     return parser
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start the named streaming job and wait for it."""
+    schema = spark.read.parquet(args.source).schema
+    source = spark.readStream.schema(schema).parquet(args.source)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    out, ckpt = args.out, args.checkpoint
+    if args.name == "feed-ingest":
+        query = streams.start_feed_ingest(source, out, ckpt, trigger)
+    elif args.name == "keyword-label":
+        query = streams.start_keyword_label(source, out, ckpt, trigger)
+    elif args.name == "keyword-counts":
+        query = streams.start_keyword_counts(source, out, ckpt, trigger)
+    elif args.name == "hourly-counts":
+        query = streams.start_hourly_keyword_counts(source, out, ckpt, trigger)
+    elif args.name == "topic-share":
+        query = streams.start_topic_share(source, spark.read.parquet(args.topics), out, ckpt, trigger)
+    elif args.name == "nb-label":
+        weights = bayes.nb_fit(spark.read.parquet(args.corpus))
+        query = streams.start_nb_label(source, weights, out, ckpt, trigger)
+    elif args.name == "gbt-score":
+        query = streams.start_gbt_score(source, args.model, args.features, out, ckpt, trigger)
+    else:
+        query = streams.start_prediction_eval(source, out, ckpt, trigger)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    if args.job == "stream":
+        run_stream(SparkSession.builder.appName(f"sentimill-{args.name}").getOrCreate(), args)
+        return
     base = KEYWORD_PRESET if args.job == "keyword" else NLP_PRESET
     preset = base.with_(
         num_features=args.features, iterations=args.iterations, max_depth=args.depth,
