@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +36,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     seen so far; the quarantine keeps each line_id once. Loading the same lines
     again, or rerunning after a stop, commits the same contents.
     """
-    valid, quarantined = split_feed(lines)
+    classified = feed.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = classified.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    quarantined = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     table, quarantine = VersionedTable(spark, table_path), VersionedTable(spark, quarantine_path)
     current, current_q = table.read(), quarantine.read()
     merged = valid if current is None else current.select(*TYPED_COLUMNS).unionByName(valid)
     merged_q = quarantined if current_q is None else current_q.select(*QUARANTINE_COLUMNS).unionByName(quarantined)
     typed = spark.read.parquet(table.commit(first_version_per_tweet(merged)))
     quarantined_all = spark.read.parquet(quarantine.commit(merged_q.dropDuplicates(["line_id"])))
+    classified.unpersist()
     return typed, quarantined_all
 
 
