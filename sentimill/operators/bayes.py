@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
@@ -123,7 +123,7 @@ def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text")
     return joined.groupBy("_text").agg(F.sum("weight").alias("score"))
 
 
-def sentiment_of(score: F.Column, text: F.Column) -> F.Column:
+def sentiment_of(score: Column, text: Column) -> Column:
     """positive above 0, negative at or below 0, na without a score, null for null text."""
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
@@ -151,7 +151,7 @@ def weak_label(phrases: DataFrame, messages: DataFrame, text_col: str = "text",
     return nb_predict(messages, weights, text_col).drop("score")
 
 
-def polarity_label(sentiment: F.Column) -> F.Column:
+def polarity_label(sentiment: Column) -> Column:
     """1 when the lower-cased sentiment contains ``positive``, else 0 (``na`` becomes 0)."""
     return F.lower(sentiment).contains(POSITIVE).cast("int")
 
