@@ -35,7 +35,7 @@ def _session_key(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(tweet_id, label double, tokens) of the balanced keyword rows, checkpointed."""
+    """(tweet_id, matched, label double, tokens) of the balanced keyword rows, checkpointed."""
     key = _session_key(spark, data_dir)
     if key not in _ROWS:
         tweets = read_table(spark, data_dir, "tweets").select("tweet_id", "text")
@@ -86,7 +86,7 @@ def split_errors(preds: DataFrame) -> dict:
     return {r["split"]: float(r["e"]) for r in rows}
 
 
-def _errors(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int = 100) -> tuple[float, float, int]:
+def _errors(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int = 100) -> tuple[float | None, float | None, DataFrame]:
     fit, data = fitted(spark, data_dir, preset, sample_pct)
     errs = split_errors(model.predict(fit, data))
     return errs.get("train"), errs.get("valid"), data
