@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,19 +142,21 @@ def labeler_holdout_accuracy(
     sided = usable.withColumn("side", split_column(F.col("train_text"), 100 - holdout_pct, 17, salt="holdout"))
     train = sided.where(F.col("side") == "train").drop("side")
     held = sided.where(F.col("side") == "valid").select(F.col("train_text").alias("text"), "train_sentiment")
-    rows = []
-    for n in orders:
-        for m in min_counts:
-            weights = bayes.nb_fit(train, max_ngram=n, min_count=m, clean=False)
-            scored = bayes.nb_predict(held, weights)
-            predicted = bayes.polarity_label(F.col("final_sentiment"))
-            truth = (F.col("train_sentiment") == F.lit(bayes.POSITIVE)).cast("int")
-            figures = scored.agg(
-                F.count(F.lit(1)).alias("held_out"),
-                F.avg((predicted == truth).cast("double")).alias("accuracy"),
-                F.avg(F.col("score").isNotNull().cast("double")).alias("coverage"),
-            ).first()
-            rows.append((n, m, weights.table.count(), figures["held_out"], figures["accuracy"], figures["coverage"]))
+    def evaluate(n: int, m: int) -> tuple:
+        weights = bayes.nb_fit(train, max_ngram=n, min_count=m, clean=False)
+        scored = bayes.nb_predict(held, weights)
+        predicted = bayes.polarity_label(F.col("final_sentiment"))
+        truth = (F.col("train_sentiment") == F.lit(bayes.POSITIVE)).cast("int")
+        figures = scored.agg(
+            F.count(F.lit(1)).alias("held_out"),
+            F.avg((predicted == truth).cast("double")).alias("accuracy"),
+            F.avg(F.col("score").isNotNull().cast("double")).alias("coverage"),
+        ).first()
+        return (n, m, weights.table.count(), figures["held_out"], figures["accuracy"], figures["coverage"])
+
+    # Each setting is an independent fit: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(lambda nm: evaluate(*nm), [(n, m) for n in orders for m in min_counts]))
     return spark.createDataFrame(
         rows, "max_ngram int, min_count int, features bigint, held_out bigint, accuracy double, coverage double"
     )

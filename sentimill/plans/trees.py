@@ -152,15 +152,16 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         longest[key] = max(longest.get(key, 0), p.iterations)
     fits = [k.with_(iterations=v) for k, v in longest.items()]
     _run_all([lambda f=f: fitted(spark, data_dir, f) for f in fits])
-    results = []
-    for p in grid:
+
+    def evaluate(p: Preset) -> tuple[float | None, float | None]:
         full = p.with_(iterations=longest[p.with_(iterations=0)])
-        fit, data = fitted(spark, data_dir, full)
         if p == full:
-            results.append(_errors(spark, data_dir, p)[:2])
-        else:
-            errs = {r["split"]: r[f"error_{p.iterations}"] for r in model.prefix_errors(fit, data, [p.iterations]).collect()}
-            results.append((errs.get("train"), errs.get("valid")))
+            return _errors(spark, data_dir, p)[:2]
+        fit, data = fitted(spark, data_dir, full)
+        errs = {r["split"]: r[f"error_{p.iterations}"] for r in model.prefix_errors(fit, data, [p.iterations]).collect()}
+        return errs.get("train"), errs.get("valid")
+
+    results = _run_all([lambda p=p: evaluate(p) for p in grid])
     rows = [(p.max_depth, p.iterations, p.train_pct, p.num_features, tr, va, va - tr) for p, (tr, va) in zip(grid, results)]
     return spark.createDataFrame(
         rows,
