@@ -176,3 +176,19 @@ def test_streamed_tree_scores_match_batch(spark, small_dir, scratch):
     )
     want = model.predict(fit, vectorize(batch_rows, "tokens", 3000)).select("tweet_id", "prediction").distinct()
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_epoch_log_is_exactly_once(spark, scratch):
+    from sentimill.streaming.epochs import EpochLog
+
+    log = EpochLog(spark, f"{scratch}/log")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    log.write(first, 0)
+    # A replay of epoch 0 after a restart writes the same rows again.
+    log.write(first, 0)
+    log.write(spark.createDataFrame([(3, "c")], "k long, v string"), 1)
+    # A crash after writing data but before the commit leaves an attempt nobody reads.
+    spark.createDataFrame([(9, "z")], "k long, v string").write.parquet(f"{scratch}/log/epoch=2/attempt=crashed")
+    rows = sorted((r["k"], r["v"], r["epoch"]) for r in log.read_all().collect())
+    assert rows == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
+    assert [r["k"] for r in log.read_latest().collect()] == [3]
