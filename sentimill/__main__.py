@@ -4,6 +4,7 @@
     spark-submit --py-files sentimill.zip sentimill/__main__.py nlp --feed FEED --corpus CORPUS --out OUT
 
     python -m sentimill stream feed-ingest --source FEED_DIR --out OUT --checkpoint CKPT --every "1 minute"
+    python -m sentimill compact-feed --out OUT
 
 The feed and corpus are parquet tables (feed lines: line_id, line; corpus:
 train_text, train_sentiment). Predictions go to ``OUT/predictions`` (one
@@ -57,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--corpus", help="parquet table of labeled phrases (nb-label)")
     stream.add_argument("--model", help="saved tree ensemble (gbt-score)")
     stream.add_argument("--features", type=int, default=KEYWORD_PRESET.num_features, help="hash buckets (gbt-score)")
+    compact = sub.add_parser("compact-feed", help="snapshot a streamed feed's typed table and quarantine")
+    compact.add_argument("--out", required=True, help="output folder of the feed-ingest stream")
     return parser
 
 
@@ -91,6 +94,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "stream":
         run_stream(SparkSession.builder.appName(f"sentimill-{args.name}").getOrCreate(), args)
         return
+    if args.job == "compact-feed":
+        streams.compact_feed(SparkSession.builder.appName("sentimill-compact-feed").getOrCreate(), args.out)
+        return
     base = KEYWORD_PRESET if args.job == "keyword" else NLP_PRESET
     preset = base.with_(
         num_features=args.features, iterations=args.iterations, max_depth=args.depth,

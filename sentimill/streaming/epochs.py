@@ -36,6 +36,14 @@ class EpochLog:
             return None
         return log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
 
+    def last_epoch(self) -> int | None:
+        """Newest committed epoch, or None before the first commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        value = commits.agg(F.max("epoch")).first()[0]
+        return None if value is None else int(value)
+
     def read_all(self, schema: str | None = None) -> DataFrame:
         """Rows of every committed epoch, with its ``epoch`` number."""
         commits = self._commits()

@@ -209,8 +209,63 @@ TYPED_SCHEMA = (
 QUARANTINE_SCHEMA = "line_id bigint, batch string, line string, reason string"
 
 
-def read_feed_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """(typed table, quarantine): the smallest line_id wins per tweet_id; each line once."""
-    typed = EpochLog(spark, f"{out}/tweets").read_all(TYPED_SCHEMA).select(*TYPED_COLUMNS)
-    quarantined = EpochLog(spark, f"{out}/quarantine").read_all(QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+def read_feed_tables(spark: SparkSession, out: str, through: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(typed table, quarantine): the smallest line_id wins per tweet_id; each line once.
+
+    Reads the newest compacted snapshot (if any) plus the epochs committed after
+    it, so reading cost stays proportional to the snapshot and what is new.
+    ``through`` limits the read to epochs up to that one.
+    """
+    snapshot_epoch, snap_typed, snap_quarantine = _snapshot(spark, out)
+    typed = EpochLog(spark, f"{out}/tweets").read_all(TYPED_SCHEMA)
+    quarantined = EpochLog(spark, f"{out}/quarantine").read_all(QUARANTINE_SCHEMA)
+    if snapshot_epoch is not None:
+        typed = typed.where(F.col("epoch") > F.lit(snapshot_epoch))
+        quarantined = quarantined.where(F.col("epoch") > F.lit(snapshot_epoch))
+    if through is not None:
+        typed = typed.where(F.col("epoch") <= F.lit(through))
+        quarantined = quarantined.where(F.col("epoch") <= F.lit(through))
+    typed, quarantined = typed.select(*TYPED_COLUMNS), quarantined.select(*QUARANTINE_COLUMNS)
+    if snap_typed is not None:
+        typed = snap_typed.select(*TYPED_COLUMNS).unionByName(typed)
+        quarantined = snap_quarantine.select(*QUARANTINE_COLUMNS).unionByName(quarantined)
     return first_version_per_tweet(typed), quarantined.dropDuplicates(["line_id"])
+
+
+def _snapshot(spark: SparkSession, out: str):
+    """(last epoch included, typed, quarantine) of the newest compaction, or Nones."""
+    from sentimill.sources.versioned import VersionedTable
+
+    target = VersionedTable(spark, f"{out}/compacted").latest_path()
+    if target is None:
+        return None, None, None
+    marker = spark.read.parquet(f"{target}/through").first()["epoch"]
+    return marker, spark.read.parquet(f"{target}/tweets"), spark.read.parquet(f"{target}/quarantine")
+
+
+def compact_feed(spark: SparkSession, out: str) -> None:
+    """Write the current typed table and quarantine as one compacted snapshot.
+
+    The snapshot records the newest epoch it includes; later reads combine it
+    with the epochs after that one. It can run while the stream is running:
+    epochs committed during compaction are simply read from the log. Nothing is
+    deleted; old epochs and snapshots stay until removed by the storage policy.
+    """
+    from sentimill.sources.versioned import VersionedTable
+
+    typed_through = EpochLog(spark, f"{out}/tweets").last_epoch()
+    quarantine_through = EpochLog(spark, f"{out}/quarantine").last_epoch()
+    if typed_through is None or quarantine_through is None:
+        return
+    # Both logs are written by the same micro-batch; the older of their newest
+    # commits is complete in both.
+    through = min(typed_through, quarantine_through)
+    typed, quarantined = read_feed_tables(spark, out, through)
+    marker = spark.createDataFrame([(through,)], "epoch bigint")
+
+    def write(_: DataFrame, target: str) -> None:
+        typed.write.mode("errorifexists").parquet(f"{target}/tweets")
+        quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{target}/through")
+
+    VersionedTable(spark, f"{out}/compacted").commit(marker, write)

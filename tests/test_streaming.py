@@ -192,3 +192,21 @@ def test_epoch_log_is_exactly_once(spark, scratch):
     rows = sorted((r["k"], r["v"], r["epoch"]) for r in log.read_all().collect())
     assert rows == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
     assert [r["k"] for r in log.read_latest().collect()] == [3]
+
+
+def test_feed_compaction_keeps_the_tables(spark, mid_dir, scratch):
+    lines = read_table(spark, mid_dir, "tweet_lines")
+    paths = _chunks(spark, lines, f"{scratch}/chunks", 3)
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    _arrive(spark, paths[:2], source)
+    jobs.start_feed_ingest(_stream(spark, source, lines.schema), out, ckpt).awaitTermination()
+    jobs.compact_feed(spark, out)
+    _arrive(spark, paths[2:], source)
+    jobs.start_feed_ingest(_stream(spark, source, lines.schema), out, ckpt).awaitTermination()
+    typed, quarantined = jobs.read_feed_tables(spark, out)
+    valid, bad = feed_plans.split_feed(lines)
+    assert spark_rows(typed) == spark_rows(feed_plans.first_version_per_tweet(valid))
+    assert spark_rows(quarantined) == spark_rows(bad)
+    jobs.compact_feed(spark, out)
+    again, _ = jobs.read_feed_tables(spark, out)
+    assert spark_rows(again) == spark_rows(typed)
