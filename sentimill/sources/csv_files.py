@@ -3,7 +3,9 @@
 Writing quotes every field and doubles quotes inside (RFC 4180), keeps leading
 and trailing blanks and writes both null and the empty string as an empty field,
 since CSV cannot tell them apart. Reading uses multi-line records, so quoted
-newlines survive, and drops records that do not fit the schema.
+newlines survive, and drops records that do not fit the schema. A multi-line
+file is read by one task, but Spark writes one file per write task, so reading
+a written table back is as parallel as writing it.
 """
 
 from __future__ import annotations

@@ -135,3 +135,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_id", "batch", "line", *TWEET_FIELDS, reject_reason(parsed, require_ids=True).alias("reason")
     )
+
+
+def drop_malformed(lines: DataFrame, validate: str = "all") -> DataFrame:
+    """Feed records with malformed lines dropped.
+
+    ``validate="all"`` checks every field (``typed_records``);
+    ``validate="projected"`` reads only the text and drops only blank lines
+    (``projected_text``), as a CSV reader that validates just the selected
+    column does.
+    """
+    if validate == "all":
+        return typed_records(lines)
+    if validate == "projected":
+        return projected_text(lines)
+    raise ValueError(f"validate must be 'all' or 'projected', not {validate!r}")

@@ -194,3 +194,15 @@ def test_ingest_resumes_after_a_stop(spark, scratch):
     assert sorted(again.collect()) == sorted(typed.collect())
     assert VersionedTable(spark, table).read().count() == typed.count()
     assert quarantined.count() == VersionedTable(spark, quarantine).read().count()
+
+
+def test_drop_malformed_modes(spark):
+    lines = _lines(spark)
+    assert feed.drop_malformed(lines).count() == feed.typed_records(lines).count()
+    assert feed.drop_malformed(lines, "projected").count() == len(LINES) - 2
+    try:
+        feed.drop_malformed(lines, "some")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("unknown validation mode must be refused")
