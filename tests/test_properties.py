@@ -84,3 +84,53 @@ def test_well_formedness_matches_hand_splitter(spark, raw):
         else:
             assert got[i]["_n_fields"] == len(fields), line
             assert got[i]["_c0"] == (fields[0] or None), line
+
+
+# Made-up phrases mixing words, negators, clause marks, apostrophes, digits and accents.
+WORDS = st.sampled_from(
+    ["good", "Bad", "not", "NO", "cannot", "don't", "isn't", "n't", "film", ".", ",", "!", "?", ";", ":", "#", "42",
+     "café", "café", "it's", "'", "-", "😀", "İstanbul", "ΣΑΣ"]
+)
+PHRASES = st.lists(st.lists(WORDS, max_size=14).map(" ".join), min_size=1, max_size=30)
+
+
+@RELAXED
+@given(phrases=PHRASES, glue=st.sampled_from([" ", "  ", "\t", ""]))
+def test_labeler_features_match_python(spark, phrases, glue):
+    from sentimill.functions.bayes import clause_tokens, ngram_features
+    from tests.test_bayes import features_by_hand
+
+    texts = [p.replace(" ", glue) if glue else p for p in phrases]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", ngram_features(clause_tokens(F.col("t"))).alias("f")).collect()
+    for r in rows:
+        assert set(r["f"]) == features_by_hand(texts[r["i"]]), texts[r["i"]]
+
+
+# Made-up text with ASCII and non-ASCII white space, symbols and combining marks.
+SPACED = st.lists(
+    st.lists(st.sampled_from(["a", "Zz", "don't", "42", "!", " ", "​", "　", "\x0b", "\r\n", "\f", " ", "\t", "é", "é", "😀"]), max_size=12).map("".join),
+    min_size=1,
+    max_size=40,
+)
+
+
+@RELAXED
+@given(texts=SPACED)
+def test_documents_and_word_tokens_match_python(spark, texts):
+    import re
+
+    import regex
+
+    from sentimill.functions.text import assemble_document, letters_only, word_tokens
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    doc = assemble_document(F.col("t"))
+    rows = df.select("i", doc.alias("d"), word_tokens(doc).alias("w"), letters_only(word_tokens(doc)).alias("n")).collect()
+    token = regex.compile(r"[\p{L}\p{Nd}']+|[^\p{White_Space}]")
+    for r in rows:
+        text = texts[r["i"]]
+        want_doc = re.sub(r"[ \t\n\r\x0b\f]+", " ", text).strip(" ")
+        assert r["d"] == want_doc
+        assert r["w"] == token.findall(want_doc)
+        assert r["n"] == [w for w in (regex.sub(r"[^\p{L}]", "", t) for t in token.findall(want_doc)) if w]
