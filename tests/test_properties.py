@@ -134,3 +134,26 @@ def test_documents_and_word_tokens_match_python(spark, texts):
         assert r["d"] == want_doc
         assert r["w"] == token.findall(want_doc)
         assert r["n"] == [w for w in (regex.sub(r"[^\p{L}]", "", t) for t in token.findall(want_doc)) if w]
+
+
+# Made-up rows: a few groups, keys drawn from a small range so copies are common.
+GROUPED = st.lists(st.tuples(st.sampled_from(["p", "q", "r"]), st.integers(0, 25)), min_size=1, max_size=200)
+
+
+@RELAXED
+@given(rows=GROUPED, ks=st.tuples(st.integers(0, 120), st.integers(0, 120), st.integers(0, 120)))
+def test_first_k_is_exact_and_stable(spark, rows, ks):
+    from collections import Counter
+
+    from sentimill.operators.ranking import first_k_per_group
+
+    k = dict(zip(["p", "q", "r"], ks))
+    df = spark.createDataFrame(rows, "g string, key long")
+    kept = first_k_per_group(df, "g", k, ("key",), "prop")
+    got = Counter((r["g"], r["key"]) for r in kept.collect())
+    sizes = Counter(g for g, _ in rows)
+    for g in "pqr":
+        assert sum(n for (gg, _), n in got.items() if gg == g) == min(k[g], sizes[g])
+    assert not got - Counter(rows)
+    again = first_k_per_group(df.repartition(3), "g", k, ("key",), "prop")
+    assert Counter((r["g"], r["key"]) for r in again.collect()) == got
