@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import LOWER, UPPER, located, stored
+from sentimill.llm.tables import LOWER, UPPER, located, small_side, stored
 from sentimill.storage import new_location
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -82,9 +82,9 @@ def find_copies(
     groups = stored(update_state(spark, folder, new_location(spark, "dedup-state"), files_per_batch), "copy-groups")
 
     # Full texts of every hit, compared by grouping: copies collapse before the shuffle.
-    hits = rows.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi")
+    hits = stored(rows.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi"), "copy-hits")
     bodies = placed.select(F.col("_place").alias("place"), normalised(text).alias("body"))
-    hits = bodies.join(hits, "place")
+    hits = bodies.join(small_side(hits), "place")
     texts = hits.groupBy("digest", "body").agg(F.max(F.struct("id", "place")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
     clashing = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     clashing = stored(clashing, "digest-clashes")
@@ -105,4 +105,4 @@ def find_copies(
 def drop_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of equal texts; columns and texts unchanged."""
     dropped = find_copies(docs, id=id, text=text).where(~F.col("kept")).select(F.col("place").alias("_place"))
-    return located(docs).join(dropped, "_place", "left_anti").select(*docs.columns)
+    return located(docs).join(small_side(stored(dropped, "copies-dropped")), "_place", "left_anti").select(*docs.columns)

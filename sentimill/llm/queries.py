@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm import contamination, exact_dedup, host_reputation, line_dedup, source_mix
+from sentimill.llm import contamination, exact_dedup, host_reputation, line_dedup, near_dedup, source_mix
 from sentimill.sources.tables import read_table
 
 # Curated verdicts on parts of the web.
@@ -55,3 +55,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are the same text, and which copy stays."""
     found = exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 three-word runs, directly or through others."""
+    found = near_dedup.find_near_copies(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+    return found.drop("place")

@@ -66,3 +66,11 @@ def located(docs: DataFrame, name: str = "_place") -> DataFrame:
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     return docs.select("*", place.alias(name))
+
+
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, marked for broadcast if it has at most ``rows`` rows; else joined by shuffle.
+
+    For a narrow stored table, so that counting is cheap and the bound on rows bounds the bytes.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
