@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm import contamination, exact_dedup, host_reputation, line_dedup, near_dedup, source_mix
+from sentimill.llm import contamination, exact_dedup, host_reputation, language_id, line_dedup, near_dedup, source_mix
+from sentimill.llm.sampling import fold_of
 from sentimill.sources.tables import read_table
 
 # Curated verdicts on parts of the web.
@@ -61,3 +62,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 three-word runs, directly or through others."""
     found = near_dedup.find_near_copies(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
     return found.drop("place")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of("doc_id", 4) == 2)
+    return language_id.identify_language(docs, docs.where("NOT held_out"), keep=["doc_id", "held_out"])
