@@ -166,3 +166,10 @@ def without_spans(text: Column, spans: Column) -> Column:
         lambda s, x: F.struct(F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"])).alias("done"), x["end"].alias("at")),
     )
     return F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.length(text)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text") -> DataFrame:
+    """``docs`` without those whose words are to a twentieth or more test passages; columns and texts unchanged."""
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("text"))
+    found = find_contamination(marked, benchmark, keep=["doc"])
+    return found.where(~is_contaminated()).select("doc.*")

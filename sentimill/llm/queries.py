@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm import contamination, exact_dedup, host_reputation, language_id, line_dedup, near_dedup, source_mix
+from sentimill.llm import (
+    contamination,
+    exact_dedup,
+    host_reputation,
+    language_id,
+    language_model,
+    line_dedup,
+    near_dedup,
+    source_mix,
+    toxicity,
+)
 from sentimill.llm.sampling import fold_of
 from sentimill.sources.tables import read_table
 
@@ -68,3 +78,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the documents."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of("doc_id", 4) == 2)
     return language_id.identify_language(docs, docs.where("NOT held_out"), keep=["doc_id", "held_out"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold_of("doc_id", 5) == 0)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.score_toxicity(docs, docs.where("NOT held_out").join(labels, "doc_id"), keep=["doc_id", "held_out"])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's text is under a model of four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold_of("doc_id", 5) == 1)
+    return language_model.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
