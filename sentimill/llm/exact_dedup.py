@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from sentimill.llm.tables import LOWER, UPPER, located, small_side, stored
 from sentimill.storage import new_location
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without reserving space ahead: a store per partition would claim megabytes while empty.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str) -> Column:
@@ -44,13 +47,15 @@ def update_state(spark: SparkSession, arriving: str, state: str, files_per_batch
     def append(batch: DataFrame, _number: int) -> None:
         batch.write.mode("append").parquet(changed)
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         writer = kept.writeStream.outputMode("update").option("checkpointLocation", state)
         query = writer.foreachBatch(append).trigger(availableNow=True).start()
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     # A digest is written again in every batch that adds copies; its counts and its kept id only grow.
     updates = spark.read.schema(kept.schema).parquet(changed)
