@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentimill.llm.arrays import NON_SPACE, byte_slices, byte_sums, find_words, stretch_hashes
-from sentimill.llm.tables import map_texts, stored
+from sentimill.llm.tables import map_texts, pieces, stored
 
 STATES = 8
 CLASSES = 2048
@@ -66,8 +66,8 @@ def tokens(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = list(tokens(batch.column(0).cast(pa.string()).fill_null("")))
-        if parts:
+        for piece in pieces(batch):
+            parts = list(tokens(piece.column(0).fill_null("")))
             hashes, endings = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
             words, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings[first].astype(np.int32)), pa.array(n)], ["word", "ending", "n"])
@@ -121,7 +121,7 @@ def updated(totals: np.ndarray) -> tuple:
     return tuple(x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0)))
 
 
-def _blocks(codes: list[bytes], size: int = 1 << 20) -> Iterator[np.ndarray]:
+def _blocks(codes: list[bytes], size: int = 1 << 18) -> Iterator[np.ndarray]:
     """Stretches of coded texts, about ``size`` tokens at a time."""
     part, total = [], 0
     for k, code in enumerate(codes):

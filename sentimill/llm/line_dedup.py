@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, stored
+from sentimill.llm.tables import located, small_side, stored
 
 SPREAD = 2
 LONG_LINE = 50
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     repeats = stored(repeats, "repeated-chunks")
 
     # Bytes behind equal hashes; copies collapse before the shuffle.
-    bodies = chunks.withColumn("key", key).join(repeats.select("key"), "key", "left_semi")
+    bodies = chunks.withColumn("key", key).join(small_side(repeats.select("key")), "key", "left_semi")
     texts = bodies.groupBy("key", "body").agg(F.min("spot").alias("first"))
     clashing = stored(texts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "hash-clashes")
     copies = spots.join(repeats, "key")
@@ -70,9 +70,11 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
         F.collect_list("spot.at").alias("_removed"), F.array_sort(F.collect_set("first.id")).alias("first_in")
     )
 
+    removed = stored(removed, "removed-chunks")
+
     new = ("n_chunks", "n_removed", "first_in")
     others = [c for c in docs.columns if c not in new]
-    joined = located(docs.select(*others)).join(removed, "_place", "left").withColumn("_chunks", chunks_of(F.col(text)))
+    joined = located(docs.select(*others)).join(small_side(removed, 200_000), "_place", "left").withColumn("_chunks", chunks_of(F.col(text)))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_chunks") - 1), "_removed"), lambda i: F.get("_chunks", i))
     cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(left), "\n"))
     return joined.select(

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, stored
+from sentimill.llm.tables import located, small_side, stored
 
 WEIGHTS = (3, 1, 2)
 STEPS = 60
@@ -154,4 +154,4 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as ``mixed`` says, numbered by ``copy`` from 1."""
     copies = mixed.where("copies > 0").select(F.col("place").alias("_place"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies"))
     columns = [c for c in docs.columns if c != "copy"]
-    return located(docs).join(copies, "_place").select(*columns, F.explode("_copies").alias("copy"))
+    return located(docs).join(small_side(stored(copies, "copies")), "_place").select(*columns, F.explode("_copies").alias("copy"))

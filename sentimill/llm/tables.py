@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from sentimill.storage import new_location
 # Functions travel to the executors with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sentimill.llm)
 
+# Bytes of text handed to a computation at once, so that its memory does not follow the batch.
+PIECE_BYTES = 12 << 20
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,6 +36,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch whose last column is text into runs of rows of about ``PIECE_BYTES``."""
+    texts = batch.column(batch.num_columns - 1)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -40,8 +57,8 @@ def map_texts(
 ) -> DataFrame:
     """The columns ``keep`` of ``df`` followed by the columns ``added``.
 
-    ``compute`` gets the texts of one Arrow batch, null as empty, and returns one
-    array or list per added column. An added column replaces a kept one of the
+    ``compute`` gets up to ``PIECE_BYTES`` of texts, or one longer text, null as
+    empty, and returns one array or list per added column. An added column replaces a kept one of the
     same name. Rows never leave their partition.
     """
     keep = [c for c in keep if c not in added.names]
@@ -51,10 +68,10 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                texts = batch.column(batch.num_columns - 1).cast(pa.string()).fill_null("")
+            for piece in pieces(batch):
+                texts = piece.column(piece.num_columns - 1).fill_null("")
                 new = [pa.array(v, t) if not isinstance(v, pa.Array) else v for v, t in zip(compute(texts), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *new], names=schema.names)
 
     return renamed.mapInArrow(run, schema)
 

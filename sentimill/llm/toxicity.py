@@ -167,12 +167,12 @@ def train(texts: Sequence[tuple[str, int]]) -> Model:
     values, vectors = np.linalg.eigh(kernels(chosen).astype(float))
     kept = values > 1e-4
     root = vectors[:, kept] / np.sqrt(values[kept])
+    # Clean words unlike every landmark are all the same point, so they enter once.
     others = list(clean)
-    against = kernels(others)
-    k = np.vstack([kernels(chosen), against])
-    signs = np.concatenate([np.ones(len(chosen)), -np.ones(len(others))])
-    costs = np.concatenate([np.full(len(chosen), 10.0), np.where(against.any(1), 1.0, 1e-3)])
-    weights = _separate(k @ root, signs, costs)
+    against = [k[k.any(1)] for k in (kernels(others[i : i + 20_000]) for i in range(0, len(others), 20_000))]
+    k = np.vstack([kernels(chosen), *against, np.zeros((1, len(chosen)))])
+    signs = np.where(np.arange(len(k)) < len(chosen), 1.0, -1.0)
+    weights = _separate(k @ root, signs, np.where(signs > 0, 10.0, 1.0))
     model = Model(landmarks, ceiling, root @ weights[:-1], float(weights[-1]), 1.0, 0.0)
     scored = np.concatenate([text_decisions(pa.array([text for text, _ in texts[i : i + 500]], pa.string()), model) for i in range(0, len(texts), 500)])
     slope, offset = _probability_line(scored, labels)
