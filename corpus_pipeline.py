@@ -18,8 +18,7 @@ from sentimill.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted toxic by a model learned from those that are labelled."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--depth", type=int, default=preset.max_depth, help="maximum tree depth")
         job.add_argument("--train-pct", type=int, default=preset.train_pct, help="percent of rows that train")
         job.add_argument("--seed", type=int, default=preset.seed, help="split seed")
+        job.add_argument("--csv", action="store_true", help="inputs are headerless CSV files, not parquet tables")
         if name == "keyword":
             job.add_argument("--pos", default=POSITIVE_KEYWORD, help="positive keyword")
             job.add_argument("--neg", default=NEGATIVE_KEYWORD, help="negative keyword")
@@ -105,10 +106,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sentimill-{args.job}").getOrCreate()
     out = args.out.rstrip("/")
     if args.job == "keyword":
-        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset)
+        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset, csv=args.csv)
     else:
         report = nlp_sentiment_job(
-            spark, args.feed, args.corpus, f"{out}/predictions", preset, rejects_path=f"{out}/rejects"
+            spark, args.feed, args.corpus, f"{out}/predictions", preset, rejects_path=f"{out}/rejects", csv=args.csv
         )
     report.write.mode("errorifexists").parquet(f"{out}/report")
     spark.read.parquet(f"{out}/report").orderBy("split").show(truncate=False)

@@ -37,7 +37,8 @@ def strip_keywords(text: Column, keywords: Sequence[str] = (POSITIVE_KEYWORD, NE
     Deletion also happens inside words and keeps the spaces around a keyword, so
     the keyword cannot leak into the features as a word of its own.
     """
-    out = F.lower(text)
+    # Character by character: by itself, lower() turns a word's last capital sigma into another letter.
+    out = F.lower(F.translate(text, "Σ", "σ"))
     for word in keywords:
         if word:
             out = F.replace(out, F.lit(word), F.lit(""))

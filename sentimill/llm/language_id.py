@@ -156,7 +156,7 @@ def identify_language(
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - 2 * piece) / 2)).cast("int")
     sampled = sample_per_label(rows.select("lang", F.substring("text", middle, F.lit(2 * piece)).alias("piece")), "lang", "piece", SAMPLE_DOCUMENTS)
     by_language: dict[str, list[str]] = {}
-    for row in sorted(sampled):
+    for row in sorted(sampled.collect()):
         by_language.setdefault(row["lang"], []).append(row["piece"])
     languages = sorted(by_language)
     columns = [c for c in keep if c not in _PREDICTED.names]

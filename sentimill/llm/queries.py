@@ -83,8 +83,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold_of("doc_id", 5) == 0)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.score_toxicity(docs, docs.where("NOT held_out").join(labels, "doc_id"), keep=["doc_id", "held_out"])
+    labels = read_table(spark, data_dir, "labels").where(fold_of("doc_id", 5) != 0)
+    return toxicity.score_toxicity(docs, labels, keep=["doc_id", "held_out"])
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

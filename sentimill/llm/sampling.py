@@ -11,14 +11,14 @@ def fold_of(id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def sample_per_label(df: DataFrame, label: str, seen: str, rows: int) -> list:
+def sample_per_label(df: DataFrame, label: str, seen: str, rows: int) -> DataFrame:
     """About ``rows`` rows of each value of ``label``, or all it has, drawn by a hash of column ``seen``.
 
-    What is collected is bounded by the number of labels, not by the table.
+    Its size is bounded by the number of labels, whatever the size of the table.
     """
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, n in sizes.items():
         share = F.when(F.col(label) == F.lit(value), rows / n).otherwise(share)
     draw = F.pmod(F.xxhash64(F.lit("sample"), seen), F.lit(1_000_003)) / 1_000_003
-    return df.where(draw < share).collect()
+    return df.where(draw < share)

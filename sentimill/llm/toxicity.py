@@ -17,8 +17,9 @@ over its own subsequences, so no pair of words is ever compared one by one.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,7 @@ from sentimill.llm.sampling import sample_per_label
 from sentimill.llm.tables import LOWER, UPPER, map_texts
 
 # Labelled texts taken to learn from, per label.
-SAMPLE_TEXTS = 2000
+SAMPLE_TEXTS = 1500
 LANDMARKS = 96
 # Toxic texts that a landmark explains at least, less those its clean texts speak against.
 MIN_GAIN = 1.5
@@ -119,14 +120,15 @@ def _explaining_words(toxic: list[set[bytes]], clean: Counter, n_clean: int) ->
     penalty = 3 * len(toxic) / max(1, n_clean)
     # A word's gain only falls as texts are explained, so words without one at first are out for good.
     telling = {w for w, n in Counter(w for words in toxic for w in words).items() if n - penalty * clean[w] >= MIN_GAIN}
-    open_texts, chosen = [words & telling for words in toxic], []
+    # A text counts as explained once two of its words are chosen: one could stand there by chance.
+    open_texts, chosen = [(words & telling, 2) for words in toxic], []
     while open_texts and len(chosen) < LANDMARKS:
-        counts = Counter(w for words in open_texts for w in words)
+        counts = Counter(w for words, _ in open_texts for w in words)
         gain, best = max(((n - penalty * clean[w], w) for w, n in counts.items()), default=(0, b""))
         if gain < MIN_GAIN:
             break
         chosen.append(best)
-        open_texts = [words for words in open_texts if best not in words]
+        open_texts = [(words - {best}, left - (best in words)) for words, left in open_texts if best not in words or left > 1]
     return chosen
 
 
@@ -210,23 +212,36 @@ def _score(texts: pa.StringArray, model: tuple) -> list:
     return [score, (score >= 0.5).astype(np.int32)]
 
 
+def _train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = [pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(train(sorted(texts))))])], ["model"])
+
+
+def fit(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> tuple:
+    """A model of ``labels`` (id, 0 or 1), trained in one task on the texts of a bounded sample of them."""
+    usable = labels.select(F.col(id).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna()
+    sampled = F.broadcast(sample_per_label(usable, "toxic", "id", SAMPLE_TEXTS))
+    texts = docs.select(F.col(id).alias("id"), F.translate(text, UPPER, LOWER).alias("text")).dropna().join(sampled, "id")
+    fitted = texts.select("text", "toxic").repartition(1).mapInArrow(_train_task, "model binary").first()
+    return pickle.loads(fitted[0]) if fitted else tuple(train([]))
+
+
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, *, text: str = "text", toxic: str = "toxic", keep: Sequence[str] | None = None
+    docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: str = "text", toxic: str = "toxic", keep: Sequence[str] | None = None
 ) -> DataFrame:
     """``keep`` (default: all columns) of every document with ``score`` (0 to 1) and ``predicted``.
 
-    ``labelled`` has texts with a 0/1 column ``toxic``; rows without either are left
-    out. Null and empty texts score like a text without a toxic word. Without
-    labels every text scores near 0. The new columns replace columns of the same name.
+    ``labels`` names documents by ``id`` and has a 0/1 column ``toxic``; those without
+    a text or a label are left out. Null and empty texts score like a text without a
+    toxic word. Without labels every text scores near 0. An empty table gives no
+    rows. The new columns replace columns of the same name.
     """
-    keep = list(docs.columns if keep is None else keep)
-    rows = labelled.select(F.translate(text, UPPER, LOWER).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
-    sampled = sample_per_label(rows, "toxic", "text", SAMPLE_TEXTS)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(train(sorted((r["text"], r["toxic"]) for r in sampled))))
-    return map_texts(docs, text, keep, _SCORED, lambda t: _score(t, shared.value))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id=id, text=text, toxic=toxic))
+    return map_texts(docs, text, list(docs.columns if keep is None else keep), _SCORED, lambda t: _score(t, shared.value))
 
 
-def drop_toxic(docs: DataFrame, labelled: DataFrame, *, text: str = "text") -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those predicted toxic; columns and texts unchanged."""
-    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("text"))
-    return score_toxicity(marked, labelled, keep=["doc"]).where("predicted = 0").select("doc.*")
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id).alias("id"), F.col(text).alias("text"))
+    scored = score_toxicity(marked, labels.withColumnRenamed(id, "id"), id="id", keep=["doc"])
+    return scored.where("predicted = 0").select("doc.*")

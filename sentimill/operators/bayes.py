@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
 from sentimill.sources.tables import spread
-from sentimill.storage import cut_lineage
+from sentimill.storage import cut_lineage, stored
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
@@ -140,7 +140,8 @@ def nb_predict(messages: DataFrame, weights: BayesWeights, text_col: str = "text
     when no feature is known; null text gives null for both.
     """
     texts = messages.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    scores = text_scores(texts.withColumnRenamed("_t", "text"), weights, "text")
+    # Written out first: the join then shuffles both sides anew, and Spark can split the rows of a hot text.
+    scores = stored(text_scores(texts.withColumnRenamed("_t", "text"), weights, "text"), "text-scores")
     scored = messages.join(scores, messages[text_col] == scores["_text"], "left").drop("_text")
     return scored.withColumn("final_sentiment", sentiment_of(F.col("score"), F.col(text_col)))
 

@@ -65,12 +65,15 @@ def hash_bucket_load(tokens: DataFrame, sizes: Sequence[int] = (1000, 2000, 3000
         "token", F.explode(F.array(*[F.lit(int(n)) for n in sizes])).alias("n")
     ).withColumn("bucket", token_bucket(F.col("token"), F.col("n")))
     loads = per_size.groupBy("n", "bucket").agg(F.count(F.lit(1)).alias("load"))
-    return loads.groupBy("n").agg(
+    # Every length has a row, also when there is no token.
+    lengths = tokens.sparkSession.createDataFrame([(int(n),) for n in sizes], "n int")
+    figures = loads.groupBy("n").agg(
         F.sum("load").cast("bigint").alias("distinct_tokens"),
         F.count(F.lit(1)).alias("buckets_used"),
         F.max("load").cast("bigint").alias("max_load"),
         F.coalesce(F.sum(F.when(F.col("load") > 1, F.col("load"))), F.lit(0)).cast("bigint").alias("shared_tokens"),
-    ).withColumn("n", F.col("n").cast("int"))
+    )
+    return lengths.join(figures, "n", "left").fillna(0)
 
 
 def distinct_token_estimate(tokens: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentimill.storage import stored
+
 from sentimill.config import SAMPLE_SALT, SPLIT_SALT
 
 
@@ -51,6 +53,25 @@ def sample_rows(df: DataFrame, fraction: float, seed: object = 42, salt: str = S
     return counted.withColumn("_copy", F.explode(kept)).select(*cols)
 
 
+# Up to this many rows a top-n in one task is cheapest.
+TOP_N = 1_000_000
+
+
 def limit_rows(df: DataFrame, n: int = 1000, order_by: Sequence[str] = ("tweet_id",)) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (a top-n, not a full sort)."""
-    return df.orderBy(*order_by).limit(int(n))
+    """The first ``n`` rows in ``order_by`` order; ``n`` may be any 64-bit number.
+
+    A small ``n`` is a top-n. A large one sorts the rows across the cluster, counts
+    each sorted part and keeps whole parts and the start of one, so no task gathers
+    the ``n`` rows.
+    """
+    if n <= TOP_N:
+        return df.orderBy(*order_by).limit(int(n))
+    numbered = df.orderBy(*order_by).withColumn("_at", F.monotonically_increasing_id())
+    numbered = stored(numbered.withColumn("_part", F.spark_partition_id()), "sorted-rows")
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"), F.min("_at").alias("first")).orderBy("_part").collect()
+    taken, before = F.lit(False), 0
+    for part in sizes:
+        if before < n:
+            taken = taken | F.col("_at").between(part["first"], part["first"] + min(part["rows"], n - before) - 1)
+        before += part["rows"]
+    return numbered.where(taken).drop("_at", "_part")

@@ -17,9 +17,9 @@ from sentimill.functions.text import split_space
 from sentimill.operators import bayes, keywords, metrics, model
 from sentimill.operators.features import vectorize
 from sentimill.operators.sampling import split_column
-from sentimill.sources import feed
+from sentimill.sources import csv_files, feed
 from sentimill.sources.predictions import write_predictions
-from sentimill.storage import new_location
+from sentimill.storage import new_location, stored
 
 REPORT_COLUMNS = ("split", "n_input", *metrics.REPORT_COLUMNS)
 NLP_REPORT_COLUMNS = ("split", "n_input", "n_rejected", *metrics.REPORT_COLUMNS)
@@ -42,6 +42,12 @@ def _fit_and_report(rows: DataFrame, preset: Preset, predictions_path: str) -> D
     return metrics.split_summary(preds, ("split",))
 
 
+def _csv_messages(records: DataFrame, text: str) -> DataFrame:
+    """Records read from CSV files, keyed by their content as they have no line id."""
+    content = F.md5(F.to_json(F.struct(*records.columns)))
+    return records.select(content.alias("_split_key"), F.xxhash64(*records.columns).alias("line_id"), F.col(text).alias("text"))
+
+
 def keyword_sentiment_job(
     spark: SparkSession,
     feed_path: str,
@@ -49,8 +55,9 @@ def keyword_sentiment_job(
     pos: str = POSITIVE_KEYWORD,
     neg: str = NEGATIVE_KEYWORD,
     preset: Preset = KEYWORD_PRESET,
+    csv: bool = False,
 ) -> DataFrame:
-    """Keyword variant over a feed table of CSV lines (``line_id``, ``line``).
+    """Keyword variant over a feed table of CSV lines (``line_id``, ``line``), or over CSV files if ``csv``.
 
     Valid seven-field records are the input; the keyword sets are balanced,
     labeled by the positive keyword and stripped of both keywords; tokens are
@@ -59,8 +66,13 @@ def keyword_sentiment_job(
     ``split=valid`` folders of ``(label,prediction)`` lines and returns one
     report row per split.
     """
-    records = feed.typed_records(spark.read.parquet(feed_path), keep=("line_id", "line"))
-    records = records.select(F.md5(F.col("line")).alias("_split_key"), "line_id", "text")
+    if csv:
+        records = _csv_messages(csv_files.read_typed_csv(spark, feed_path), "text")
+    else:
+        records = feed.typed_records(spark.read.parquet(feed_path), keep=("line_id", "line"))
+        records = records.select(F.md5(F.col("line")).alias("_split_key"), "line_id", "text")
+    # Parsed once; counting and balancing read the result.
+    records = stored(records, "feed-messages")
     n_input = records.count()
     balanced, _ = keywords.balance_classes(records, pos, neg, id_cols=("_split_key", "line_id"))
     rows = keywords.add_training_tokens(keywords.add_keyword_label(balanced, pos), (pos, neg))
@@ -75,6 +87,7 @@ def nlp_sentiment_job(
     predictions_path: str,
     preset: Preset = NLP_PRESET,
     rejects_path: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """NLP variant: label feed messages with the labeler fitted on the corpus, then train.
 
@@ -83,13 +96,18 @@ def nlp_sentiment_job(
     null verdict are rejected, counted and, when ``rejects_path`` is given,
     written there with their reason. The features are the raw text split at
     spaces (not the labeler's tokens), hashed into ``preset.num_features``
-    buckets. No balancing.
+    buckets. No balancing. If ``csv``, feed and corpus are folders of headerless CSV files.
     """
-    parsed = feed.parse_lines(spark.read.parquet(feed_path))
-    records = parsed.where(~F.col("_blank") & (F.col("_n_fields") == 7)).select(
-        "line_id", F.md5(F.col("line")).alias("_split_key"), F.col("_c2").alias("text")
-    )
-    weights = bayes.nb_fit(spark.read.parquet(corpus_path))
+    if csv:
+        records = _csv_messages(csv_files.read_untyped_csv(spark, feed_path, fields=7), "_c2")
+        phrases = csv_files.rename_columns(csv_files.read_untyped_csv(spark, corpus_path, fields=2), ["train_text", "train_sentiment"])
+    else:
+        parsed = feed.parse_lines(spark.read.parquet(feed_path))
+        records = parsed.where(~F.col("_blank") & (F.col("_n_fields") == 7)).select(
+            "line_id", F.md5(F.col("line")).alias("_split_key"), F.col("_c2").alias("text")
+        )
+        phrases = spark.read.parquet(corpus_path)
+    weights = bayes.nb_fit(phrases)
     labeled = bayes.nb_predict(records, weights).persist(StorageLevel.MEMORY_AND_DISK)
     if rejects_path:
         rejects = bayes.add_reject_reason(labeled).where(F.col("rejected"))

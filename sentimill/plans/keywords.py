@@ -11,6 +11,9 @@ from sentimill.functions.text import split_space, strip_keywords as strip_keywor
 from sentimill.operators import features, keywords, sampling, topics
 from sentimill.sources.tables import read_table
 
+# Retweet marks at the very start of a text, one after another.
+RETWEET_MARKS = r"^(?:RT @[A-Za-z0-9_]+: )+"
+
 
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets")
@@ -161,6 +164,22 @@ def distinct_token_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.distinct_token_estimate(features.all_tokens(_tweets(spark, data_dir)))
 
 
+def retweet_collapsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword counts and balanced size when a text and its retweets count once."""
+    core = F.regexp_replace("text", RETWEET_MARKS, "")
+    cores = _tweets(spark, data_dir).where("text IS NOT NULL").groupBy(core.alias("core")).agg(F.count(F.lit(1)).alias("rows"))
+    pos, neg = F.col("core").contains(POSITIVE_KEYWORD), F.col("core").contains(NEGATIVE_KEYWORD)
+    counts = cores.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_texts"),
+        F.count_if(pos).alias("n_pos"),
+        F.count_if(neg).alias("n_neg"),
+        F.count_if(pos & neg).alias("n_both"),
+    )
+    least = F.least("n_pos", "n_neg")
+    return counts.select("*", least.alias("n_min"), (2 * least).alias("n_balanced"))
+
+
 # DuckDB statements stating exactly what the queries above return, over views
 # named after the tables. Tests compare each query with its statement.
 
@@ -246,3 +265,12 @@ SELECT tweet_id,
        THEN 'train' ELSE 'valid' END AS split
 FROM tweets
 """
+
+RETWEET_COLLAPSED_COUNTS_SQL = """
+SELECT coalesce(sum(n), 0)::BIGINT AS n_rows, count(*) AS n_texts, count(*) FILTER (WHERE contains(core, 'happy')) AS n_pos,
+       count(*) FILTER (WHERE contains(core, 'sad')) AS n_neg,
+       count(*) FILTER (WHERE contains(core, 'happy') AND contains(core, 'sad')) AS n_both,
+       least(n_pos, n_neg) AS n_min, 2 * least(n_pos, n_neg) AS n_balanced
+FROM (SELECT regexp_replace(text, '^(RT @[A-Za-z0-9_]+: )+', '') AS core, count(*) AS n
+      FROM tweets WHERE text IS NOT NULL GROUP BY core)
+"""

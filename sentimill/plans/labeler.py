@@ -12,9 +12,9 @@ from sentimill.functions.text import assemble_document, letters_only, split_spac
 from sentimill.functions.text import keyword_label as keyword_label_of
 from sentimill.operators import bayes, features, topics
 from sentimill.operators.bayes import BayesWeights
-from sentimill.sources.tables import read_table
+from sentimill.sources.tables import read_table, table_version
 
-# Fitted weights per (data folder, session), so the labeler is fitted once per input.
+# Fitted weights per version of the phrase corpus, so the labeler is fitted once per input.
 _FITTED: dict = {}
 
 
@@ -23,8 +23,8 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_weights(spark: SparkSession, data_dir: str) -> BayesWeights:
-    """The labeler fitted on the folder's phrase corpus, fitted once per session."""
-    key = (data_dir, spark.sparkContext.applicationId)
+    """The labeler fitted on the folder's phrase corpus; fitted again when the corpus has changed."""
+    key = table_version(spark, data_dir, "sentiment_phrases")
     if key not in _FITTED:
         _FITTED[key] = bayes.nb_fit(read_table(spark, data_dir, "sentiment_phrases"))
     return _FITTED[key]

@@ -45,7 +45,7 @@ def read_labeler_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_location(spark, "phrases-csv")
     phrases = read_table(spark, data_dir, "sentiment_phrases").select("train_text", "train_sentiment")
     csv_files.write_headerless_csv(phrases, path)
-    return csv_files.rename_columns(csv_files.read_untyped_csv(spark, path), ["train_text", "train_sentiment"])
+    return csv_files.rename_columns(csv_files.read_untyped_csv(spark, path, fields=2), ["train_text", "train_sentiment"])
 
 
 def labeler_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 All share one input: the balanced, keyword-labeled, stripped and tokenized rows
 of the whole table, split 70/30 by tweet_id. Vectors are built once per vector
-length and checkpointed; fitted ensembles are kept per setting for the session,
+length and checkpointed; fitted ensembles are kept per setting and version of the table,
 and independent fits of a sweep run as concurrent Spark jobs.
 """
 
@@ -19,7 +19,7 @@ from sentimill.operators import keywords, model
 from sentimill.operators.features import vectorize
 from sentimill.operators.ranking import select_first_k
 from sentimill.operators.sampling import split_column
-from sentimill.sources.tables import read_table
+from sentimill.sources.tables import read_table, table_version
 from sentimill.storage import cut_lineage
 
 # Concurrent fits of a sweep; each is a sequence of small Spark jobs.
@@ -30,13 +30,14 @@ _VECTORS: dict = {}
 _MODELS: dict = {}
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (data_dir, spark.sparkContext.applicationId)
+def _input_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the tweets as they are now: after a change, rows, vectors and trees are made anew."""
+    return table_version(spark, data_dir, "tweets")
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tweet_id, matched, label double, tokens) of the balanced keyword rows, checkpointed."""
-    key = _session_key(spark, data_dir)
+    key = _input_key(spark, data_dir)
     if key not in _ROWS:
         tweets = read_table(spark, data_dir, "tweets").select("tweet_id", "text")
         rows, _ = keywords.keyword_training_rows(tweets)
@@ -47,7 +48,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectors(spark: SparkSession, data_dir: str, num_features: int) -> DataFrame:
     """Training rows with ``features`` of ``num_features`` buckets, checkpointed."""
-    key = (*_session_key(spark, data_dir), num_features)
+    key = (*_input_key(spark, data_dir), num_features)
     if key not in _VECTORS:
         _VECTORS[key] = cut_lineage(vectorize(training_rows(spark, data_dir), "tokens", num_features))
     return _VECTORS[key]
@@ -60,7 +61,7 @@ def with_split(df: DataFrame, preset: Preset) -> DataFrame:
 
 def fitted(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int = 100):
     """(model, split vectors) for a preset, fitted once per session."""
-    key = (*_session_key(spark, data_dir), preset, sample_pct)
+    key = (*_input_key(spark, data_dir), preset, sample_pct)
     if key not in _MODELS:
         if sample_pct < 100:
             rows = nested_sample(training_rows(spark, data_dir), sample_pct)

@@ -48,6 +48,7 @@ _READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "",
+    "lineSep": "\n",
 }
 
 
@@ -61,9 +62,16 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType = TWEET_CS
     return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
 
 
-def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless CSV without a schema: positional string columns ``_c0``, ``_c1``, ..."""
-    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
+def read_untyped_csv(spark: SparkSession, path: str, fields: int | None = None) -> DataFrame:
+    """Read headerless CSV as positional string columns ``_c0``, ``_c1``, ...
+
+    With ``fields`` the columns are given, as empty files need, and records of another
+    number of fields are dropped; without it the first record decides.
+    """
+    reader = spark.read.options(**_READ_OPTIONS)
+    if fields is not None:
+        reader = reader.schema(", ".join(f"_c{i} string" for i in range(fields)))
+    return reader.csv(path)
 
 
 def rename_columns(df: DataFrame, names: list[str]) -> DataFrame:

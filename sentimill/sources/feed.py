@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
-RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Applied to the line with a comma put in front, so that every field match
 # consumes its comma and an empty first field is not skipped.
 FIELD_PATTERN = rf",({_FIELD})"
 # An integer field: optional minus sign and decimal digits (range checked by the cast).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Column names of a typed feed record, in field order.
 TWEET_FIELDS = ("tweet_id", "user_id", "text", "geo_lat", "geo_long", "place_full_name", "place_id")
@@ -61,16 +61,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     field holds something that is not a bigint).
     """
     body = strip_carriage_return(F.col(line_col))
-    parsed = lines.select(
-        "*",
-        F.struct(
-            (body == F.lit("")).alias("blank"),
-            F.when(body.rlike(RECORD_PATTERN), F.size(raw_fields(body)))
-            .otherwise(F.lit(-1))
-            .alias("n_fields"),
-            F.transform(raw_fields(body), field_value).alias("values"),
-        ).alias("_p"),
+    raw = F.struct(body.alias("body"), body.rlike(RECORD_PATTERN).alias("valid"), raw_fields(body).alias("fields"))
+    # Exploding one-element arrays keeps Spark from copying the extraction into every later use.
+    parsed = lines.select("*", F.explode(F.array(raw)).alias("_raw"))
+    fields = F.struct(
+        (F.col("_raw.body") == F.lit("")).alias("blank"),
+        F.when(F.col("_raw.valid"), F.size("_raw.fields")).otherwise(F.lit(-1)).alias("n_fields"),
+        F.transform("_raw.fields", field_value).alias("values"),
     )
+    parsed = parsed.select("*", F.explode(F.array(fields)).alias("_p"))
     values = F.col("_p.values")
     cols = [F.col("_p.blank").alias("_blank"), F.col("_p.n_fields").alias("_n_fields")]
     cols += [F.get(values, i).alias(f"_c{i}") for i in range(7)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """A value that changes when files of the named tables are added, removed or rewritten.
+
+    Reads file names, sizes and times only; no column of the tables.
+    """
+    version = []
+    for name in names:
+        files = read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        mark = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        version.append(tuple(files.distinct().agg(F.count(F.lit(1)), F.sum(mark)).first()))
+    return (data_dir, spark.sparkContext.applicationId, *version)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table read as a stream of files.
 

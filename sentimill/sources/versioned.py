@@ -50,7 +50,7 @@ class VersionedTable:
         """Write ``df`` as the next version with ``write(df, folder)`` and commit it; returns the folder."""
         latest = self._latest()
         version = 1 if latest is None else int(latest["version"]) + 1
-        attempt = uuid.uuid4().hex
+        attempt = f"x{uuid.uuid4().hex}"
         target = f"{self.path}/version={version}/attempt={attempt}"
         write(df, target)
         record = self.spark.createDataFrame([(version, attempt)], "version bigint, attempt string")

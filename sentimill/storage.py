@@ -38,6 +38,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/sentimill/rdd-checkpoints")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the work root and read it back.
+
+    Later jobs then read finished rows: a lost executor costs no recomputation,
+    what was parsed once is not parsed again, and joins know the table's size.
+    """
+    folder = new_location(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
 

@@ -24,7 +24,7 @@ class EpochLog:
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         """Write one epoch's rows to a fresh attempt folder, then commit it."""
-        attempt = uuid.uuid4().hex
+        attempt = f"x{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
         record = self.spark.createDataFrame([(int(epoch_id), attempt)], "epoch bigint, attempt string")
         record.coalesce(1).write.mode("append").parquet(self.commits_path)

@@ -26,9 +26,6 @@ from sentimill.operators.topics import clean_topics
 from sentimill.plans.feed import QUARANTINE_COLUMNS, TYPED_COLUMNS, first_version_per_tweet, split_feed
 from sentimill.streaming.epochs import EpochLog
 
-# Messages may arrive up to three days after they were posted; keep state a day longer.
-ALLOWED_LATENESS = "4 days"
-
 
 def once_per_tweet(rows: DataFrame) -> DataFrame:
     """One row per tweet_id of an appended per-tweet output."""
@@ -141,14 +138,13 @@ def read_topic_share(spark: SparkSession, out: str, topics: DataFrame) -> DataFr
 def start_hourly_keyword_counts(tweets: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Rows and keyword matches per posting hour; late rows update their own hour.
 
-    Windows are kept until the watermark (newest posting time minus the allowed
-    lateness) passes them; each micro-batch emits the hours it changed.
+    No watermark: state is one row per hour, so every hour stays open and no row is
+    dropped, however late. Each micro-batch emits the hours it changed.
     """
     log = EpochLog(tweets.sparkSession, out)
     text = F.col("text")
     hourly = (
-        tweets.withWatermark("created_at", ALLOWED_LATENESS)
-        .groupBy(F.window("created_at", "1 hour"))
+        tweets.groupBy(F.window("created_at", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(text.contains(POSITIVE_KEYWORD)).alias("n_pos"),

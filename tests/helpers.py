@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tweets", "tweet_lines", "sentiment_phrases", "topics", "runs", "saved_predictions")
+TABLES = ("tweets", "tweet_lines", "sentiment_phrases", "topics", "runs", "saved_predictions", "human_labels")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -46,5 +46,7 @@ def test_runs_on_empty_messages(spark, empty_dir, query):
         assert rows[0]["tokens"] == 0
     elif query is saved_runs.evaluate_saved_runs:
         assert len(rows) > 0
+    elif query is keywords.hash_bucket_load:
+        assert {(r["n"], r["distinct_tokens"]) for r in rows} == {(1000, 0), (2000, 0), (3000, 0)}
     else:
-        assert rows == [] or query is keywords.hash_bucket_load
+        assert rows == []

@@ -206,3 +206,10 @@ def test_drop_malformed_modes(spark):
         pass
     else:
         raise AssertionError("unknown validation mode must be refused")
+
+
+def test_trailing_line_break_is_no_part_of_a_record(spark):
+    # Lines made up for the test: an integer, and a closing quote, followed by a line break.
+    lines = spark.createDataFrame([(1, "1,2,x,,,,7\n"), (2, '1,2,x,,,,"7"\n'), (3, "1,2,x,,,,7")], "line_id bigint, line string")
+    kept = feed.typed_records(lines, keep=("line_id",)).select("line_id").collect()
+    assert [r[0] for r in kept] == [3]

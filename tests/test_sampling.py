@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from sentimill.operators import sampling
 from sentimill.operators import keywords, sampling
 from sentimill.operators.ranking import first_k_per_group
 from sentimill.sources.tables import read_table
@@ -73,3 +74,11 @@ def test_first_k_with_many_copies(spark):
         kept = first_k_per_group(df, "g", {0: k}, ("k",), "copies")
         assert kept.count() == min(k, 3100)
         assert kept.exceptAll(df).count() == 0
+
+
+def test_limit_rows_takes_any_number(spark, mid_dir, monkeypatch):
+    tweets = spark.read.parquet(f"{mid_dir}/tweets.parquet").select("tweet_id")
+    assert sampling.limit_rows(tweets, 3_000_000_000).count() == tweets.count()
+    monkeypatch.setattr(sampling, "TOP_N", 10)
+    got = sorted(r[0] for r in sampling.limit_rows(tweets, 1234).collect())
+    assert got == sorted(r[0] for r in tweets.collect())[:1234]

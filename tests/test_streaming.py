@@ -210,3 +210,15 @@ def test_feed_compaction_keeps_the_tables(spark, mid_dir, scratch):
     jobs.compact_feed(spark, out)
     again, _ = jobs.read_feed_tables(spark, out)
     assert spark_rows(again) == spark_rows(typed)
+
+
+def test_hourly_counts_keep_every_row_of_unordered_files(spark, mid_dir, scratch):
+    tweets = read_table(spark, mid_dir, "tweets")
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    # 130 files, the newest hours first, read in several micro-batches.
+    tweets.repartitionByRange(130, F.col("created_at").desc()).write.parquet(source)
+    stream = spark.readStream.schema(tweets.schema).option("maxFilesPerTrigger", 64).parquet(source)
+    jobs.start_hourly_keyword_counts(stream, out, ckpt).awaitTermination()
+    got = jobs.read_upserts(spark, out, ["window_start"], "window_start timestamp, rows bigint, n_pos bigint, n_neg bigint")
+    assert got.agg(F.sum("rows")).first()[0] == tweets.count()
+    assert got.count() == tweets.select(F.date_trunc("hour", "created_at")).distinct().count()
