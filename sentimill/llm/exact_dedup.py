@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import LOWER, UPPER, located, small_side, stored
-from sentimill.storage import new_location
+from sentimill.llm.tables import LOWER, UPPER, located, small_side
+from sentimill.storage import new_location, stored
 
 # State on disk, without reserving space ahead: a store per partition would claim megabytes while empty.
 _STATE_STORE = {

@@ -47,7 +47,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     A rule such as ``example.net/en/`` fits the host ``example.net`` and its
     subdomains where the path starts with ``/en/``. Rules are few; they are tried in turn.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule, verdict in sorted(rules, key=lambda r: len(r[0])):
         name, slash, rest = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + rest)

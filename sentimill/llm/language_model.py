@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentimill.llm.arrays import NON_SPACE, byte_slices, byte_sums, find_words, stretch_hashes
-from sentimill.llm.tables import map_texts, pieces, stored
+from sentimill.llm.tables import map_texts, pieces
+from sentimill.storage import stored
 
 STATES = 8
 CLASSES = 2048

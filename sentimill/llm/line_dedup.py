@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, small_side, stored
+from sentimill.llm.tables import located, small_side
+from sentimill.storage import stored
 
 SPREAD = 2
 LONG_LINE = 50

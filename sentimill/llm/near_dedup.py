@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from sentimill.llm.arrays import NON_SPACE, byte_slices, find_words, mix, window_hashes, word_hashes
 from sentimill.llm.components import connected_components
-from sentimill.llm.tables import located, map_texts, small_side, stored
+from sentimill.llm.tables import located, map_texts, small_side
+from sentimill.storage import stored
 
 BANDS, ROWS = 28, 5
 MARGIN = 0.25

@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, small_side, stored
+from sentimill.llm.tables import located, small_side
+from sentimill.storage import stored
 
 WEIGHTS = (3, 1, 2)
 STEPS = 60

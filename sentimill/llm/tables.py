@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import sentimill.llm
-from sentimill.storage import new_location
 
 # Functions travel to the executors with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sentimill.llm)
@@ -25,17 +24,6 @@ PIECE_BYTES = 12 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet below the session's shared folder and read it back.
-
-    Later jobs then read finished rows: a lost executor costs no recomputation,
-    and text that was parsed once is not parsed again.
-    """
-    folder = new_location(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch whose last column is text into runs of rows of about ``PIECE_BYTES``."""
     texts = batch.column(batch.num_columns - 1)

@@ -182,13 +182,13 @@ def train(texts: Sequence[tuple[str, int]]) -> Model:
 
 
 def _probability_line(decisions: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the decision, lightly held towards slope 2."""
+    """Logistic regression of the label on the decision, held towards the machine's own border at 0."""
     x = np.stack([decisions, np.ones(len(decisions))], 1)
     at = np.array([2.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        pull = np.array([0.1 * (at[0] - 2), 1e-3 * at[1]])
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.diag([0.1, 1e-3]), x.T @ (p - labels) + pull)
+        pull = np.array([0.1 * (at[0] - 2), 10 * at[1]])
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + np.diag([0.1, 10.0]), x.T @ (p - labels) + pull)
         at = at - np.clip(step, -2, 2)
     return float(at[0]), float(at[1])
 
