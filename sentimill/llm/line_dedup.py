@@ -20,15 +20,19 @@ SPREAD = 2
 LONG_LINE = 50
 
 
+def _is_long(line: Column) -> Column:
+    """Whether spaces part the line into ``LONG_LINE`` or more pieces."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1
+
+
 def chunks_of(text: Column) -> Column:
     """The text's chunks: arrays of lines that, put together, are the text's lines in order."""
     lines = F.split(text, "\n", -1)
-    long = lambda line: F.length(F.regexp_replace(line, r"[^ ]+", "")) >= LONG_LINE - 1
 
     def starts(i: Column, lines: Column) -> Column:
         before = F.get(lines, i - 1)
         rolling = F.xxhash64(F.xxhash64(before), F.xxhash64(F.get(lines, i - 2)))
-        return (i == 0) | (F.pmod(rolling, F.lit(SPREAD)) == 0) | long(before) | long(F.get(lines, i))
+        return (i == 0) | (F.pmod(rolling, F.lit(SPREAD)) == 0) | _is_long(before) | _is_long(F.get(lines, i))
 
     def cut(lines: Column) -> Column:
         first = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: starts(i, lines))
@@ -52,7 +56,7 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     placed = located(docs).withColumn("_chunks", chunks_of(F.col(text)))
     chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode("_chunks").alias("at", "lines"))
     body = F.array_join("lines", "\n")
-    chunks = chunks.where((F.size("lines") > 1) | (F.length(F.regexp_replace(F.get("lines", F.lit(0)), r"[^ ]+", "")) >= LONG_LINE - 1))
+    chunks = chunks.where((F.size("lines") > 1) | _is_long(F.get("lines", F.lit(0))))
     chunks = chunks.select(F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at").alias("spot"), body.alias("body")).where(F.trim("body") != "")
     key = F.struct(F.xxhash64("body").alias("a"), F.xxhash64(F.lit("second"), "body").alias("b")).alias("key")
     spots = stored(chunks.select("spot", key), "chunk-spots")

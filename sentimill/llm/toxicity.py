@@ -171,12 +171,13 @@ def train(texts: Sequence[tuple[str, int]]) -> Model:
     root = vectors[:, kept] / np.sqrt(values[kept])
     # Clean words unlike every landmark are all the same point, so they enter once.
     others = list(clean)
-    against = [k[k.any(1)] for k in (kernels(others[i : i + 20_000]) for i in range(0, len(others), 20_000))]
+    against = [k[k.any(1)] for k in (kernels(others[i : i + 5_000]) for i in range(0, len(others), 5_000))]
     k = np.vstack([kernels(chosen), *against, np.zeros((1, len(chosen)))])
     signs = np.where(np.arange(len(k)) < len(chosen), 1.0, -1.0)
+    del words, toxic, clean, others, against
     weights = _separate(k @ root, signs, np.where(signs > 0, 10.0, 1.0))
     model = Model(landmarks, ceiling, root @ weights[:-1], float(weights[-1]), 1.0, 0.0)
-    scored = np.concatenate([text_decisions(pa.array([text for text, _ in texts[i : i + 500]], pa.string()), model) for i in range(0, len(texts), 500)])
+    scored = np.concatenate([text_decisions(pa.array([text for text, _ in texts[i : i + 100]], pa.string()), model) for i in range(0, len(texts), 100)])
     slope, offset = _probability_line(scored, labels)
     return model._replace(slope=slope, offset=offset)
 
