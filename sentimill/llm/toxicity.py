@@ -90,7 +90,7 @@ def kernel_to(landmarks: np.ndarray, ceiling: np.ndarray, data: np.ndarray, star
         parts = [(owner, c, np.full(len(owner), weight)) for owner, codes, weight in _subsequences(data, start[some], end[some]) for c in codes]
         owner, codes, weight = (np.concatenate(x) for x in zip(*parts, strict=True))
         keys, slot = np.unique(owner.astype(np.int64) * _CODES + codes, return_inverse=True)
-        amount = np.bincount(slot, weight)
+        amount = np.bincount(slot, weight).astype(np.float32)
         owner, codes = keys // _CODES, keys % _CODES
         firsts = np.flatnonzero(np.diff(owner, prepend=-1))
         length = np.sqrt(np.add.reduceat(amount**2, firsts))
@@ -197,10 +197,19 @@ def _probability_line(decisions: np.ndarray, labels: np.ndarray) -> tuple[float,
 def text_decisions(texts: pa.StringArray, model: Model) -> np.ndarray:
     """The decision value of each text's most toxic word; the bias for a text without words."""
     out = []
+    # Words seen in earlier slices, sorted by hash, and their values: each word is compared once.
+    known, known_values = np.zeros(0, np.uint64), np.zeros(0)
     for _, data, bounds in byte_slices(texts):
         words = find_words(data, bounds, NON_SPACE)
-        _, first, same = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        values = kernel_to(model.landmarks, model.ceiling, data, words.start[first], words.end[first]) @ model.weights
+        hashes, first, same = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        at = np.searchsorted(known, hashes)
+        seen = np.append(known, np.uint64(0))[at] == hashes
+        seen &= at < len(known)
+        values = np.append(known_values, 0.0)[at]
+        new = first[~seen]
+        values[~seen] = kernel_to(model.landmarks, model.ceiling, data, words.start[new], words.end[new]) @ model.weights
+        known = np.insert(known, at[~seen], hashes[~seen])
+        known_values = np.insert(known_values, at[~seen], values[~seen])
         decisions = np.full(len(bounds) - 1, float(model.bias))
         np.maximum.at(decisions, words.text_of, values[same] + model.bias)
         out.append(decisions)
