@@ -3,14 +3,16 @@
 A border falls after a line when a rolling hash of the hashes of that line and
 the one before it hits one value in ``SPREAD``. Borders so move with the text:
 a passage copied to another place, or behind other lines, is cut alike from its
-second line on. A line of ``LONG_LINE`` words or more is a chunk by itself.
+second line on. A line of ``LONG_LINE`` words or more is a chunk by itself. A
+shorter line that stands between two borders goes only together with a chunk next
+to it, as part of a repeated passage; alone it may repeat by chance.
 Chunks are first compared by hash, which moves no text; those seen more than once
 are then compared by their bytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.llm.tables import located, small_side
@@ -46,8 +48,9 @@ def chunks_of(text: Column) -> Column:
 def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents, with every chunk left only where it stands first.
 
-    Candidates are chunks of two or more lines and single lines of ``LONG_LINE`` or
-    more words, unless blank. The first copy, by id (null last) and position, stays;
+    Removed are chunks of two or more lines, single lines of ``LONG_LINE`` or more
+    words, and shorter single lines beside another removed chunk; blank chunks stay.
+    The first copy, by id (null last) and position, stays;
     a copy within the same document counts too. Adds ``n_chunks``, ``n_removed`` and
     ``first_in``, the ids of the documents that keep the removed chunks; they replace
     columns of the same name. Null and empty texts stay as they are; an empty table
@@ -56,10 +59,11 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     placed = located(docs).withColumn("_chunks", chunks_of(F.col(text)))
     chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode("_chunks").alias("at", "lines"))
     body = F.array_join("lines", "\n")
-    chunks = chunks.where((F.size("lines") > 1) | _is_long(F.get("lines", F.lit(0))))
-    chunks = chunks.select(F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at").alias("spot"), body.alias("body")).where(F.trim("body") != "")
+    short = (F.size("lines") == 1) & ~_is_long(F.get("lines", F.lit(0)))
+    spot = F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at")
+    chunks = chunks.select(spot.alias("spot"), short.alias("short"), body.alias("body")).where(F.trim("body") != "")
     key = F.struct(F.xxhash64("body").alias("a"), F.xxhash64(F.lit("second"), "body").alias("b")).alias("key")
-    spots = stored(chunks.select("spot", key), "chunk-spots")
+    spots = stored(chunks.select("spot", "short", key), "chunk-spots")
     repeats = spots.groupBy("key").agg(F.min("spot").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
     repeats = stored(repeats, "repeated-chunks")
 
@@ -71,10 +75,12 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     if not clashing.isEmpty():
         apart = bodies.join(clashing, "key", "left_semi").join(texts, ["key", "body"]).drop("body")
         copies = copies.join(clashing, "key", "left_anti").unionByName(apart)
-    removed = copies.where("spot <> first").groupBy("spot._place").agg(
-        F.collect_list("spot.at").alias("_removed"), F.array_sort(F.collect_set("first.id")).alias("first_in")
+    later = copies.where("spot <> first").select("spot._place", "spot.at", "short", F.col("first.id").alias("first_id"))
+    in_order = Window.partitionBy("_place").orderBy("at")
+    beside = F.coalesce((F.lag("at").over(in_order) == F.col("at") - 1) | (F.lead("at").over(in_order) == F.col("at") + 1), F.lit(False))
+    removed = later.withColumn("beside", beside).where("beside OR NOT short").groupBy("_place").agg(
+        F.collect_list("at").alias("_removed"), F.array_sort(F.collect_set("first_id")).alias("first_in")
     )
-
     removed = stored(removed, "removed-chunks")
 
     new = ("n_chunks", "n_removed", "first_in")

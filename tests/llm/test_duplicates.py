@@ -82,3 +82,14 @@ def test_repeated_passages_go(table):
         own = [prose(200 + i, 12), prose(300 + i, 12), prose(400 + i, 12)]
         assert all(line in lines for line in own[:1])
         assert len(lines) < 10 and found[i]["first_in"] == [0]
+
+
+def test_lone_short_lines_go_only_within_a_passage(table):
+    page = "\n".join(prose(600 + k, 8) for k in range(40))
+    shared = prose(900, 6)
+    rows = [(1, page, None, None, None), (2, page, None, None, None)]
+    # One short line in common between long lines of their own.
+    rows += [(10 + i, "\n".join([prose(700 + i, 60), shared, prose(800 + i, 60)]), None, None, None) for i in range(3)]
+    found = {r["doc_id"]: r for r in line_dedup.remove_repeats(table(rows)).collect()}
+    assert found[1]["text"] == page and found[2]["text"] == "" and found[2]["first_in"] == [1]
+    assert all(found[r[0]]["text"] == r[1] for r in rows[2:])
