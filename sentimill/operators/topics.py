@@ -10,7 +10,9 @@ broadcast-sized chunks, one scan per chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Most topics broadcast to every task in one piece.
@@ -23,17 +25,17 @@ def clean_topics(topics: DataFrame) -> DataFrame:
     return topics.select("topic_id", "topic", needle.alias("needle"))
 
 
-def topic_mentions(labeled: DataFrame, topics: DataFrame, text_col: str = "text") -> DataFrame:
-    """(topic_id, label) for every (message, topic) mention."""
+def topic_mentions(labeled: DataFrame, topics: DataFrame, text_col: str = "text", keep: Sequence[str] = ("label",)) -> DataFrame:
+    """topic_id and the columns ``keep`` of the message for every (message, topic) mention."""
     cleaned = clean_topics(topics).select("topic_id", "needle")
     n_topics = cleaned.count()
-    lowered = labeled.select(F.lower(F.col(text_col)).alias("_lower"), "label")
+    lowered = labeled.select(F.lower(F.col(text_col)).alias("_lower"), *keep)
     chunks = max(1, -(-n_topics // MAX_BROADCAST_TOPICS))
     parts = []
     for c in range(chunks):
         chunk = cleaned if chunks == 1 else cleaned.where(F.pmod(F.xxhash64("topic_id"), F.lit(chunks)) == c)
         joined = lowered.join(F.broadcast(chunk), F.col("_lower").contains(F.col("needle")))
-        parts.append(joined.select("topic_id", "label"))
+        parts.append(joined.select("topic_id", *keep))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -63,3 +65,21 @@ def topic_share(labeled: DataFrame, topics: DataFrame, text_col: str = "text") -
             (F.lit(100.0) - happy_pct).cast("double").alias("sad_pct"),
         )
     )
+
+
+def topic_mood_by_day(labeled: DataFrame, topics: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per topic and day with mentions: their number, and the happy share of that week and the week before.
+
+    ``labeled`` holds the text, a 0/1 ``label`` and the ``day``; messages without a day
+    are left out. A week is the day and the six calendar days before it.
+    """
+    mentions = topic_mentions(labeled.where("day IS NOT NULL"), topics, text_col, ("label", "day"))
+    daily = mentions.groupBy("topic_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_happy"))
+    days = Window.partitionBy("topic_id").orderBy(F.unix_date("day"))
+
+    def happy_pct(first: int, last: int) -> Column:
+        week = days.rangeBetween(first, last)
+        return F.lit(100.0) * F.sum("n_happy").over(week) / F.sum("n").over(week)
+
+    moods = daily.select("*", happy_pct(-6, 0).alias("happy_pct_7d"), happy_pct(-13, -7).alias("happy_pct_before"))
+    return topics.select("topic_id", "topic").join(moods, "topic_id")

@@ -96,6 +96,16 @@ def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_share(labeled, read_table(spark, data_dir, "topics"))
 
 
+def topic_mood_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Happy share of each topic's keyword-labeled tweets over seven days, next to the seven before, by UTC day."""
+    tweets = _tweets(spark, data_dir)
+    text = F.col("text")
+    mentioned = tweets.where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    labeled = mentioned.select("text", keyword_label_of(text).alias("label"), day.alias("day"))
+    return topics.topic_mood_by_day(labeled, read_table(spark, data_dir, "topics"))
+
+
 def place_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Happy and sad shares of keyword-labeled messages per place.
 
@@ -274,3 +284,21 @@ SELECT coalesce(sum(n), 0)::BIGINT AS n_rows, count(*) AS n_texts, count(*) FILT
 FROM (SELECT regexp_replace(text, '^(RT @[A-Za-z0-9_]+: )+', '') AS core, count(*) AS n
       FROM tweets WHERE text IS NOT NULL GROUP BY core)
 """
+
+TOPIC_MOOD_BY_DAY_SQL = """
+WITH labeled AS (
+  SELECT lower(text) AS t, CAST(contains(lower(text), 'happy') AS INTEGER) AS label,
+         DATE '1970-01-01' + CAST(floor(epoch(created_at) / 86400) AS INTEGER) AS day
+  FROM tweets WHERE (contains(text, 'happy') OR contains(text, 'sad')) AND created_at IS NOT NULL),
+daily AS (
+  SELECT topic_id, day, count(*) AS n, CAST(sum(label) AS BIGINT) AS n_happy
+  FROM topics JOIN labeled ON contains(labeled.t, lower(trim(topics.topic)))
+  GROUP BY topic_id, day),
+moods AS (
+  SELECT *, 100.0 * sum(n_happy) OVER this / sum(n) OVER this AS happy_pct_7d,
+         100.0 * sum(n_happy) OVER before / sum(n) OVER before AS happy_pct_before
+  FROM daily
+  WINDOW this AS (PARTITION BY topic_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+         before AS (PARTITION BY topic_id ORDER BY day RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING))
+SELECT topic_id, topic, day, n, n_happy, happy_pct_7d, happy_pct_before FROM topics JOIN moods USING (topic_id)
+"""
