@@ -3,9 +3,10 @@
 A border falls after a line when a rolling hash of the hashes of that line and
 the one before it hits one value in ``SPREAD``. Borders so move with the text:
 a passage copied to another place, or behind other lines, is cut alike from its
-second line on. A line of ``LONG_LINE`` words or more is a chunk by itself. A
-shorter line that stands between two borders goes only together with a chunk next
-to it, as part of a repeated passage; alone it may repeat by chance.
+second line on. A line of ``OWN_CHUNK`` words or more is a chunk by itself, so that
+passages of two or three such lines are found too. One line may repeat by chance: as
+a chunk by itself it goes only where the repeated chunks that follow each other there,
+blank lines between them aside, have ``PASSAGE`` words or more together.
 Chunks are first compared by hash, which moves no text; those seen more than once
 are then compared by their bytes.
 """
@@ -19,12 +20,13 @@ from sentimill.llm.tables import located, small_side
 from sentimill.storage import stored
 
 SPREAD = 2
-LONG_LINE = 50
+OWN_CHUNK = 20
+PASSAGE = 50
 
 
-def _is_long(line: Column) -> Column:
-    """Whether spaces part the line into ``LONG_LINE`` or more pieces."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1
+def _words(line: Column) -> Column:
+    """Number of pieces into which spaces part the line."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def chunks_of(text: Column) -> Column:
@@ -34,7 +36,7 @@ def chunks_of(text: Column) -> Column:
     def starts(i: Column, lines: Column) -> Column:
         before = F.get(lines, i - 1)
         rolling = F.xxhash64(F.xxhash64(before), F.xxhash64(F.get(lines, i - 2)))
-        return (i == 0) | (F.pmod(rolling, F.lit(SPREAD)) == 0) | _is_long(before) | _is_long(F.get(lines, i))
+        return (i == 0) | (F.pmod(rolling, F.lit(SPREAD)) == 0) | (_words(before) >= OWN_CHUNK) | (_words(F.get(lines, i)) >= OWN_CHUNK)
 
     def cut(lines: Column) -> Column:
         first = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: starts(i, lines))
@@ -48,8 +50,8 @@ def chunks_of(text: Column) -> Column:
 def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents, with every chunk left only where it stands first.
 
-    Removed are chunks of two or more lines, single lines of ``LONG_LINE`` or more
-    words, and shorter single lines beside another removed chunk; blank chunks stay.
+    Removed are chunks of two or more lines, and single lines that are or belong to a
+    repeated passage of ``PASSAGE`` or more words; blank chunks stay.
     The first copy, by id (null last) and position, stays;
     a copy within the same document counts too. Adds ``n_chunks``, ``n_removed`` and
     ``first_in``, the ids of the documents that keep the removed chunks; they replace
@@ -57,13 +59,15 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     gives no rows. ``docs`` must come from files.
     """
     placed = located(docs).withColumn("_chunks", chunks_of(F.col(text)))
-    chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode("_chunks").alias("at", "lines"))
-    body = F.array_join("lines", "\n")
-    short = (F.size("lines") == 1) & ~_is_long(F.get("lines", F.lit(0)))
+    numbered = F.transform("_chunks", lambda lines, at: F.struct(at.alias("at"), lines.alias("lines")))
+    filled = F.filter(numbered, lambda chunk: F.exists(chunk["lines"], lambda line: F.trim(line) != ""))
+    chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode(filled).alias("nth", "chunk")).select("*", "chunk.*")
     spot = F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at")
-    chunks = chunks.select(spot.alias("spot"), short.alias("short"), body.alias("body")).where(F.trim("body") != "")
+    body = F.array_join("lines", "\n")
+    chunks = chunks.select(spot.alias("spot"), "nth", F.size("lines").alias("n_lines"), body.alias("body"))
+    chunks = chunks.withColumn("words", _words(F.col("body")) + F.col("n_lines") - 1)
     key = F.struct(F.xxhash64("body").alias("a"), F.xxhash64(F.lit("second"), "body").alias("b")).alias("key")
-    spots = stored(chunks.select("spot", "short", key), "chunk-spots")
+    spots = stored(chunks.select("spot", "nth", "n_lines", "words", key), "chunk-spots")
     repeats = spots.groupBy("key").agg(F.min("spot").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "first")
     repeats = stored(repeats, "repeated-chunks")
 
@@ -75,10 +79,10 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     if not clashing.isEmpty():
         apart = bodies.join(clashing, "key", "left_semi").join(texts, ["key", "body"]).drop("body")
         copies = copies.join(clashing, "key", "left_anti").unionByName(apart)
-    later = copies.where("spot <> first").select("spot._place", "spot.at", "short", F.col("first.id").alias("first_id"))
-    in_order = Window.partitionBy("_place").orderBy("at")
-    beside = F.coalesce((F.lag("at").over(in_order) == F.col("at") - 1) | (F.lead("at").over(in_order) == F.col("at") + 1), F.lit(False))
-    removed = later.withColumn("beside", beside).where("beside OR NOT short").groupBy("_place").agg(
+    later = copies.where("spot <> first").select("spot._place", "spot.at", "nth", "n_lines", "words", F.col("first.id").alias("first_id"))
+    passage = F.col("nth") - F.row_number().over(Window.partitionBy("_place").orderBy("nth"))
+    later = later.withColumn("passage", passage).withColumn("length", F.sum("words").over(Window.partitionBy("_place", "passage")))
+    removed = later.where((F.col("n_lines") > 1) | (F.col("length") >= PASSAGE)).groupBy("_place").agg(
         F.collect_list("at").alias("_removed"), F.array_sort(F.collect_set("first_id")).alias("first_in")
     )
     removed = stored(removed, "removed-chunks")

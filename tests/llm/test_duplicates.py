@@ -93,3 +93,13 @@ def test_lone_short_lines_go_only_within_a_passage(table):
     found = {r["doc_id"]: r for r in line_dedup.remove_repeats(table(rows)).collect()}
     assert found[1]["text"] == page and found[2]["text"] == "" and found[2]["first_in"] == [1]
     assert all(found[r[0]]["text"] == r[1] for r in rows[2:])
+
+
+def test_passages_of_few_medium_lines(table):
+    shared = [prose(910, 26), "", prose(911, 26)]
+    lone = prose(912, 30)
+    rows = [(i, "\n".join([prose(920 + i, 25), *shared, prose(930 + i, 25), lone]), None, None, None) for i in range(3)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeats(table(rows)).collect()}
+    assert found[0] == rows[0][1]
+    # The two lines make a passage across the blank line, which stays; the last line alone does not.
+    assert all(found[i] == "\n".join([prose(920 + i, 25), "", prose(930 + i, 25), lone]) for i in (1, 2))
