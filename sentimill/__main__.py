@@ -3,18 +3,22 @@
     python -m sentimill keyword --feed FEED --out OUT
     spark-submit --py-files sentimill.zip sentimill/__main__.py nlp --feed FEED --corpus CORPUS --out OUT
 
+    python -m sentimill fit-labeler --corpus CORPUS --model MODEL
+    python -m sentimill stream nb-label --model MODEL --source TWEETS_DIR --out OUT --checkpoint CKPT
     python -m sentimill stream feed-ingest --source FEED_DIR --out OUT --checkpoint CKPT --every "1 minute"
     python -m sentimill compact-feed --out OUT
 
 The feed and corpus are parquet tables (feed lines: line_id, line; corpus:
 train_text, train_sentiment). Predictions go to ``OUT/predictions`` (one
-folder per split), rejected rows of the NLP job to ``OUT/rejects``, and the
-report, one row per split, is printed and written to ``OUT/report``.
+folder per split), the trees to ``OUT/model``, rejected rows of the NLP job to
+``OUT/rejects``, and the report, one row per split, is printed and written to ``OUT/report``.
 
 ``stream`` runs one of the streaming jobs over a folder of parquet files that
 keeps receiving new files: with ``--every`` it runs until stopped, otherwise
 it processes what is there and stops. Restarting with the same checkpoint
-resumes where it stopped.
+resumes where it stopped. The scoring streams read a saved model, so that a
+restart scores with the same one: ``nb-label`` the labeler of ``fit-labeler``,
+``gbt-score`` the trees of a keyword job.
 """
 
 from __future__ import annotations
@@ -56,9 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder (reuse it to resume)")
     stream.add_argument("--every", help='processing interval such as "1 minute"; omit to stop when caught up')
     stream.add_argument("--topics", help="parquet table of topics (topic-share)")
-    stream.add_argument("--corpus", help="parquet table of labeled phrases (nb-label)")
-    stream.add_argument("--model", help="saved tree ensemble (gbt-score)")
+    stream.add_argument("--model", help="saved labeler (nb-label) or trees (gbt-score)")
     stream.add_argument("--features", type=int, default=KEYWORD_PRESET.num_features, help="hash buckets (gbt-score)")
+    fit = sub.add_parser("fit-labeler", help="fit the labeler on labeled phrases and save it")
+    fit.add_argument("--corpus", required=True, help="parquet table of labeled phrases")
+    fit.add_argument("--model", required=True, help="folder to write (must not exist)")
     compact = sub.add_parser("compact-feed", help="snapshot a streamed feed's typed table and quarantine")
     compact.add_argument("--out", required=True, help="output folder of the feed-ingest stream")
     return parser
@@ -81,8 +87,7 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.name == "topic-share":
         query = streams.start_topic_share(source, spark.read.parquet(args.topics), out, ckpt, trigger)
     elif args.name == "nb-label":
-        weights = bayes.nb_fit(spark.read.parquet(args.corpus))
-        query = streams.start_nb_label(source, weights, out, ckpt, trigger)
+        query = streams.start_nb_label(source, bayes.load_weights(spark, args.model), out, ckpt, trigger)
     elif args.name == "gbt-score":
         query = streams.start_gbt_score(source, args.model, args.features, out, ckpt, trigger)
     else:
@@ -91,10 +96,17 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "stream" and args.name in ("nb-label", "gbt-score") and not args.model:
+        parser.error(f"{args.name} needs --model")
     if args.job == "stream":
         run_stream(SparkSession.builder.appName(f"sentimill-{args.name}").getOrCreate(), args)
         return
+    if args.job == "fit-labeler":
+        spark = SparkSession.builder.appName("sentimill-fit-labeler").getOrCreate()
+        bayes.save_weights(bayes.nb_fit(spark.read.parquet(args.corpus)), args.model.rstrip("/"))
+        return
     if args.job == "compact-feed":
         streams.compact_feed(SparkSession.builder.appName("sentimill-compact-feed").getOrCreate(), args.out)
         return
@@ -106,10 +118,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sentimill-{args.job}").getOrCreate()
     out = args.out.rstrip("/")
     if args.job == "keyword":
-        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset, csv=args.csv)
+        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset, csv=args.csv, model_path=f"{out}/model")
     else:
         report = nlp_sentiment_job(
-            spark, args.feed, args.corpus, f"{out}/predictions", preset, rejects_path=f"{out}/rejects", csv=args.csv
+            spark, args.feed, args.corpus, f"{out}/predictions", preset,
+            rejects_path=f"{out}/rejects", csv=args.csv, model_path=f"{out}/model",
         )
     report.write.mode("errorifexists").parquet(f"{out}/report")
     spark.read.parquet(f"{out}/report").orderBy("split").show(truncate=False)

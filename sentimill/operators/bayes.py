@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
@@ -91,14 +91,18 @@ def feature_counts(training: DataFrame, max_ngram: int = 3) -> DataFrame:
 
 
 def nb_fit(phrases: DataFrame, max_ngram: int = 3, min_count: int = 2, clean: bool = True) -> BayesWeights:
-    """Fit the labeler on a phrase table (``train_text``, ``train_sentiment``).
+    """Fit the labeler on a phrase table (``train_text``, ``train_sentiment``)."""
+    training = labeler_training_set(phrases) if clean else phrases
+    return weigh_features(feature_counts(training, max_ngram), max_ngram, min_count)
+
+
+def weigh_features(counts: DataFrame, max_ngram: int, min_count: int = 2) -> BayesWeights:
+    """The labeler that follows from ``feature_counts`` up to ``max_ngram``.
 
     The weight table is checkpointed to the shared folder, so scoring jobs read
     it instead of re-running the fit.
     """
-    training = labeler_training_set(phrases) if clean else phrases
-    kept = feature_counts(training, max_ngram).where(F.col("pos") + F.col("neg") >= F.lit(min_count))
-    kept = cut_lineage(kept)
+    kept = cut_lineage(counts.where(F.col("pos") + F.col("neg") >= F.lit(min_count)))
     totals = kept.agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count(F.lit(1)).alias("rows"),
         F.sum(F.octet_length("feature")).alias("chars"),
@@ -113,6 +117,20 @@ def nb_fit(phrases: DataFrame, max_ngram: int = 3, min_count: int = 2, clean: bo
     return BayesWeights(weights, max_ngram, pos_total, neg_total, size_bytes)
 
 
+def save_weights(weights: BayesWeights, path: str) -> None:
+    """Write the fitted labeler to the new folder ``path``."""
+    weights.table.write.parquet(f"{path}/features")
+    settings = [(weights.max_ngram, weights.pos_total, weights.neg_total, weights.size_bytes)]
+    schema = "max_ngram int, pos_total bigint, neg_total bigint, size_bytes bigint"
+    weights.table.sparkSession.createDataFrame(settings, schema).coalesce(1).write.parquet(f"{path}/settings")
+
+
+def load_weights(spark: SparkSession, path: str) -> BayesWeights:
+    """The labeler written by ``save_weights``."""
+    settings = spark.read.parquet(f"{path}/settings").first()
+    return BayesWeights(spark.read.parquet(f"{path}/features"), **settings.asDict())
+
+
 def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text") -> DataFrame:
     """(text, score) for texts with at least one known feature; texts must be distinct."""
     feats = texts.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.functions.hashing import bucket_names, token_bucket, token_buckets
@@ -40,6 +40,23 @@ def sparse_arrays(tf: DataFrame, id_col: str, num_features: int) -> DataFrame:
     )
 
 
+def bucket_frequencies(buckets: Column) -> Column:
+    """``indices`` (ascending) and ``values`` (counts, double) of an array of bucket numbers, within the row."""
+
+    def count(ordered: Column) -> Column:
+        starts = F.filter(
+            F.transform(ordered, lambda _, i: i), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1))
+        )
+        ends = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(ordered)))
+        return F.struct(
+            F.transform(starts, lambda i: F.get(ordered, i).cast("int")).alias("indices"),
+            F.slice(F.zip_with(starts, ends, lambda a, b: (b - a).cast("double")), 1, F.size(starts)).alias("values"),
+        )
+
+    # The one-element array lets the buckets be sorted once and used many times.
+    return F.get(F.transform(F.array(F.array_sort(buckets)), count), F.lit(0))
+
+
 def vectorize(df: DataFrame, tokens_col: str, num_features: int, out_col: str = "features") -> DataFrame:
     """Add a sparse term-frequency vector of ``num_features`` hash buckets.
 

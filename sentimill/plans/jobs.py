@@ -25,10 +25,11 @@ REPORT_COLUMNS = ("split", "n_input", *metrics.REPORT_COLUMNS)
 NLP_REPORT_COLUMNS = ("split", "n_input", "n_rejected", *metrics.REPORT_COLUMNS)
 
 
-def _fit_and_report(rows: DataFrame, preset: Preset, predictions_path: str) -> DataFrame:
+def _fit_and_report(rows: DataFrame, preset: Preset, predictions_path: str, model_path: str | None) -> DataFrame:
     """Split, vectorize, fit, predict, write the pairs per split and summarise per split.
 
-    ``rows`` holds ``_split_key``, ``label`` and ``tokens``.
+    ``rows`` holds ``_split_key``, ``label`` and ``tokens``. The trees are saved to
+    ``model_path``, if given.
     """
     prepared = (
         rows.withColumn("split", split_column(F.col("_split_key"), preset.train_pct, preset.seed))
@@ -37,7 +38,10 @@ def _fit_and_report(rows: DataFrame, preset: Preset, predictions_path: str) -> D
     )
     vectors = vectorize(prepared, "tokens", preset.num_features).drop("tokens").persist(StorageLevel.MEMORY_AND_DISK)
     fitted = model.fit_trees(vectors.where(F.col("split") == "train"), preset)
-    preds = model.predict(fitted, vectors).select("split", "label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+    if model_path:
+        fitted.write().save(model_path)
+    preds = stored(model.predict(fitted, vectors).select("split", "label", "prediction"), "predictions")
+    vectors.unpersist()
     write_predictions(preds, predictions_path, folders=("split",))
     return metrics.split_summary(preds, ("split",))
 
@@ -56,6 +60,7 @@ def keyword_sentiment_job(
     neg: str = NEGATIVE_KEYWORD,
     preset: Preset = KEYWORD_PRESET,
     csv: bool = False,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Keyword variant over a feed table of CSV lines (``line_id``, ``line``), or over CSV files if ``csv``.
 
@@ -63,8 +68,8 @@ def keyword_sentiment_job(
     labeled by the positive keyword and stripped of both keywords; tokens are
     hashed into ``preset.num_features`` buckets; rows split by a digest of the
     record, so resent copies stay on one side. Writes ``split=train`` and
-    ``split=valid`` folders of ``(label,prediction)`` lines and returns one
-    report row per split.
+    ``split=valid`` folders of ``(label,prediction)`` lines and, when ``model_path``
+    is given, the trees; returns one report row per split.
     """
     if csv:
         records = _csv_messages(csv_files.read_typed_csv(spark, feed_path), "text")
@@ -76,7 +81,7 @@ def keyword_sentiment_job(
     n_input = records.count()
     balanced, _ = keywords.balance_classes(records, pos, neg, id_cols=("_split_key", "line_id"))
     rows = keywords.add_training_tokens(keywords.add_keyword_label(balanced, pos), (pos, neg))
-    report = _fit_and_report(rows, preset, predictions_path)
+    report = _fit_and_report(rows, preset, predictions_path, model_path)
     return report.select("split", F.lit(n_input).cast("bigint").alias("n_input"), *metrics.REPORT_COLUMNS)
 
 
@@ -88,6 +93,7 @@ def nlp_sentiment_job(
     preset: Preset = NLP_PRESET,
     rejects_path: str | None = None,
     csv: bool = False,
+    model_path: str | None = None,
 ) -> DataFrame:
     """NLP variant: label feed messages with the labeler fitted on the corpus, then train.
 
@@ -96,7 +102,7 @@ def nlp_sentiment_job(
     null verdict are rejected, counted and, when ``rejects_path`` is given,
     written there with their reason. The features are the raw text split at
     spaces (not the labeler's tokens), hashed into ``preset.num_features``
-    buckets. No balancing. If ``csv``, feed and corpus are folders of headerless CSV files.
+    buckets. No balancing. The trees are saved to ``model_path``, if given. If ``csv``, feed and corpus are folders of headerless CSV files.
     """
     if csv:
         records = _csv_messages(csv_files.read_untyped_csv(spark, feed_path, fields=7), "_c2")
@@ -108,14 +114,14 @@ def nlp_sentiment_job(
         )
         phrases = spark.read.parquet(corpus_path)
     weights = bayes.nb_fit(phrases)
-    labeled = bayes.nb_predict(records, weights).persist(StorageLevel.MEMORY_AND_DISK)
+    labeled = stored(bayes.nb_predict(records, weights), "labeled-messages")
     if rejects_path:
         rejects = bayes.add_reject_reason(labeled).where(F.col("rejected"))
         rejects.select("line_id", "text", "reject_reason").write.mode("errorifexists").parquet(rejects_path)
     counts = bayes.reject_counts(labeled).first()
     n_valid, n_rejected = int(counts["n_valid"]), int(counts["n_rejected"])
     rows = bayes.polarity_to_label(labeled).withColumn("tokens", split_space(F.col("text")))
-    report = _fit_and_report(rows, preset, predictions_path)
+    report = _fit_and_report(rows, preset, predictions_path, model_path)
     return report.select(
         "split",
         F.lit(n_valid + n_rejected).cast("bigint").alias("n_input"),

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.config import NEGATIVE_KEYWORD, POSITIVE_KEYWORD
+from sentimill.functions.hashing import token_buckets
 from sentimill.functions.text import assemble_document, letters_only, split_space, word_tokens
 from sentimill.functions.text import keyword_label as keyword_label_of
 from sentimill.operators import bayes, features, topics
 from sentimill.operators.bayes import BayesWeights
 from sentimill.sources.tables import read_table, table_version
+from sentimill.storage import stored
 
 # Fitted weights per version of the phrase corpus, so the labeler is fitted once per input.
 _FITTED: dict = {}
@@ -110,18 +112,10 @@ def keyword_vs_nlp_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def labeled_vectors(spark: SparkSession, data_dir: str, num_features: int = 2000) -> DataFrame:
     """Label (double) and sparse term-frequency arrays of each labeled message."""
     labeled = bayes.polarity_to_label(_labeled(spark, data_dir))
-    one_per_id = labeled.dropDuplicates(["tweet_id"]).select(
-        "tweet_id", F.col("label").cast("double").alias("label"), split_space(F.col("text")).alias("tokens")
-    )
-    tf = features.hashing_tf(one_per_id, "tweet_id", "tokens", num_features, deduplicate=False)
-    arrays = features.sparse_arrays(tf, "tweet_id", num_features)
-    empty = F.array().cast("array<int>")
-    return one_per_id.join(arrays, "tweet_id", "left").select(
-        "tweet_id",
-        "label",
-        F.lit(num_features).alias("size"),
-        F.coalesce(F.col("indices"), empty).alias("indices"),
-        F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values"),
+    one_per_id = labeled.select("tweet_id", "text", "label").dropDuplicates(["tweet_id"])
+    buckets = token_buckets(split_space(F.col("text")), num_features)
+    return one_per_id.withColumn("tf", features.bucket_frequencies(buckets)).select(
+        "tweet_id", F.col("label").cast("double").alias("label"), F.lit(num_features).alias("size"), "tf.indices", "tf.values"
     )
 
 
@@ -142,8 +136,11 @@ def labeler_holdout_accuracy(
     sided = usable.withColumn("side", split_column(F.col("train_text"), 100 - holdout_pct, 17, salt="holdout"))
     train = sided.where(F.col("side") == "train").drop("side")
     held = sided.where(F.col("side") == "valid").select(F.col("train_text").alias("text"), "train_sentiment")
+    # Pruning only filters the counts, so each order is counted once.
+    counts = {n: stored(bayes.feature_counts(train, n), "feature-counts") for n in orders}
+
     def evaluate(n: int, m: int) -> tuple:
-        weights = bayes.nb_fit(train, max_ngram=n, min_count=m, clean=False)
+        weights = bayes.weigh_features(counts[n], n, m)
         scored = bayes.nb_predict(held, weights)
         predicted = bayes.polarity_label(F.col("final_sentiment"))
         truth = (F.col("train_sentiment") == F.lit(bayes.POSITIVE)).cast("int")

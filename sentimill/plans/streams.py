@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentimill.config import KEYWORD_PRESET
+from sentimill.operators import bayes
 from sentimill.plans import labeler, trees
 from sentimill.sources.tables import read_table, stream_table
 from sentimill.storage import new_location
@@ -27,7 +28,9 @@ def stream_keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_nb_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeler scores of arriving tweets with weights fitted beforehand, one row per tweet."""
     out, ckpt = _folders(spark, "stream-nb-label")
-    weights = labeler.fitted_weights(spark, data_dir)
+    model_path = new_location(spark, "labeler")
+    bayes.save_weights(labeler.fitted_weights(spark, data_dir), model_path)
+    weights = bayes.load_weights(spark, model_path)
     jobs.start_nb_label(stream_table(spark, data_dir, "tweets"), weights, out, ckpt).awaitTermination()
     return jobs.read_nb_label(spark, out)
 

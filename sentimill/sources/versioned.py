@@ -5,6 +5,9 @@ is a one-row commit record appended. Readers read the newest committed attempt,
 so a new write replaces the old one for every reader, a job stopped half way
 leaves an attempt nobody reads, and the rerun simply writes a new one. Nothing
 is ever deleted.
+
+A table has one writer at a time: of two jobs that commit the same version, readers
+see one. Start loads of one table one after the other.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ from sentimill.operators import bayes, metrics
 from sentimill.operators.bayes import BayesWeights
 from sentimill.operators.features import vectorize
 from sentimill.operators.keywords import keyword_counts
-from sentimill.operators.topics import clean_topics
+from sentimill.operators.topics import topic_mentions
 from sentimill.plans.feed import QUARANTINE_COLUMNS, TYPED_COLUMNS, first_version_per_tweet, split_feed
 from sentimill.streaming.epochs import EpochLog
 
@@ -105,18 +105,14 @@ def read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def start_topic_share(tweets: DataFrame, topics: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Running happy and sad shares per topic; topics are a small static table."""
+    """Running happy and sad mentions per topic; ``topics`` is a static table."""
     log = EpochLog(tweets.sparkSession, out)
     text = F.col("text")
     labeled = tweets.where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD)).select(
-        F.lower(text).alias("_lower"), keyword_label(text).alias("label")
-    )
-    needles = F.broadcast(clean_topics(topics).select("topic_id", "needle"))
-    counts = (
-        labeled.join(needles, F.col("_lower").contains(F.col("needle")))
-        .groupBy("topic_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("happy"))
+        "text", keyword_label(text).alias("label")
     )
+    mentions = topic_mentions(labeled, topics)
+    counts = mentions.groupBy("topic_id").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("happy"))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, e: log.write(b, e))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

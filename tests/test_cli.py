@@ -11,6 +11,25 @@ def test_keyword_job_from_the_command_line(spark, small_dir, scratch):
     assert sorted(r["split"] for r in report.collect()) == ["train", "valid"]
 
 
+def test_saved_models_score_streams(spark, small_dir, scratch):
+    from sentimill.operators import bayes
+    from sentimill.sources.tables import read_table
+    from sentimill.streaming import jobs
+
+    tweets, phrases = read_table(spark, small_dir, "tweets"), read_table(spark, small_dir, "sentiment_phrases")
+    tweets.write.parquet(f"{scratch}/source")
+    main(["fit-labeler", "--corpus", f"{small_dir}/sentiment_phrases.parquet", "--model", f"{scratch}/labeler"])
+    stream = ["--source", f"{scratch}/source", "--checkpoint"]
+    main(["stream", "nb-label", "--model", f"{scratch}/labeler", "--out", f"{scratch}/labels", *stream, f"{scratch}/ck1"])
+    want = bayes.nb_predict(tweets.select("tweet_id", "text").distinct(), bayes.nb_fit(phrases)).select("tweet_id", "score", "final_sentiment")
+    assert sorted(jobs.read_nb_label(spark, f"{scratch}/labels").collect(), key=str) == sorted(want.collect(), key=str)
+
+    main(["keyword", "--feed", f"{small_dir}/tweet_lines.parquet", "--out", f"{scratch}/job", "--iterations", "2", "--depth", "2"])
+    main(["stream", "gbt-score", "--model", f"{scratch}/job/model", "--out", f"{scratch}/scores", *stream, f"{scratch}/ck2"])
+    scored = jobs.read_parquet_sink(spark, f"{scratch}/scores")
+    assert scored.count() == tweets.where("text IS NOT NULL").select("tweet_id").distinct().count()
+
+
 def test_stream_from_the_command_line(spark, small_dir, scratch):
     from sentimill.streaming import jobs
 
