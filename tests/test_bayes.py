@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -92,6 +93,18 @@ def test_fit_matches_hand_version(spark, mid_dir):
     assert got == want
 
 
+def score_by_hand(text: str, weights: dict, max_ngram: int = 3) -> int | None:
+    known = [weights[f] for f in features_by_hand(text, max_ngram) if f in weights]
+    return sum(known) if known else None
+
+
+def verdict_by_hand(text: str | None, weights: dict) -> str | None:
+    if text is None:
+        return None
+    score = score_by_hand(text, weights)
+    return "na" if score is None else ("positive" if score > 0 else "negative")
+
+
 def test_predict_matches_hand_version(spark, small_dir):
     phrases = read_table(spark, small_dir, "sentiment_phrases")
     weights = bayes.nb_fit(phrases)
@@ -103,10 +116,7 @@ def test_predict_matches_hand_version(spark, small_dir):
         if r["text"] is None:
             want[(r["tweet_id"], None, None)] += 1
             continue
-        known = [table[f] for f in features_by_hand(r["text"]) if f in table]
-        score = sum(known) if known else None
-        verdict = "na" if score is None else ("positive" if score > 0 else "negative")
-        want[(r["tweet_id"], score, verdict)] += 1
+        want[(r["tweet_id"], score_by_hand(r["text"], table), verdict_by_hand(r["text"], table))] += 1
     assert got == want
 
 
@@ -122,6 +132,31 @@ def test_rejects_and_labels(spark, small_dir):
     assert kept.where("(final_sentiment = 'positive') != (label = 1)").count() == 0
 
 
+def test_reports_match_hand_version(spark, small_dir):
+    from sentimill.plans import labeler
+
+    table = {r["feature"]: r["weight"] for r in bayes.nb_fit(read_table(spark, small_dir, "sentiment_phrases")).table.collect()}
+    tweets = [(r[0], r[1], verdict_by_hand(r[1], table)) for r in read_table(spark, small_dir, "tweets").select("tweet_id", "text").collect()]
+
+    verdicts = Counter(v for _, _, v in tweets)
+    counts = {r["final_sentiment"]: (r["rows"], r["share"]) for r in labeler.nlp_label_counts(spark, small_dir).collect()}
+    assert counts == {v: (n, n / len(tweets)) for v, n in verdicts.items()}
+
+    rejects = Counter(tuple(r) for r in labeler.split_rejects(spark, small_dir).collect())
+    assert rejects == Counter((i, text is None, "null_text" if text is None else None) for i, text, _ in tweets)
+
+    pairs = Counter((int("happy" in t.lower()), v) for _, t, v in tweets if t is not None and ("happy" in t or "sad" in t))
+    agreement = {(r["keyword_label"], r["final_sentiment"]): (r["rows"], r["share"]) for r in labeler.keyword_vs_nlp_agreement(spark, small_dir).collect()}
+    assert agreement == {k: (n, n / sum(pairs.values())) for k, n in pairs.items()}
+
+    shares = {r["topic_id"]: (r["n"], r["happy_pct"]) for r in labeler.topic_share_nlp(spark, small_dir).collect()}
+    for topic in read_table(spark, small_dir, "topics").collect():
+        said = [v == "positive" for _, t, v in tweets if t is not None and topic["topic"].strip().lower() in t.lower()]
+        n, happy = shares.pop(topic["topic_id"])
+        assert n == len(said) and (happy is None if not said else math.isclose(happy, 100 * sum(said) / n))
+    assert not shares
+
+
 def test_holdout_accuracy_figures(spark, small_dir):
     from sentimill.plans import labeler
 
@@ -133,3 +168,16 @@ def test_holdout_accuracy_figures(spark, small_dir):
         assert 0.0 <= r["accuracy"] <= 1.0 and 0.0 <= r["coverage"] <= 1.0 and r["features"] > 0
     by_setting = {(r["max_ngram"], r["min_count"]): r["features"] for r in rows}
     assert by_setting[(3, 1)] >= by_setting[(1, 1)] and by_setting[(1, 1)] >= by_setting[(1, 2)]
+
+    usable = [tuple(r) for r in bayes.labeler_training_set(read_table(spark, small_dir, "sentiment_phrases")).collect()]
+    trains = {t: int(hashlib.md5(f"holdout17:{t}".encode()).hexdigest()[:8], 16) % 100 < 80 for t, _ in usable}
+    held_out = [(t, label) for t, label in usable if not trains[t]]
+    for r in rows:
+        order = r["max_ngram"]
+        fitted = fit_by_hand([(t, label) for t, label in usable if trains[t]], order, r["min_count"])
+        weights = {f: w for f, (_, _, w) in fitted.items()}
+        scores = [score_by_hand(t, weights, order) for t, _ in held_out]
+        right = [((s or 0) > 0) == (label == "positive") for s, (_, label) in zip(scores, held_out, strict=True)]
+        assert (r["features"], r["held_out"]) == (len(fitted), len(held_out))
+        assert math.isclose(r["accuracy"], sum(right) / len(right))
+        assert math.isclose(r["coverage"], sum(s is not None for s in scores) / len(scores))

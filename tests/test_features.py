@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sentimill.functions.hashing import token_buckets
 from sentimill.operators import features
 from sentimill.plans import keywords as keyword_plans
 from sentimill.sources.tables import read_table
@@ -79,12 +80,12 @@ def test_bucket_load_and_estimate(spark, small_dir):
     assert abs(est["distinct_estimate"] - len(distinct)) <= 0.05 * len(distinct)
 
 
-def test_sparse_arrays_sum_to_token_count(spark):
+def test_bucket_frequencies_and_vectors(spark):
     df = spark.createDataFrame([(1, ["pizza", "", "pizza", "café"]), (2, [])], "id long, tokens array<string>")
-    tf = features.hashing_tf(df, "id", "tokens", 2000)
-    arrays = {r["id"]: r for r in features.sparse_arrays(tf, "id", 2000).collect()}
+    tf = features.bucket_frequencies(token_buckets(F.col("tokens"), 2000))
+    arrays = {r["id"]: r["tf"] for r in df.select("id", tf.alias("tf")).collect()}
     assert arrays[1]["indices"] == [1372, 1679, 1972] and arrays[1]["values"] == [1.0, 2.0, 1.0]
-    assert 2 not in arrays
+    assert arrays[2]["indices"] == [] and arrays[2]["values"] == []
     vec = features.vectorize(df, "tokens", 2000).where(F.col("id") == 1).first()["features"]
     assert list(vec.indices) == [1372, 1679, 1972] and list(vec.values) == [1.0, 2.0, 1.0]
 
