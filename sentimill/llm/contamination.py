@@ -122,7 +122,8 @@ def find_contamination(
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
         windows = docs.sparkSession.sparkContext.broadcast(item_windows([tuple(r) for r in part], window))
         source = docs if found is None else found.withColumnsRenamed({n: f"{n}_before" for n in _FOUND.names})
-        kept = [*keep, *([] if text in keep or k == blocks - 1 else [text])]
+        # Joining the hits of two passes reads the text, so it stays until the last one is joined.
+        kept = [*keep, *([] if text in keep or blocks == 1 else [text])]
         before = [] if found is None else [f"{n}_before" for n in _FOUND.names]
         found = map_texts(source, text, [*kept, *before], _FOUND, lambda texts, w=windows: _search(texts, w.value))
         if before:
@@ -130,14 +131,23 @@ def find_contamination(
     return found.select(*[c for c in keep if c not in _FOUND.names], *_FOUND.names)
 
 
+def _between(text: str, start: Column, end: Column) -> Column:
+    """The text from one character position to another; empty if the second is not behind the first."""
+    return F.substring(text, start + 1, end - start)
+
+
 def _merged(df: DataFrame, text: str) -> DataFrame:
-    """Hits of this pass joined with those of the passes before; words hit twice count once."""
+    """Hits of this pass joined with those of the passes before; words hit twice count once.
+
+    Stretches without a word between them are one, as they are within a pass.
+    """
+    word = F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     ordered = F.array_sort(F.concat("spans", "spans_before"))
     union = F.aggregate(
         ordered,
         F.array().cast(_SPANS),
         lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
+            (F.size(done) > 0) & (F.regexp_count(_between(text, F.element_at(done, -1)["end"], s["start"]), word) == 0),
             F.concat(
                 F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
                 F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))),
@@ -147,7 +157,7 @@ def _merged(df: DataFrame, text: str) -> DataFrame:
     inside = F.aggregate(
         F.col("spans"),
         F.lit(0).cast("long"),
-        lambda n, s: n + F.regexp_count(F.substring(text, s["start"] + 1, s["end"] - s["start"]), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")),
+        lambda n, s: n + F.regexp_count(_between(text, s["start"], s["end"]), word),
     )
     merged = df.withColumn("items", F.array_sort(F.array_union("items", "items_before"))).withColumn("spans", union)
     return merged.withColumn("n_hit", inside)

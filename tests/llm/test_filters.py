@@ -41,6 +41,18 @@ def test_contamination_in_one_or_many_passes(spark, table, odd_rows):
     assert cleaned["text"] == f"{prose(1, 30)} ! {prose(3, 9)}"
 
 
+def test_many_passes_without_the_text_column(spark, table, monkeypatch):
+    rows = [(1, f"{prose(1, 30)} {prose(31, 40)} {prose(32, 20)}", "s", "x", "y"), (2, prose(2, 60), "s", "x", "y"), (3, None, "s", "x", "y")]
+    docs = table(rows)
+    benchmark = spark.createDataFrame([("a", prose(31, 40)), ("b", prose(32, 20)), ("c", prose(33, 20))], "item_id string, text string")
+    once, often = (contamination.find_contamination(docs, benchmark, keep=["doc_id"], block=block) for block in (1_000_000, 60))
+    assert often.columns == once.columns == ["doc_id", "n_words", "n_hit", "items", "spans"]
+    assert sorted(often.collect()) == sorted(once.collect())
+    monkeypatch.setitem(contamination.find_contamination.__kwdefaults__, "block", 60)
+    kept = contamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         "https://A.Example.net/en/1?x#y", "http://example.net/de/2", "http://notexample.net", "https://bad.test.com/a", "https://new.test.com/b",
