@@ -3,7 +3,9 @@
 Two words are alike when they share letters in order, gaps allowed: the kernel
 counts common subsequences of three symbols, each weighed down by the length it
 spans, and is normalised so that a word is 1 to itself. ``id-iot`` or ``idioot``
-therefore stay close to ``idiot``, and inflected forms close to their stem.
+therefore stay close to ``idiot``, and inflected forms close to their stem. A gap
+after every letter leaves little of a word, so words are also compared by their
+letters alone, and single letters in a row (``i d i o t``) as one word.
 
 Training takes a bounded sample of labelled texts. Words that explain the toxic
 ones, each chosen for the texts still unexplained, become landmarks. Nyström
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentimill.llm.arrays import NON_SPACE, byte_slices, find_words, word_hashes
+from sentimill.llm.arrays import NON_SPACE, Words, byte_slices, byte_sums, find_words, stretch_hashes
 from sentimill.llm.sampling import sample_per_label
 from sentimill.llm.tables import LOWER, UPPER, map_texts
 
@@ -44,6 +46,8 @@ FLOOR = 0.3
 # Letters a-z have a symbol each; the bytes of all other characters share six.
 _SYMBOLS = np.array([b - 97 if 97 <= b <= 122 else 26 + b % 6 for b in range(256)], np.int32)
 _CODES = 32**3
+# Bytes of a UTF-8 character, by its first.
+_CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 _SCORED = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
@@ -74,6 +78,46 @@ def _subsequences(data: np.ndarray, start: np.ndarray, end: np.ndarray):
         yield owner, [outer + symbols[here + middle] * 32 for middle in range(1, last)], DECAY ** (last + 1)
 
 
+def letter_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of lower-cased UTF-8 text belong to letters, not to digits, punctuation or symbols."""
+    letter = (data >= 128) | ((data >= 97) & (data <= 122))
+    wide = np.flatnonzero(data >= 0xC2)
+    first, second, third = (data[np.minimum(wide + k, len(data) - 1)] for k in range(3))
+    # Signs beyond ASCII, by size in bytes: U+0080-00BF; U+2000-2BFF, U+3000-303F and U+FF00-FF20; pictographs from U+1F000 on.
+    signs = {
+        2: first == 0xC2,
+        3: ((first == 0xE2) & (second < 0xB0)) | ((first == 0xE3) & (second == 0x80)) | ((first == 0xEF) & (second == 0xBC) & (third < 0xA1)),
+        4: (first == 0xF0) & (second == 0x9F),
+    }
+    for size, found in signs.items():
+        letter[(wide[found][:, None] + np.arange(size)).ravel()] = False
+    return letter
+
+
+def without_gaps(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(letters, starts, ends, texts) of the words that have other characters too, and of single letters in a row.
+
+    What has no letter does not part a row.
+    """
+    letter = letter_bytes(words.data)
+    letters = words.data[letter]
+    place = np.zeros(len(letter) + 1, np.int32)
+    np.cumsum(letter, out=place[1:])
+    start, end, text = place[words.start], place[words.end], words.text_of
+    size = end - start
+    gapped = (size < words.end - words.start) & (size > 2)
+    written = np.flatnonzero(size)
+    single = size[written] == _CHARACTER_BYTES[letters[start[written]]]
+    linked = single[1:] & single[:-1] & (text[written[1:]] == text[written[:-1]])
+    edges = np.diff(np.concatenate(([0], linked.view(np.int8), [0])))
+    first, last = written[np.flatnonzero(edges == 1)], written[np.flatnonzero(edges == -1)]
+    start, end = np.concatenate((start[gapped], start[first])), np.concatenate((end[gapped], end[last]))
+    ends = np.cumsum(end - start)
+    starts = ends - (end - start)
+    letters = letters[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - starts, end - start)]
+    return letters, starts, ends, np.concatenate((text[gapped], text[first]))
+
+
 def kernel_to(landmarks: np.ndarray, ceiling: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Kernel of each word (row) to each landmark; 0 where the word is unlike all of them."""
     n = len(start)
@@ -170,7 +214,11 @@ def train(texts: Sequence[tuple[str, int]]) -> Model:
     kept = values > 1e-4
     root = vectors[:, kept] / np.sqrt(values[kept])
     # Clean words unlike every landmark are all the same point, so they enter once.
-    others = list(clean)
+    others = set(clean)
+    for _, data, bounds in byte_slices(pa.array([text for text, label in texts if not label], pa.string())):
+        letters, start, end, _ = without_gaps(find_words(data, bounds, NON_SPACE))
+        others.update(letters[a:b].tobytes() for a, b in zip(start, end, strict=True))
+    others = sorted(others)
     against = [k[k.any(1)] for k in (kernels(others[i : i + 5_000]) for i in range(0, len(others), 5_000))]
     k = np.vstack([kernels(chosen), *against, np.zeros((1, len(chosen)))])
     signs = np.where(np.arange(len(k)) < len(chosen), 1.0, -1.0)
@@ -201,17 +249,21 @@ def text_decisions(texts: pa.StringArray, model: Model) -> np.ndarray:
     known, known_values = np.zeros(0, np.uint64), np.zeros(0)
     for _, data, bounds in byte_slices(texts):
         words = find_words(data, bounds, NON_SPACE)
-        hashes, first, same = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        letters, *gapless, text = without_gaps(words)
+        start, end = (np.concatenate((a, b + len(data))) for a, b in zip((words.start, words.end), gapless, strict=True))
+        text = np.concatenate((words.text_of, text))
+        data = np.concatenate((data, letters))
+        hashes, first, same = np.unique(stretch_hashes(byte_sums(data), start, end), return_index=True, return_inverse=True)
         at = np.searchsorted(known, hashes)
         seen = np.append(known, np.uint64(0))[at] == hashes
         seen &= at < len(known)
         values = np.append(known_values, 0.0)[at]
         new = first[~seen]
-        values[~seen] = kernel_to(model.landmarks, model.ceiling, data, words.start[new], words.end[new]) @ model.weights
+        values[~seen] = kernel_to(model.landmarks, model.ceiling, data, start[new], end[new]) @ model.weights
         known = np.insert(known, at[~seen], hashes[~seen])
         known_values = np.insert(known_values, at[~seen], values[~seen])
         decisions = np.full(len(bounds) - 1, float(model.bias))
-        np.maximum.at(decisions, words.text_of, values[same] + model.bias)
+        np.maximum.at(decisions, text, values[same] + model.bias)
         out.append(decisions)
     return np.concatenate(out) if out else np.zeros(0)
 

@@ -123,3 +123,15 @@ def test_toxic_words_also_when_spelled_apart(spark, table, odd_rows):
     assert not any(found[2000 + r[0]] for r in odd_rows)
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
+
+
+def test_toxic_words_with_a_gap_after_every_letter(spark, table):
+    # Insults made up for the test; the last texts are clean.
+    insults = ["blockhead", "dunderfool", "nitwitted"]
+    train = [(i, prose(i, 40) + (f" {insults[i % 3]} {insults[(i + 1) % 3]} " if i % 4 == 0 else " ") + prose(i + 500, 20), "s", "x", "y") for i in range(400)]
+    toxic = [gap.join(word) for word in insults for gap in ("-", " ", ".", " - ", "·", "_*", "\u200b")] + ["B L O C K H E A D", "b, l, o, c, k, h, e, a, d"]
+    clean = ["a b c d e f", "w-a-l-k", "s t o n e", "1 2 3 4", "-", "b l o", "é ü ï"]
+    rows = [(1000 + i, f"{prose(700 + i, 30)} {word} {prose(800 + i, 30)}", "s", "x", "y") for i, word in enumerate(toxic + clean)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(table(train + rows), labels).where("doc_id >= 1000").collect()}
+    assert [found[r[0]] for r in rows] == [1] * len(toxic) + [0] * len(clean)
