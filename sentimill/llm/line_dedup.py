@@ -4,11 +4,14 @@ A border falls after a line when a rolling hash of the hashes of that line and
 the one before it hits one value in ``SPREAD``. Borders so move with the text:
 a passage copied to another place, or behind other lines, is cut alike from its
 second line on. A line of ``OWN_CHUNK`` words or more is a chunk by itself, so that
-passages of two or three such lines are found too. One line may repeat by chance: as
-a chunk by itself it goes only where the repeated chunks that follow each other there,
-blank lines between them aside, have ``PASSAGE`` words or more together.
-Chunks are first compared by hash, which moves no text; those seen more than once
-are then compared by their bytes.
+passages of two or three such lines are found too.
+
+Borders near a passage's start depend on the lines before it, so single lines are
+compared as well. One line may repeat by chance: by itself it goes only where the
+repeated lines that follow each other there, blank lines aside, have ``PASSAGE``
+words or more together.
+Chunks and lines are first compared by hash, which moves no text; those seen more
+than once are then compared by their bytes.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from sentimill.storage import stored
 SPREAD = 2
 OWN_CHUNK = 20
 PASSAGE = 50
+# A line's number is that of its chunk times this, plus its place in the chunk.
+_LINES = 1 << 31
 
 
 def _words(line: Column) -> Column:
@@ -47,24 +52,37 @@ def chunks_of(text: Column) -> Column:
     return F.get(F.transform(F.array(lines), cut), F.lit(0))
 
 
+def _unit(chunk: Column, line: Column, n_lines: Column, body: Column) -> Column:
+    return F.struct((chunk.cast("long") * _LINES + line).alias("at"), n_lines.alias("n_lines"), body.alias("body"))
+
+
+def _filled(unit: Column) -> Column:
+    return F.trim(F.replace(unit["body"], F.lit("\n"), F.lit(""))) != ""
+
+
+def _chunk_of(line_number: Column) -> Column:
+    return F.shiftright(line_number, 31).cast("int")
+
+
 def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All documents, with every chunk left only where it stands first.
+    """All documents, with every repeated passage left only where it stands first.
 
-    Removed are chunks of two or more lines, and single lines that are or belong to a
-    repeated passage of ``PASSAGE`` or more words; blank chunks stay.
+    Removed are repeated chunks of two or more lines, and runs of repeated lines with
+    ``PASSAGE`` or more words together; blank lines outside such chunks stay.
     The first copy, by id (null last) and position, stays;
-    a copy within the same document counts too. Adds ``n_chunks``, ``n_removed`` and
-    ``first_in``, the ids of the documents that keep the removed chunks; they replace
-    columns of the same name. Null and empty texts stay as they are; an empty table
+    a copy within the same document counts too. Adds ``n_chunks``; ``n_removed``,
+    the chunks that lost lines; and ``first_in``, the ids of the documents that keep
+    the removed lines. They replace columns of the same name. Null and empty texts stay as they are; an empty table
     gives no rows. ``docs`` must come from files.
     """
     placed = located(docs).withColumn("_chunks", chunks_of(F.col(text)))
-    numbered = F.transform("_chunks", lambda lines, at: F.struct(at.alias("at"), lines.alias("lines")))
-    filled = F.filter(numbered, lambda chunk: F.exists(chunk["lines"], lambda line: F.trim(line) != ""))
-    chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode(filled).alias("nth", "chunk")).select("*", "chunk.*")
+    lines = F.flatten(F.transform("_chunks", lambda chunk, at: F.transform(chunk, lambda line, i: _unit(at, i, F.lit(1), line))))
+    wholes = F.transform("_chunks", lambda chunk, at: _unit(at, F.lit(0), F.size(chunk), F.array_join(chunk, "\n")))
+    # Lines come first, so that ``nth`` counts a document's lines that are not blank.
+    units = F.concat(F.filter(lines, _filled), F.filter(wholes, lambda unit: (unit["n_lines"] > 1) & _filled(unit)))
+    chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode(units).alias("nth", "unit")).select("*", "unit.*")
     spot = F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at")
-    body = F.array_join("lines", "\n")
-    chunks = chunks.select(spot.alias("spot"), "nth", F.size("lines").alias("n_lines"), body.alias("body"))
+    chunks = chunks.select(spot.alias("spot"), "nth", "n_lines", "body")
     chunks = chunks.withColumn("words", _words(F.col("body")) + F.col("n_lines") - 1)
     key = F.struct(F.xxhash64("body").alias("a"), F.xxhash64(F.lit("second"), "body").alias("b")).alias("key")
     spots = stored(chunks.select("spot", "nth", "n_lines", "words", key), "chunk-spots")
@@ -80,21 +98,28 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
         apart = bodies.join(clashing, "key", "left_semi").join(texts, ["key", "body"]).drop("body")
         copies = copies.join(clashing, "key", "left_anti").unionByName(apart)
     later = copies.where("spot <> first").select("spot._place", "spot.at", "nth", "n_lines", "words", F.col("first.id").alias("first_id"))
-    passage = F.col("nth") - F.row_number().over(Window.partitionBy("_place").orderBy("nth"))
-    later = later.withColumn("passage", passage).withColumn("length", F.sum("words").over(Window.partitionBy("_place", "passage")))
-    removed = later.where((F.col("n_lines") > 1) | (F.col("length") >= PASSAGE)).groupBy("_place").agg(
-        F.collect_list("at").alias("_removed"), F.array_sort(F.collect_set("first_id")).alias("first_in")
+    single = later.where("n_lines = 1").withColumn("passage", F.col("nth") - F.row_number().over(Window.partitionBy("_place").orderBy("nth")))
+    single = single.withColumn("length", F.sum("words").over(Window.partitionBy("_place", "passage")))
+    whole = later.where("n_lines > 1").withColumn("length", F.lit(None).cast("long"))
+    # A removed chunk takes its lines along, and each of them names the document that keeps it.
+    chunk = Window.partitionBy("_place", _chunk_of(F.col("at")))
+    both = single.drop("passage").unionByName(whole).withColumn("in_chunk", F.max("n_lines").over(chunk) > 1)
+    gone = F.transform(F.sequence(F.lit(0), F.col("n_lines") - 1), lambda i: F.col("at") + i)
+    removed = both.where(F.col("in_chunk") | (F.col("length") >= PASSAGE)).groupBy("_place").agg(
+        F.array_distinct(F.flatten(F.collect_list(gone))).alias("_removed"),
+        F.array_sort(F.collect_set(F.when(F.col("n_lines") == 1, F.col("first_id")))).alias("first_in"),
     )
     removed = stored(removed, "removed-chunks")
 
     new = ("n_chunks", "n_removed", "first_in")
     others = [c for c in docs.columns if c not in new]
     joined = located(docs.select(*others)).join(small_side(removed, 200_000), "_place", "left").withColumn("_chunks", chunks_of(F.col(text)))
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_chunks") - 1), "_removed"), lambda i: F.get("_chunks", i))
-    cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(left), "\n"))
+    numbers = F.flatten(F.transform("_chunks", lambda chunk, at: F.transform(chunk, lambda _, i: at.cast("long") * _LINES + i)))
+    left = F.transform(F.array_except(numbers, "_removed"), lambda n: F.get(F.get("_chunks", _chunk_of(n)), (n % _LINES).cast("int")))
+    cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     return joined.select(
         *[cleaned.alias(text) if c == text else F.col(c) for c in others],
         F.coalesce(F.size("_chunks"), F.lit(0)).alias("n_chunks"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(F.array_distinct(F.transform("_removed", _chunk_of))), F.lit(0)).alias("n_removed"),
         F.coalesce("first_in", F.array().cast(joined.schema["first_in"].dataType)).alias("first_in"),
     )

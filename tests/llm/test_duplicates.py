@@ -103,3 +103,17 @@ def test_passages_of_few_medium_lines(table):
     assert found[0] == rows[0][1]
     # The two lines make a passage across the blank line, which stays; the last line alone does not.
     assert all(found[i] == "\n".join([prose(920 + i, 25), "", prose(930 + i, 25), lone]) for i in (1, 2))
+
+
+def test_passages_of_few_short_lines_behind_differing_lines(table):
+    rows, want = [], {}
+    for n, words in ((3, 18), (4, 15), (5, 10), (6, 12)):
+        passage = [f"p{n} {prose(1000 + 10 * n + k, words - 1)} {k}" for k in range(n)]
+        for i in range(8):
+            doc = 100 * n + i
+            own = [f"own{doc} {prose(doc + k, 9)} {k}" for k in range(4)]
+            rows.append((doc, "\n".join([*own[:2], *passage, *own[2:]]), None, None, None))
+            want[doc] = "\n".join(own) if i else rows[-1][1]
+    found = {r["doc_id"]: r for r in line_dedup.remove_repeats(table(rows)).collect()}
+    assert {i: r["text"] for i, r in found.items()} == want
+    assert all(r["first_in"] == ([i - i % 100] if i % 100 else []) for i, r in found.items())
