@@ -49,14 +49,15 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def byte_slices(texts: pa.StringArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.StringArray, limit: int = SLICE_BYTES, lowered: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, lower-cased bytes, text offsets) of slices of about ``limit`` bytes, each of whole texts."""
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
-        yield first, _LOWER[data[bounds[first] : bounds[last]]], bounds[first : last + 1] - bounds[first]
+        part = data[bounds[first] : bounds[last]]
+        yield first, _LOWER[part] if lowered else part, bounds[first : last + 1] - bounds[first]
         first = last
 
 
@@ -75,6 +76,17 @@ def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     return Words(data, start, end, np.searchsorted(start, bounds))
 
 
+def numbered(words: Words) -> tuple[np.ndarray, pa.StringArray]:
+    """Each word's number in the list of distinct words, and that list."""
+    steps = np.zeros(len(words.data) + 1, np.int8)
+    steps[words.start] = 1
+    steps[words.end] -= 1
+    inside = np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+    bounds = np.concatenate(([0], np.cumsum(words.end - words.start))).astype(np.int32)
+    listed = pa.StringArray.from_buffers(len(words.start), pa.py_buffer(bounds), pa.py_buffer(words.data[inside])).dictionary_encode()
+    return listed.indices.to_numpy(), listed.dictionary
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,6 +13,7 @@ from sentimill.llm import (
     language_model,
     line_dedup,
     near_dedup,
+    phrases,
     source_mix,
     toxicity,
 )
@@ -91,3 +92,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document's text is under a model of four fifths of the documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold_of("doc_id", 5) == 1)
     return language_model.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
