@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill.llm import (
     contamination,
+    divergence,
     exact_dedup,
     host_reputation,
     language_id,
@@ -97,3 +98,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 strongest phrases of two to four words."""
     return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources and of its language."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))
