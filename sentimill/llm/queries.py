@@ -15,6 +15,7 @@ from sentimill.llm import (
     line_dedup,
     near_dedup,
     phrases,
+    quality,
     source_mix,
     toxicity,
 )
@@ -103,3 +104,10 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's words are from those of the other sources and of its language."""
     return divergence.compare_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold_of("doc_id", 5) == 0)
+    labels = read_table(spark, data_dir, "labels").where(fold_of("doc_id", 5) != 0)
+    return quality.score_quality(docs, labels, threshold=0.3, keep=["doc_id", "held_out"])
