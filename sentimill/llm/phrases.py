@@ -1,21 +1,23 @@
 """Phrases of two to four words that stand together more often than their parts suggest.
 
-A prefix of zero to three words keys a *stripe*: a counter of the words that follow
-it. A task builds the stripes of the text it reads and Spark adds them up entry by
-entry, before the shuffle and after it, so that even a prefix of a third of all
-text meets in no single task. The merged stripes hold all that mining needs: an
-entry is the count of a phrase, a stripe's sum the count of its prefix, and its
-largest entry tells whether one longer phrase accounts for the prefix.
-
-Stripes grow by one word per pass. A phrase is no more frequent than any part of it,
-so a pass only follows phrases whose parts were all frequent in the passes before.
-These are remembered in a bit table of fixed size: it may take a rare phrase for a
-frequent one, which costs work but changes no count, and never the reverse.
+A prefix of one to three words keys a *stripe*: a counter of the words that follow
+it. Tasks build the stripes of the text they read and Spark adds them up entry by
+entry, before the shuffle and after it, so that even a prefix of a third of all text
+meets in no single task. The merged stripes hold all that mining needs: an entry is
+the count of a phrase, a stripe's sum the count of its prefix, and its largest entry
+tells whether one longer phrase accounts for the prefix.
+
+Stripes would be huge if they named every rare follower. So phrases are first counted
+by hash, one pass for each length, following only phrases whose parts were frequent in
+the pass before. Frequent hashes set bits in a table of fixed size. A collision may
+let a rare phrase pass for a frequent one, which costs work but changes no count, and
+never the reverse: the stripes count words, not hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.llm.arrays import byte_slices, find_words, mix, numbered, word_hashes
-from sentimill.llm.tables import PIECE_BYTES, pieces
+from sentimill.llm.tables import pieces
 from sentimill.storage import stored
 
 # Words end at spaces and tabs; phrases do not reach over punctuation or line ends.
@@ -36,6 +38,8 @@ _WORD_BYTES[[0x20, 0x09]] = False
 # Bytes of the table of frequent phrases, whatever the number of phrases.
 TABLE_BYTES = 1 << 23
 MAX_WORDS = 4
+# Bytes of text handled at once.
+SLICE_BYTES = 4 << 20
 NO_LANGUAGE = "und"
 # Groups in which each language's phrases are ranked first, so that no task sorts them all.
 RANKING_PARTS = 64
@@ -43,114 +47,115 @@ RANKING_PARTS = 64
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _extended(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hashes of phrases that are one word longer."""
-    return mix(hashes * _FACTOR + word)
+class Slice:
+    """Words of some texts, and where marked phrases of growing length start."""
 
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, languages: np.ndarray, frequent: np.ndarray):
+        self.words = find_words(data, bounds, _WORD_BYTES)
+        self.frequent = frequent
+        text = self.words.text_of
+        piece = np.searchsorted(np.flatnonzero(_PIECE_ENDS[data]), self.words.start)
+        # Whether the next word continues the piece of this one.
+        self.goes_on = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)[: len(text)]
+        self.of_word = word_hashes(self.words)
+        self.size, self.marked = 1, np.ones(len(text), bool)
+        self.hashes = mix(languages[text] + self.of_word)
+
+    def grow(self) -> np.ndarray:
+        """Hashes of the phrases one word longer that hold only marked ones; their starts are marked if they are."""
+        self.marked = self.goes_on & self.marked & np.append(self.marked[1:], False)[: len(self.marked)]
+        at = np.flatnonzero(self.marked)
+        found = mix(self.hashes[at] * _FACTOR + self.of_word[at + self.size])
+        self.hashes[at] = found
+        self.size += 1
+        cell = found % np.uint64(8 * TABLE_BYTES)
+        self.marked[at] = (self.frequent[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
+
+
+def slices(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[Slice, pa.StringArray, np.ndarray]]:
+    """The texts of a batch (lang, text), with their distinct languages and each word's language."""
+    for part in pieces(batch):
+        lang = part.column(0).dictionary_encode()
+        names, of_text = lang.dictionary, lang.indices.to_numpy()
+        seeds = mix(np.array([crc32(name.encode()) for name in names.to_pylist()], np.uint64))
+        for first, data, bounds in byte_slices(part.column(1), SLICE_BYTES):
+            here = of_text[first : first + len(bounds) - 1]
+            found = Slice(data, bounds, seeds[here], frequent)
+            if len(found.marked):
+                yield found, names, here[found.words.text_of]
+
+
+def stripes(found: Slice, names: pa.StringArray, spoken: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counters (lang, prefix, next, n) of what follows the prefixes of each length.
+
+    Where the piece ends or no marked phrase goes on, the prefix counts under the
+    empty word, so that a stripe's sum is the prefix's count.
+    """
+    number, vocabulary = numbered(found.words)
+    none, wide = len(vocabulary), len(vocabulary) + 1
+    listed = pa.concat_arrays([vocabulary, pa.array([""], pa.string())])
+    # A prefix is numbered by the number of its shorter prefix, in the end its language, and its last word.
+    prefix, shorter = spoken.astype(np.int64), {}
+    for size in range(1, MAX_WORDS):
+        at = np.flatnonzero(found.marked)
+        prefix[at] = prefix[at] * wide + number[at + size - 1]
+        if size > 1:
+            shorter[size], prefix[at] = np.unique(prefix[at], return_inverse=True)
+        found.grow()
+        following = np.where(found.marked[at], number[np.minimum(at + size, len(number) - 1)], none)
+        keys, counts = np.unique(prefix[at] * wide + following, return_counts=True)
+        starts = np.flatnonzero(np.diff(keys // wide, prepend=-1))
+        of, words = keys[starts] // wide, []
+        for k in range(size, 0, -1):
+            of = shorter[k][of] if k > 1 else of
+            words.insert(0, vocabulary.take(pa.array(of % wide)))
+            of = of // wide
+        offsets = pa.array(np.append(starts, len(keys)).astype(np.int32))
+        counters = [pa.ListArray.from_arrays(offsets, v) for v in (listed.take(pa.array(keys % wide)), pa.array(counts))]
+        columns = [names.take(pa.array(of)), pc.binary_join_element_wise(*words, " "), *counters]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "next", "n"])
+
+
+def mark_frequent(docs: DataFrame, size: int, frequent: np.ndarray, min_count: int) -> np.ndarray:
+    """``frequent`` with bits for the phrases of ``size`` words seen ``min_count`` times; no more than the table reaches the driver."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-def _is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(8 * TABLE_BYTES)
-    return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _phrase_hashes(phrases: pa.StringArray) -> np.ndarray:
-    out = [np.zeros(0, np.uint64)]
-    for _, data, bounds in byte_slices(phrases):
-        words = find_words(data, bounds, _WORD_BYTES)
-        of_word, length = word_hashes(words), np.diff(words.offsets)
-        hashes = np.zeros(len(length), np.uint64)
-        for k in range(int(length.max(initial=0))):
-            longer = np.flatnonzero(length > k)
-            hashes[longer] = _extended(hashes[longer], of_word[words.offsets[longer] + k])
-        out.append(hashes)
-    return np.concatenate(out)
-
-
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The 64-bit cells of the table that hold a bit of the phrases."""
-    for batch in batches:
-        at = np.unique(_phrase_hashes(batch.column(0)) % np.uint64(8 * TABLE_BYTES)).astype(np.int64)
-        cells, first = np.unique(at >> 6, return_index=True)
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (at & 63).astype(np.uint64), first) if len(at) else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(bits.view(np.int64))], ["cell", "bits"])
-
-
-def mark_frequent(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
-    """``table`` with the phrases of a one-column table added; at most ``TABLE_BYTES`` reach the driver."""
-    cells = phrases.mapInArrow(_marks, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    wide = table.copy().view(np.uint64)
-    wide[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().view(np.uint64)
-    return wide.view(np.uint8)
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found, _, _ in slices(batch, shared.value):
+                while found.size < size:
+                    hashes = found.grow()
+                columns = np.unique(hashes.view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "n"])
+
+    seen = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    # The remainder by a power of two is the same for signed and unsigned numbers.
+    bit = F.col("hash").bitwiseAND(8 * TABLE_BYTES - 1)
+    cells = seen.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS int))")).alias("bits")).toArrow()
+    table = frequent.copy().view(np.int64)
+    table[cells["cell"].to_numpy()] |= cells["bits"].to_numpy()
+    shared.destroy()
+    return table.view(np.uint8)
 
-def count_followers(texts: pa.StringArray, langs: pa.StringArray, size: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stripes (lang, prefix, next, n) of the prefixes of ``size`` words that are marked in ``frequent``.
 
-    Where a piece ends after the prefix, or no marked phrase goes on from it, the
-    prefix counts under the empty word, so that a stripe's sum is the prefix's count.
-    """
-    lang = langs.dictionary_encode()
-    for first, data, bounds in byte_slices(texts, PIECE_BYTES):
-        words = find_words(data, bounds, _WORD_BYTES)
-        if not len(words.start):
-            continue
-        number, vocabulary = numbered(words)
-        none = len(vocabulary)
-        ends = np.concatenate(([0], np.cumsum(_PIECE_ENDS[data], dtype=np.int32)))
-        text = words.text_of
-        spoken = lang.indices.to_numpy()[first + text]
-        # Whether the next word continues the piece of this one.
-        goes_on = np.append((text[1:] == text[:-1]) & (ends[words.start[1:]] == ends[words.end[:-1]]), False)
-
-        # At each word: the number of the phrase that starts there, and whether it is marked.
-        node, marked = spoken.astype(np.int64), np.ones(len(number), bool)
-        hashes, place = np.zeros(len(lang.dictionary), np.uint64), None
-        of_word = np.concatenate([word_hashes(find_words(d, b, _WORD_BYTES)) for _, d, b in byte_slices(vocabulary)])
-        for k in range(size):
-            if k:
-                marked &= goes_on & np.append(marked[1:], False)
-            at = np.flatnonzero(marked)
-            keys, place, same = np.unique(node[at] * (none + 1) + number[at + k], return_index=True, return_inverse=True)
-            hashes = _extended(hashes[keys // (none + 1)], of_word[keys % (none + 1)])
-            node[at], marked[at], place = same, _is_marked(frequent, hashes)[same], at[place]
-
-        at = np.flatnonzero(marked)
-        if size:
-            more = goes_on[at] & np.append(marked[1:], False)[at]
-            following = np.where(more, number[np.minimum(at + size, len(number) - 1)], none)
-        else:
-            following = number
-        keys, counts = np.unique(node[at] * (none + 1) + following, return_counts=True)
-        prefixes = keys // (none + 1)
-        stripes = np.flatnonzero(np.diff(prefixes, prepend=-1))
-        if size:
-            place = place[prefixes[stripes]]
-            prefix = pc.binary_join_element_wise(*[vocabulary.take(pa.array(number[place + k])) for k in range(size)], " ")
-            language = lang.dictionary.take(pa.array(spoken[place]))
-        else:
-            prefix, language = pa.array([""] * len(stripes), pa.string()), lang.dictionary.take(pa.array(prefixes[stripes]))
-        offsets = pa.array(np.append(stripes, len(keys)).astype(np.int32))
-        followers = pa.concat_arrays([vocabulary, pa.array([""], pa.string())]).take(pa.array(keys % (none + 1)))
-        counters = [pa.ListArray.from_arrays(offsets, values) for values in (followers, pa.array(counts))]
-        yield pa.RecordBatch.from_arrays([language, prefix, *counters], ["lang", "prefix", "next", "n"])
-
-
-def merged_stripes(docs: DataFrame, size: int, frequent: np.ndarray, min_count: int) -> DataFrame:
-    """(lang, prefix, next, n) over all of ``docs`` (lang, text); followers seen less than ``min_count`` times under the empty word."""
+def merged_stripes(docs: DataFrame, min_count: int) -> DataFrame:
+    """(lang, prefix, next, n) over all of ``docs`` (lang, text); followers seen less than ``min_count`` times count under the empty word."""
+    frequent = np.zeros(TABLE_BYTES, np.uint8)
+    for size in range(2, MAX_WORDS + 1):
+        frequent = mark_frequent(docs, size, frequent, min_count)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                yield from count_followers(piece.column(1), piece.column(0), size, shared.value)
+            for found in slices(batch, shared.value):
+                yield from stripes(*found)
 
-    stripes = docs.mapInArrow(run, "lang string, prefix string, next array<string>, n array<bigint>")
-    entries = stripes.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
+    built = docs.mapInArrow(run, "lang string, prefix string, next array<string>, n array<bigint>")
+    entries = built.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
     entries = entries.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
     followed = F.when(F.col("n") >= min_count, F.col("next")).otherwise("")
-    merged = stored(entries.groupBy("lang", "prefix", followed.alias("next")).agg(F.sum("n").alias("n")), f"stripes-{size}")
-    shared.destroy()
-    return merged
+    return stored(entries.groupBy("lang", "prefix", followed.alias("next")).agg(F.sum("n").alias("n")), "stripes")
 
 
 def mine_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", min_count: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -165,21 +170,14 @@ def mine_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", min
     table gives no rows; other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    frequent = np.zeros(TABLE_BYTES, np.uint8)
-    passes = []
-    for size in range(MAX_WORDS):
-        passes.append(merged_stripes(docs, size, frequent, min_count))
-        if size + 1 < MAX_WORDS:
-            longer = passes[-1].where("next <> ''").select(F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"))
-            frequent = mark_frequent(longer, frequent)
-    totals = passes[0].groupBy("lang").agg(F.sum("n").alias("n"))
-    stripes = passes[1].unionByName(passes[2]).unionByName(passes[3])
+    merged = merged_stripes(docs, min_count)
+    totals = merged.where(~F.contains("prefix", F.lit(" "))).groupBy("lang").agg(F.sum("n").alias("n"))
 
     # Each prefix with its count and its most frequent continuation.
     continued = F.max(F.when(F.col("next") != "", F.col("n")))
-    parts = stripes.groupBy("lang", "prefix").agg(F.sum("n").alias("count"), continued.alias("longer"))
+    parts = merged.groupBy("lang", "prefix").agg(F.sum("n").alias("count"), continued.alias("longer"))
     parts = stored(parts.where(F.col("count") >= min_count), "phrase-parts")
-    phrases = stripes.where("next <> ''").select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a"))
+    phrases = merged.where("next <> ''").select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a"))
     phrases = stored(phrases.withColumn("size", F.size(F.split("phrase", " "))), "phrases")
 
     cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
