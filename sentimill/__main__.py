@@ -17,8 +17,9 @@ folder per split), the trees to ``OUT/model``, rejected rows of the NLP job to
 keeps receiving new files: with ``--every`` it runs until stopped, otherwise
 it processes what is there and stops. Restarting with the same checkpoint
 resumes where it stopped. The scoring streams read a saved model, so that a
-restart scores with the same one: ``nb-label`` the labeler of ``fit-labeler``,
-``gbt-score`` the trees of a keyword job.
+restart scores with the same one: ``nb-label`` the labeler of ``fit-labeler``, or
+the newest of a running ``nb-fit``, and ``gbt-score`` the trees of a keyword job.
+``nb-fit`` refits the labeler while labeled phrases arrive.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from sentimill.operators import bayes
 from sentimill.plans.jobs import keyword_sentiment_job, nlp_sentiment_job
 from sentimill.streaming import jobs as streams
 
-STREAMS = ("feed-ingest", "keyword-label", "keyword-counts", "hourly-counts", "topic-share", "nb-label", "gbt-score", "prediction-eval")
+STREAMS = ("feed-ingest", "keyword-label", "keyword-counts", "hourly-counts", "topic-share", "nb-fit", "nb-label", "gbt-score", "prediction-eval")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,8 +87,13 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = streams.start_hourly_keyword_counts(source, out, ckpt, trigger)
     elif args.name == "topic-share":
         query = streams.start_topic_share(source, spark.read.parquet(args.topics), out, ckpt, trigger)
+    elif args.name == "nb-fit":
+        query = streams.start_nb_fit(source, out, ckpt, trigger)
     elif args.name == "nb-label":
-        query = streams.start_nb_label(source, bayes.load_weights(spark, args.model), out, ckpt, trigger)
+        weights = streams.read_labeler(spark, args.model)
+        if weights is None:
+            raise SystemExit(f"no labeler in {args.model} yet")
+        query = streams.start_nb_label(source, weights, out, ckpt, trigger)
     elif args.name == "gbt-score":
         query = streams.start_gbt_score(source, args.model, args.features, out, ckpt, trigger)
     else:

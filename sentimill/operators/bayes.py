@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.bayes import clause_tokens, ngram_features, toggle_negation, unigrams
+from sentimill.operators.sampling import limit_rows
 from sentimill.sources.tables import spread
 from sentimill.storage import cut_lineage, stored
 
@@ -70,39 +71,81 @@ class BayesWeights:
         return F.broadcast(pairs) if self.size_bytes <= MAX_BROADCAST_WEIGHT_BYTES else pairs
 
 
-def feature_counts(training: DataFrame, max_ngram: int = 3) -> DataFrame:
-    """(feature, pos, neg) over a cleaned training set, before pruning."""
+def feature_votes(training: DataFrame, max_ngram: int = 3) -> DataFrame:
+    """(feature, cls) for every feature of every phrase of a cleaned training set, which may be a stream."""
     clauses = clause_tokens(F.col("train_text"))
     is_pos = F.col("train_sentiment") == F.lit(POSITIVE)
     opposite = F.when(is_pos, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE))
-    per_phrase = spread(training).select(
-        F.col("train_sentiment").alias("cls"), opposite.alias("other"), clauses.alias("clauses")
-    )
+    per_phrase = training.select(F.col("train_sentiment").alias("cls"), opposite.alias("other"), clauses.alias("clauses"))
     direct = F.transform(ngram_features(F.col("clauses"), max_ngram), lambda f: F.struct(f.alias("feature"), F.col("cls").alias("cls")))
     toggled = F.transform(
         F.array_distinct(F.transform(unigrams(F.col("clauses")), toggle_negation)),
         lambda f: F.struct(f.alias("feature"), F.col("other").alias("cls")),
     )
-    votes = per_phrase.select(F.explode(F.concat(direct, toggled)).alias("v")).select("v.feature", "v.cls")
+    return per_phrase.select(F.explode(F.concat(direct, toggled)).alias("v")).select("v.feature", "v.cls")
+
+
+def count_votes(votes: DataFrame) -> DataFrame:
+    """(feature, pos, neg): the phrases of each class that vote for a feature."""
     return votes.groupBy("feature").agg(
         F.count_if(F.col("cls") == F.lit(POSITIVE)).alias("pos"),
         F.count_if(F.col("cls") == F.lit(NEGATIVE)).alias("neg"),
     )
 
 
-def nb_fit(phrases: DataFrame, max_ngram: int = 3, min_count: int = 2, clean: bool = True) -> BayesWeights:
+def feature_counts(training: DataFrame, max_ngram: int = 3) -> DataFrame:
+    """(feature, pos, neg) over a cleaned training set, before pruning."""
+    return count_votes(feature_votes(spread(training), max_ngram))
+
+
+def most_informative(candidates: DataFrame, k: int) -> DataFrame:
+    """The ``k`` features that tell most about the class, with their mutual information ``mi`` in billionths.
+
+    ``candidates`` is (feature, pos, neg). A feature's votes and those of all others
+    form a two-by-two table with the classes; ``mi`` measures how far that table is
+    from independence. Equal features are taken in the order of their UTF-8 bytes, so a
+    larger ``k`` only adds features.
+    """
+    sums = candidates.agg(F.sum("pos"), F.sum("neg")).first()
+    pos_total, neg_total = (int(x or 0) for x in sums)
+    total = pos_total + neg_total
+    own = F.col("pos") + F.col("neg")
+
+    def cell(count: Column, row: Column, column: int) -> Column:
+        count = count.cast("double")
+        return F.when(count > 0, count / total * F.ln(count * total / (row.cast("double") * column))).otherwise(0.0)
+
+    cells = [
+        cell(F.col("pos"), own, pos_total),
+        cell(F.col("neg"), own, neg_total),
+        cell(pos_total - F.col("pos"), total - own, pos_total),
+        cell(neg_total - F.col("neg"), total - own, neg_total),
+    ]
+    mi = F.round(F.lit(1e9) * sum(cells[1:], cells[0])).cast("bigint")
+    measured = candidates.withColumn("mi", mi).withColumn("_order", -F.col("mi"))
+    return limit_rows(measured, k, ("_order", "feature")).drop("_order")
+
+
+def nb_fit(phrases: DataFrame, max_ngram: int = 3, min_count: int = 2, clean: bool = True, top_features: int | None = None) -> BayesWeights:
     """Fit the labeler on a phrase table (``train_text``, ``train_sentiment``)."""
     training = labeler_training_set(phrases) if clean else phrases
-    return weigh_features(feature_counts(training, max_ngram), max_ngram, min_count)
+    return weigh_features(feature_counts(training, max_ngram), max_ngram, min_count, top_features)
+
+
+class NoWeights(ValueError):
+    """No feature of one class is frequent enough, so nothing can be told apart."""
 
 
-def weigh_features(counts: DataFrame, max_ngram: int, min_count: int = 2) -> BayesWeights:
+def weigh_features(counts: DataFrame, max_ngram: int, min_count: int = 2, top_features: int | None = None) -> BayesWeights:
     """The labeler that follows from ``feature_counts`` up to ``max_ngram``.
 
-    The weight table is checkpointed to the shared folder, so scoring jobs read
-    it instead of re-running the fit.
+    With ``top_features`` only the most informative features are kept. The weight
+    table is checkpointed to the shared folder, so scoring jobs read it instead of
+    re-running the fit.
     """
     kept = cut_lineage(counts.where(F.col("pos") + F.col("neg") >= F.lit(min_count)))
+    if top_features is not None:
+        kept = cut_lineage(most_informative(kept, top_features))
     totals = kept.agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count(F.lit(1)).alias("rows"),
         F.sum(F.octet_length("feature")).alias("chars"),
@@ -110,10 +153,12 @@ def weigh_features(counts: DataFrame, max_ngram: int, min_count: int = 2) -> Bay
     pos_total, neg_total = int(totals["p"] or 0), int(totals["n"] or 0)
     # Feature bytes plus a per-row allowance for the weight and row overhead.
     size_bytes = int(totals["chars"] or 0) + 32 * int(totals["rows"] or 0)
-    if pos_total == 0 or neg_total == 0:
-        raise ValueError("the labeler needs positive and negative training phrases")
-    log_odds = F.ln((F.col("pos") + 1) / F.lit(2.0 * pos_total)) - F.ln((F.col("neg") + 1) / F.lit(2.0 * neg_total))
-    weights = kept.select("feature", "pos", "neg", F.round(log_odds * F.lit(1e6)).cast("bigint").alias("weight"))
+    if top_features is None and not (pos_total and neg_total):
+        raise NoWeights("the labeler needs positive and negative training phrases")
+    # A few chosen features may all be of one class; they then have no weight.
+    p, n = (F.lit(2.0 * total if pos_total and neg_total else None) for total in (pos_total, neg_total))
+    log_odds = F.ln((F.col("pos") + 1) / p) - F.ln((F.col("neg") + 1) / n)
+    weights = kept.withColumn("weight", F.round(log_odds * F.lit(1e6)).cast("bigint"))
     return BayesWeights(weights, max_ngram, pos_total, neg_total, size_bytes)
 
 

@@ -54,6 +54,12 @@ def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_weights(spark, data_dir).table
 
 
+def nb_top_features(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    """The ``k`` features that tell most about polarity, with the weights of a labeler that knows no others."""
+    phrases = read_table(spark, data_dir, "sentiment_phrases")
+    return bayes.nb_fit(phrases, top_features=k).table
+
+
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tweet_id, score, final_sentiment) of every tweet row."""
     scored = bayes.nb_predict(_tweets(spark, data_dir).select("tweet_id", "text"), fitted_weights(spark, data_dir))

@@ -35,6 +35,14 @@ def stream_nb_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_nb_label(spark, out)
 
 
+def stream_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeler's weights, kept current while labeled phrases arrive; no rows while no feature is frequent."""
+    out, ckpt = _folders(spark, "stream-nb-fit")
+    jobs.start_nb_fit(stream_table(spark, data_dir, "sentiment_phrases"), out, ckpt).awaitTermination()
+    weights = jobs.read_labeler(spark, out)
+    return weights.table if weights else spark.createDataFrame([], "feature string, pos bigint, neg bigint, weight bigint")
+
+
 def stream_gbt_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree predictions of arriving tweets with an ensemble fitted and saved beforehand."""
     out, ckpt = _folders(spark, "stream-gbt-score")

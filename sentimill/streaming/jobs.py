@@ -12,6 +12,10 @@ so they survive restarts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,8 @@ from sentimill.operators.features import vectorize
 from sentimill.operators.keywords import keyword_counts
 from sentimill.operators.topics import topic_mentions
 from sentimill.plans.feed import QUARANTINE_COLUMNS, TYPED_COLUMNS, first_version_per_tweet, split_feed
+from sentimill.sources.versioned import VersionedTable
+from sentimill.storage import stored
 from sentimill.streaming.epochs import EpochLog
 
 
@@ -72,6 +78,61 @@ def read_nb_label(spark: SparkSession, out: str) -> DataFrame:
     return once_per_tweet(rows)
 
 
+# -- labeler weights ----------------------------------------------------------
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB on the executors' disks, not in memory."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def start_nb_fit(phrases: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, max_ngram: int = 3, min_count: int = 2):
+    """Keep the labeler fitted to the phrases that have arrived, and publish it in ``out`` after each micro-batch.
+
+    The state holds the counts of every feature, rare ones too, so that a feature can
+    become frequent later. A new total changes all weights, so each publication is a
+    whole labeler; readers load the newest that is complete. A restart from
+    ``checkpoint`` counts each phrase once, wherever the job stopped. Until features of
+    both classes are frequent enough nothing is published.
+    """
+    published = VersionedTable(phrases.sparkSession, out)
+    counts = bayes.count_votes(bayes.feature_votes(bayes.labeler_training_set(phrases), max_ngram))
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        """Weigh the features by the totals so far."""
+        try:
+            weights = bayes.weigh_features(stored(batch, "feature-counts"), max_ngram, min_count)
+        except bayes.NoWeights:
+            return
+        published.commit(weights.table, lambda _, folder: bayes.save_weights(weights, folder))
+
+    with state_on_disk(phrases.sparkSession):
+        writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_labeler(spark: SparkSession, path: str) -> BayesWeights | None:
+    """The labeler saved in ``path``, or the newest published there; None before the first."""
+    newest = VersionedTable(spark, path).latest_path()
+    if newest:
+        return bayes.load_weights(spark, newest)
+    try:
+        return bayes.load_weights(spark, path)
+    except AnalysisException:
+        return None
+
+
 # -- tree predictions ---------------------------------------------------------
 
 def start_gbt_score(
@@ -226,8 +287,6 @@ def read_feed_tables(spark: SparkSession, out: str, through: int | None = None)
 
 def _snapshot(spark: SparkSession, out: str):
     """(last epoch included, typed, quarantine) of the newest compaction, or Nones."""
-    from sentimill.sources.versioned import VersionedTable
-
     target = VersionedTable(spark, f"{out}/compacted").latest_path()
     if target is None:
         return None, None, None
@@ -243,8 +302,6 @@ def compact_feed(spark: SparkSession, out: str) -> None:
     epochs committed during compaction are simply read from the log. Nothing is
     deleted; old epochs and snapshots stay until removed by the storage policy.
     """
-    from sentimill.sources.versioned import VersionedTable
-
     typed_through = EpochLog(spark, f"{out}/tweets").last_epoch()
     quarantine_through = EpochLog(spark, f"{out}/quarantine").last_epoch()
     if typed_through is None or quarantine_through is None:
