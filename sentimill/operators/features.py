@@ -55,6 +55,22 @@ def vectorize(df: DataFrame, tokens_col: str, num_features: int, out_col: str =
     return model.transform(with_names).drop("_bucket_names")
 
 
+def bucket_words(messages: DataFrame, buckets: DataFrame, num_features: int) -> DataFrame:
+    """What stands behind hash buckets: per ``bucket`` its most used word.
+
+    ``messages`` holds a 0/1 ``label`` and ``tokens``; ``buckets`` has one row for each
+    of at most ``num_features`` buckets. Returns bucket, ``n_words`` (distinct words of
+    the bucket), ``word``, ``messages`` (those with the word) and ``happy_share``
+    (the fraction of these labeled 1). Equal words are taken in the order of their bytes.
+    """
+    words = messages.select("label", F.explode(F.array_distinct("tokens")).alias("word"))
+    words = words.withColumn("bucket", token_bucket(F.col("word"), num_features)).join(F.broadcast(buckets.select("bucket")), "bucket")
+    used = words.groupBy("bucket", "word").agg(F.count(F.lit(1)).alias("messages"), F.sum("label").alias("happy"))
+    first = F.min(F.struct(-F.col("messages"), "word", "messages", "happy"))
+    found = used.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_words"), first.alias("first"))
+    return found.select("bucket", "n_words", "first.word", "first.messages", (F.col("first.happy") / F.col("first.messages")).alias("happy_share"))
+
+
 def all_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per space-split token of every message, repeats included."""
     return df.select(F.explode(split_space(F.col(text_col))).alias("token"))

@@ -15,10 +15,16 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.config import Preset
+from sentimill.operators.features import vectorize
+from sentimill.operators.metrics import split_summary
+
 # Training rows per task of the tree learner; small inputs still use every core.
 ROWS_PER_TASK = 1_000_000
 
-from sentimill.config import Preset
+
+class MissingLabel(ValueError):
+    """The training rows are all of one class."""
 
 
 def gbt_classifier(preset: Preset, features_col: str = "features", label_col: str = "label") -> GBTClassifier:
@@ -59,7 +65,7 @@ def fit_trees(train: DataFrame, preset: Preset, features_col: str = "features",
     data = train.select(features_col, label.alias(label_col))
     counts = data.agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg")).first()
     if not counts["pos"] or not counts["neg"]:
-        raise ValueError(f"training split needs both labels 0 and 1, found {counts['pos']} and {counts['neg']}")
+        raise MissingLabel(f"training split needs both labels 0 and 1, found {counts['pos']} and {counts['neg']}")
     cores = train.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, math.ceil((counts["pos"] + counts["neg"]) / ROWS_PER_TASK))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,3 +119,33 @@ def prefix_errors(model: GBTClassificationModel, df: DataFrame, sizes: Sequence[
         wrong = F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0)) != label
         aggs.append(F.avg(wrong.cast("double")).alias(f"error_{k}"))
     return scored.groupBy(*keys).agg(*aggs)
+
+
+def train_and_test(train: DataFrame, test: DataFrame, preset: Preset) -> dict:
+    """Fit trees on all rows of ``train`` and judge them on ``test``; both hold ``label`` and ``tokens``.
+
+    Returns the figures of ``metrics.split_summary``. What depends on predictions is
+    None if ``train`` lacks a label.
+    """
+    def vectors(rows: DataFrame) -> DataFrame:
+        return vectorize(rows.select(F.col("label").cast("double").alias("label"), "tokens"), "tokens", preset.num_features)
+
+    try:
+        predicted = predict(fit_trees(vectors(train), preset), vectors(test))
+    except MissingLabel:
+        figures = split_summary(test.select("label", F.lit(None).cast("double").alias("prediction")), ()).first().asDict()
+        return {k: v if k in ("n", "happy_total", "sad_total") else None for k, v in figures.items()}
+    return split_summary(predicted, ()).first().asDict()
+
+
+def split_gains(spark: SparkSession, model_path: str) -> DataFrame:
+    """(bucket, splits, importance) of the buckets that trees saved in ``model_path`` split on.
+
+    ``importance`` is the share of a bucket's splits in what all splits improve: the
+    impurity that each takes away, times the training rows that reach it.
+    """
+    nodes = spark.read.parquet(f"{model_path}/data").select("nodeData.*").where("split.featureIndex >= 0")
+    gain = F.greatest(F.col("gain"), F.lit(0.0)) * F.col("rawCount")
+    gains = nodes.groupBy(F.col("split.featureIndex").alias("bucket")).agg(F.count(F.lit(1)).alias("splits"), F.sum(gain).alias("gain"))
+    total = gains.agg(F.sum("gain")).first()[0]
+    return gains.select("bucket", "splits", F.try_divide("gain", F.lit(total)).alias("importance"))

@@ -26,10 +26,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentimill.storage import stored
+
 PREFIX_BITS = 16
 
 
@@ -72,9 +73,10 @@ def select_first_k(
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_key", order_key(salt, id_cols))
         .withColumn("_prefix", F.shiftrightunsigned(F.col("_key"), 64 - PREFIX_BITS).cast("int"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    hist = distinct.groupBy(group_col, "_prefix").agg(F.sum("_copies").alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written out, not cached: the result is read after this function returns, and no one could release a cache.
+    distinct = stored(distinct, "ranked-rows")
+    hist = stored(distinct.groupBy(group_col, "_prefix").agg(F.sum("_copies").alias("_rows")), "rank-histogram")
     sizes = {r[0]: int(r[1]) for r in hist.groupBy(group_col).agg(F.sum("_rows")).collect()}
     k_rows = [(g, int(v)) for g, v in k_of_sizes(sizes).items() if v > 0]
     if not k_rows:

@@ -9,21 +9,28 @@ and independent fits of a sweep run as concurrent Spark jobs.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.config import BALANCE_SALT, KEYWORD_PRESET, Preset
+from sentimill.config import BALANCE_SALT, KEYWORD_PRESET, NEGATIVE_KEYWORD, POSITIVE_KEYWORD, Preset
 from sentimill.operators import keywords, model
-from sentimill.operators.features import vectorize
+from sentimill.operators.features import bucket_words, vectorize
 from sentimill.operators.ranking import select_first_k
 from sentimill.operators.sampling import split_column
 from sentimill.sources.tables import read_table, table_version
-from sentimill.storage import cut_lineage
+from sentimill.storage import cut_lineage, new_location, stored
 
 # Concurrent fits of a sweep; each is a sequence of small Spark jobs.
 SWEEP_PARALLELISM = 4
+# Figures of predicted against true labels.
+FIGURES = (
+    "happy_total bigint, happy_correct bigint, sad_total bigint, sad_correct bigint, "
+    "happy_recall double, sad_recall double, errors bigint, error_rate double"
+)
 
 _ROWS: dict = {}
 _VECTORS: dict = {}
@@ -93,6 +100,11 @@ def _errors(spark: SparkSession, data_dir: str, preset: Preset, sample_pct: int
     return errs.get("train"), errs.get("valid"), data
 
 
+def _gap(train: float | None, valid: float | None) -> float | None:
+    """How much worse the validation error is; None if a split has no rows."""
+    return None if train is None or valid is None else valid - train
+
+
 def _run_all(tasks):
     with ThreadPoolExecutor(max_workers=SWEEP_PARALLELISM) as pool:
         return list(pool.map(lambda t: t(), tasks))
@@ -110,6 +122,53 @@ def gbt_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(fit, data).select("tweet_id", "split", "label", "prediction")
 
 
+def keyword_messages(tweets: DataFrame) -> DataFrame:
+    """Every message that holds a keyword, once, with ``label`` and stripped ``tokens``; other columns stay."""
+    text = F.col("text")
+    mentioned = tweets.where(text.contains(POSITIVE_KEYWORD) | text.contains(NEGATIVE_KEYWORD)).dropDuplicates(["tweet_id"])
+    return keywords.add_training_tokens(keywords.add_keyword_label(mentioned))
+
+
+def tree_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash buckets that the trees split on, how much they matter, and the word behind each."""
+    fit, _ = fitted(spark, data_dir, KEYWORD_PRESET)
+    model_path = new_location(spark, "explained-trees")
+    fit.write().save(model_path)
+    gains = model.split_gains(spark, model_path)
+    messages = keyword_messages(read_table(spark, data_dir, "tweets").select("tweet_id", "text"))
+    words = bucket_words(messages, gains, KEYWORD_PRESET.num_features)
+    return gains.join(words, "bucket").select("bucket", "splits", "importance", "n_words", "word", "messages", "happy_share")
+
+
+def backtest(messages: DataFrame, weeks: Sequence[date], preset: Preset) -> list[dict]:
+    """Figures of trees trained, for each of ``weeks``, on the messages of the weeks before it.
+
+    ``messages`` are those of ``keyword_messages`` with their ``week_start``. Training
+    sets are balanced; the week that is predicted is not.
+    """
+
+    def one(week: date) -> dict:
+        past = messages.where(F.col("week_start") < F.lit(week)).select("tweet_id", "text")
+        train, counts = keywords.keyword_training_rows(past)
+        figures = model.train_and_test(train, messages.where(F.col("week_start") == F.lit(week)), preset)
+        return {"week_start": week, "n_train": 2 * counts["n_min"], **figures}
+
+    return _run_all([lambda w=w: one(w) for w in weeks])
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str, preset: Preset = KEYWORD_PRESET) -> DataFrame:
+    """How well trees trained on all past weeks predict each week's keyword labels; weeks start on Monday, UTC."""
+    days = F.floor(F.unix_seconds("created_at") / 86400)
+    # Day 0 of the count is a Thursday.
+    monday = F.date_from_unix_date((days - F.pmod(days + 3, F.lit(7))).cast("int"))
+    tweets = read_table(spark, data_dir, "tweets").select("tweet_id", "text", monday.alias("week_start"))
+    weeks = sorted(r[0] for r in tweets.select("week_start").distinct().collect())
+    messages = stored(keyword_messages(tweets), "keyword-messages")
+    schema = f"week_start date, n_train bigint, n bigint, {FIGURES}"
+    rows = backtest(messages, weeks[1:], preset)
+    return spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+
+
 def gbt_loss_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training and validation loss after each boosting iteration."""
     fit, data = fitted(spark, data_dir, KEYWORD_PRESET)
@@ -121,7 +180,7 @@ def error_by_depth(spark: SparkSession, data_dir: str, depths=range(1, 11)) -> D
     presets = [KEYWORD_PRESET.with_(max_depth=d) for d in depths]
     vectors(spark, data_dir, KEYWORD_PRESET.num_features)
     results = _run_all([lambda p=p: _errors(spark, data_dir, p)[:2] for p in presets])
-    rows = [(p.max_depth, tr, va, va - tr) for p, (tr, va) in zip(presets, results)]
+    rows = [(p.max_depth, tr, va, _gap(tr, va)) for p, (tr, va) in zip(presets, results)]
     return spark.createDataFrame(rows, "max_depth int, train_error double, valid_error double, overfit double")
 
 
@@ -163,7 +222,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return errs.get("train"), errs.get("valid")
 
     results = _run_all([lambda p=p: evaluate(p) for p in grid])
-    rows = [(p.max_depth, p.iterations, p.train_pct, p.num_features, tr, va, va - tr) for p, (tr, va) in zip(grid, results)]
+    rows = [(p.max_depth, p.iterations, p.train_pct, p.num_features, tr, va, _gap(tr, va)) for p, (tr, va) in zip(grid, results)]
     return spark.createDataFrame(
         rows,
         "max_depth int, iterations int, train_pct int, num_features int, train_error double, valid_error double, gap double",
