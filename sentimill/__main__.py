@@ -3,6 +3,9 @@
     python -m sentimill keyword --feed FEED --out OUT
     spark-submit --py-files sentimill.zip sentimill/__main__.py nlp --feed FEED --corpus CORPUS --out OUT
 
+    python -m sentimill train --tweets CSV --corpus CSV --model MODEL
+    python -m sentimill score --tweets CSV --model MODEL --out OUT
+
     python -m sentimill fit-labeler --corpus CORPUS --model MODEL
     python -m sentimill stream nb-label --model MODEL --source TWEETS_DIR --out OUT --checkpoint CKPT
     python -m sentimill stream feed-ingest --source FEED_DIR --out OUT --checkpoint CKPT --every "1 minute"
@@ -13,6 +16,9 @@ train_text, train_sentiment). Predictions go to ``OUT/predictions`` (one
 folder per split), the trees to ``OUT/model``, rejected rows of the NLP job to
 ``OUT/rejects``, and the report, one row per split, is printed and written to ``OUT/report``.
 
+``train`` fits the labeler and the trees on headerless CSV files and saves both;
+``score`` applies them to other such files, without the training data.
+
 ``stream`` runs one of the streaming jobs over a folder of parquet files that
 keeps receiving new files: with ``--every`` it runs until stopped, otherwise
 it processes what is there and stops. Restarting with the same checkpoint
@@ -30,6 +36,7 @@ from pyspark.sql import SparkSession
 
 from sentimill.config import KEYWORD_PRESET, NEGATIVE_KEYWORD, NLP_PRESET, POSITIVE_KEYWORD
 from sentimill.operators import bayes
+from sentimill.plans import scoring
 from sentimill.plans.jobs import keyword_sentiment_job, nlp_sentiment_job
 from sentimill.streaming import jobs as streams
 
@@ -63,6 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topics", help="parquet table of topics (topic-share)")
     stream.add_argument("--model", help="saved labeler (nb-label) or trees (gbt-score)")
     stream.add_argument("--features", type=int, default=KEYWORD_PRESET.num_features, help="hash buckets (gbt-score)")
+    train = sub.add_parser("train", help="fit labeler and trees on CSV files and save both")
+    train.add_argument("--tweets", required=True, help="headerless CSV files of the seven tweet columns")
+    train.add_argument("--corpus", required=True, help="headerless CSV files of labeled phrases")
+    train.add_argument("--model", required=True, help="folder to write (must not exist)")
+    score = sub.add_parser("score", help="score CSV files with saved models")
+    score.add_argument("--tweets", required=True, help="headerless CSV files of the seven tweet columns")
+    score.add_argument("--model", required=True, help="folder written by train")
+    score.add_argument("--out", required=True, help="parquet folder to write (must not exist)")
     fit = sub.add_parser("fit-labeler", help="fit the labeler on labeled phrases and save it")
     fit.add_argument("--corpus", required=True, help="parquet table of labeled phrases")
     fit.add_argument("--model", required=True, help="folder to write (must not exist)")
@@ -109,6 +124,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "stream":
         run_stream(SparkSession.builder.appName(f"sentimill-{args.name}").getOrCreate(), args)
         return
+    if args.job == "train":
+        spark = SparkSession.builder.appName("sentimill-train").getOrCreate()
+        scoring.train_from_csv(spark, args.tweets, args.corpus, args.model.rstrip("/"))
+        return
+    if args.job == "score":
+        spark = SparkSession.builder.appName("sentimill-score").getOrCreate()
+        scoring.score_csv(spark, args.tweets, args.model.rstrip("/")).write.mode("errorifexists").parquet(args.out)
+        return
     if args.job == "fit-labeler":
         spark = SparkSession.builder.appName("sentimill-fit-labeler").getOrCreate()
         bayes.save_weights(bayes.nb_fit(spark.read.parquet(args.corpus)), args.model.rstrip("/"))

@@ -318,3 +318,19 @@ def compact_feed(spark: SparkSession, out: str) -> None:
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{target}/through")
 
     VersionedTable(spark, f"{out}/compacted").commit(marker, write)
+
+
+def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest compacted snapshot as one table; no rows before the first compaction.
+
+    ``section`` is ``typed`` for the loaded tweets and ``quarantine`` for the lines that
+    could not be loaded, which have ``line`` and ``reason`` instead of the typed fields.
+    """
+    _, typed, quarantined = _snapshot(spark, out)
+    if typed is None:
+        typed, quarantined = (spark.createDataFrame([], schema) for schema in (TYPED_SCHEMA, QUARANTINE_SCHEMA))
+    sections = typed.withColumn("section", F.lit("typed")).unionByName(
+        quarantined.withColumn("section", F.lit("quarantine")), allowMissingColumns=True
+    )
+    fields = [c for c in TYPED_COLUMNS if c not in ("line_id", "batch")]
+    return sections.select("section", "line_id", "batch", *fields, "line", "reason")
