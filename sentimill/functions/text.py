@@ -31,14 +31,18 @@ def keyword_label(text: Column, positive: str = POSITIVE_KEYWORD) -> Column:
     return F.lower(text).contains(F.lit(positive)).cast("int")
 
 
+def lower_case(text: Column) -> Column:
+    """The text in lower case, character by character: by itself, lower() turns a word's last capital sigma into another letter."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def strip_keywords(text: Column, keywords: Sequence[str] = (POSITIVE_KEYWORD, NEGATIVE_KEYWORD)) -> Column:
     """Lower-case the text and delete every literal occurrence of each keyword in turn.
 
     Deletion also happens inside words and keeps the spaces around a keyword, so
     the keyword cannot leak into the features as a word of its own.
     """
-    # Character by character: by itself, lower() turns a word's last capital sigma into another letter.
-    out = F.lower(F.translate(text, "Σ", "σ"))
+    out = lower_case(text)
     for word in keywords:
         if word:
             out = F.replace(out, F.lit(word), F.lit(""))

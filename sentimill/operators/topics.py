@@ -1,44 +1,72 @@
 """Share of happy and sad messages among those mentioning each topic.
 
-A message mentions a topic when its lower-cased text contains the lower-cased,
-trimmed topic as a substring. Topics are a small dimension table: after a size
-check they are broadcast and matched by a nested-loop join on ``contains``, so
-the message table is scanned once and never shuffled; the per-topic counts are
-combined map-side. Beyond the broadcast limit the topics are matched in
-broadcast-sized chunks, one scan per chunk.
+A message mentions a topic when its text contains the topic, trimmed, as a substring;
+case does not matter. All topics are searched at once: they form one automaton
+(Aho-Corasick), sent to every task, that reads each text a single time however many
+topics there are. The message table is scanned once and never shuffled, and the
+counts per topic are combined map-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Most topics broadcast to every task in one piece.
-MAX_BROADCAST_TOPICS = 10_000
+from sentimill.functions.text import lower_case
+
+# Letters of topics that one automaton holds, about a hundred bytes of memory each; more topics take several.
+AUTOMATON_LETTERS = 2_000_000
 
 
 def clean_topics(topics: DataFrame) -> DataFrame:
     """(topic_id, topic, needle): the needle is the topic trimmed of white space, lower-cased."""
-    needle = F.lower(F.regexp_replace(F.col("topic"), r"^\s+|\s+$", ""))
+    needle = lower_case(F.regexp_replace(F.col("topic"), r"^\s+|\s+$", ""))
     return topics.select("topic_id", "topic", needle.alias("needle"))
 
 
+def mentioned_topics(text: Column, topics: dict[str, list], id_type: T.DataType) -> Column:
+    """Ids of the topics whose needle stands in the lower-cased ``text``; ``topics`` maps needles to ids."""
+    everywhere = topics.get("", [])
+
+    @F.pandas_udf(T.ArrayType(id_type))
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        needles = ahocorasick.Automaton()
+        for needle, ids in topics.items():
+            if needle:
+                needles.add_word(needle, needle)
+        needles.make_automaton()
+
+        def found(text: str | None) -> list | None:
+            if text is None:
+                return None
+            seen = {needle for _, needle in needles.iter(text)} if len(needles) else ()
+            return [i for needle in seen for i in topics[needle]] + everywhere
+
+        for texts in batches:
+            yield texts.map(found)
+
+    return search(text)
+
+
 def topic_mentions(labeled: DataFrame, topics: DataFrame, text_col: str = "text", keep: Sequence[str] = ("label",)) -> DataFrame:
     """topic_id and the columns ``keep`` of the message for every (message, topic) mention."""
-    cleaned = clean_topics(topics).select("topic_id", "needle")
-    n_topics = cleaned.count()
-    lowered = labeled.select(F.lower(F.col(text_col)).alias("_lower"), *keep)
-    chunks = max(1, -(-n_topics // MAX_BROADCAST_TOPICS))
-    parts = []
-    for c in range(chunks):
-        chunk = cleaned if chunks == 1 else cleaned.where(F.pmod(F.xxhash64("topic_id"), F.lit(chunks)) == c)
-        joined = lowered.join(F.broadcast(chunk), F.col("_lower").contains(F.col("needle")))
-        parts.append(joined.select("topic_id", *keep))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    cleaned = clean_topics(topics).where("needle IS NOT NULL").select("topic_id", "needle")
+    automata = max(1, -(-(cleaned.agg(F.sum(F.length("needle"))).first()[0] or 0) // AUTOMATON_LETTERS))
+    lowered = labeled.select(lower_case(F.col(text_col)).alias("_lower"), *keep)
+    out = None
+    for number in range(automata):
+        ids = defaultdict(list)
+        for row in cleaned.where(F.pmod(F.xxhash64("needle"), F.lit(automata)) == number).collect():
+            ids[row["needle"]].append(row["topic_id"])
+        mentioned = mentioned_topics(F.col("_lower"), dict(ids), topics.schema["topic_id"].dataType)
+        part = lowered.select(F.explode(mentioned).alias("topic_id"), *keep)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
