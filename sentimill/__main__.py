@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--train-pct", type=int, default=preset.train_pct, help="percent of rows that train")
         job.add_argument("--seed", type=int, default=preset.seed, help="split seed")
         job.add_argument("--csv", action="store_true", help="inputs are headerless CSV files, not parquet tables")
+        job.add_argument("--split-files", action="store_true", help="several tasks share a large CSV file; quotes must stand only around fields")
         if name == "keyword":
             job.add_argument("--pos", default=POSITIVE_KEYWORD, help="positive keyword")
             job.add_argument("--neg", default=NEGATIVE_KEYWORD, help="negative keyword")
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--tweets", required=True, help="headerless CSV files of the seven tweet columns")
     score.add_argument("--model", required=True, help="folder written by train")
     score.add_argument("--out", required=True, help="parquet folder to write (must not exist)")
+    score.add_argument("--split-files", action="store_true", help="several tasks share a large file; quotes must stand only around fields")
     fit = sub.add_parser("fit-labeler", help="fit the labeler on labeled phrases and save it")
     fit.add_argument("--corpus", required=True, help="parquet table of labeled phrases")
     fit.add_argument("--model", required=True, help="folder to write (must not exist)")
@@ -130,7 +132,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job == "score":
         spark = SparkSession.builder.appName("sentimill-score").getOrCreate()
-        scoring.score_csv(spark, args.tweets, args.model.rstrip("/")).write.mode("errorifexists").parquet(args.out)
+        scoring.score_csv(spark, args.tweets, args.model.rstrip("/"), args.split_files).write.mode("errorifexists").parquet(args.out)
         return
     if args.job == "fit-labeler":
         spark = SparkSession.builder.appName("sentimill-fit-labeler").getOrCreate()
@@ -147,11 +149,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sentimill-{args.job}").getOrCreate()
     out = args.out.rstrip("/")
     if args.job == "keyword":
-        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset, csv=args.csv, model_path=f"{out}/model")
+        report = keyword_sentiment_job(spark, args.feed, f"{out}/predictions", args.pos, args.neg, preset, csv=args.csv, model_path=f"{out}/model", split_files=args.split_files)
     else:
         report = nlp_sentiment_job(
             spark, args.feed, args.corpus, f"{out}/predictions", preset,
-            rejects_path=f"{out}/rejects", csv=args.csv, model_path=f"{out}/model",
+            rejects_path=f"{out}/rejects", csv=args.csv, model_path=f"{out}/model", split_files=args.split_files,
         )
     report.write.mode("errorifexists").parquet(f"{out}/report")
     spark.read.parquet(f"{out}/report").orderBy("split").show(truncate=False)

@@ -61,9 +61,12 @@ def keyword_sentiment_job(
     preset: Preset = KEYWORD_PRESET,
     csv: bool = False,
     model_path: str | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """Keyword variant over a feed table of CSV lines (``line_id``, ``line``), or over CSV files if ``csv``.
 
+    ``split_files`` shares large CSV files among tasks.
+
     Valid seven-field records are the input; the keyword sets are balanced,
     labeled by the positive keyword and stripped of both keywords; tokens are
     hashed into ``preset.num_features`` buckets; rows split by a digest of the
@@ -72,7 +75,7 @@ def keyword_sentiment_job(
     is given, the trees; returns one report row per split.
     """
     if csv:
-        records = _csv_messages(csv_files.read_typed_csv(spark, feed_path), "text")
+        records = _csv_messages(csv_files.read_typed_csv(spark, feed_path, split_files=split_files), "text")
     else:
         records = feed.typed_records(spark.read.parquet(feed_path), keep=("line_id", "line"))
         records = records.select(F.md5(F.col("line")).alias("_split_key"), "line_id", "text")
@@ -94,6 +97,7 @@ def nlp_sentiment_job(
     rejects_path: str | None = None,
     csv: bool = False,
     model_path: str | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """NLP variant: label feed messages with the labeler fitted on the corpus, then train.
 
@@ -102,10 +106,11 @@ def nlp_sentiment_job(
     null verdict are rejected, counted and, when ``rejects_path`` is given,
     written there with their reason. The features are the raw text split at
     spaces (not the labeler's tokens), hashed into ``preset.num_features``
-    buckets. No balancing. The trees are saved to ``model_path``, if given. If ``csv``, feed and corpus are folders of headerless CSV files.
+    buckets. No balancing. The trees are saved to ``model_path``, if given. If ``csv``, feed
+    and corpus are folders of headerless CSV files; ``split_files`` shares large feed files among tasks.
     """
     if csv:
-        records = _csv_messages(csv_files.read_untyped_csv(spark, feed_path, fields=7), "_c2")
+        records = _csv_messages(csv_files.read_untyped_csv(spark, feed_path, fields=7, split_files=split_files), "_c2")
         phrases = csv_files.rename_columns(csv_files.read_untyped_csv(spark, corpus_path, fields=2), ["train_text", "train_sentiment"])
     else:
         parsed = feed.parse_lines(spark.read.parquet(feed_path))

@@ -52,7 +52,10 @@ def score_messages(messages: DataFrame, model_path: str) -> DataFrame:
     return predicted.withColumn("prediction", F.when(F.col("text").isNotNull(), F.col("prediction")))
 
 
-def score_csv(spark: SparkSession, messages_path: str, model_path: str) -> DataFrame:
-    """tweet_id, score, final_sentiment and prediction of the messages in headerless CSV files of the seven typed columns."""
-    messages = csv_files.read_typed_csv(spark, messages_path).select("tweet_id", "text")
+def score_csv(spark: SparkSession, messages_path: str, model_path: str, split_files: bool = False) -> DataFrame:
+    """tweet_id, score, final_sentiment and prediction of the messages in headerless CSV files of the seven typed columns.
+
+    ``split_files`` shares large files among tasks.
+    """
+    messages = csv_files.read_typed_csv(spark, messages_path, split_files=split_files).select("tweet_id", "text")
     return score_messages(messages, model_path).select("tweet_id", "score", "final_sentiment", "prediction")

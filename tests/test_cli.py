@@ -37,3 +37,14 @@ def test_stream_from_the_command_line(spark, small_dir, scratch):
     main(["stream", "keyword-counts", "--source", f"{scratch}/source/*", "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"])
     row = jobs.read_latest(spark, f"{scratch}/out", "n_pos bigint, n_neg bigint, n_both bigint, n_min bigint").first()
     assert row["n_pos"] > 0 and row["n_min"] == min(row["n_pos"], row["n_neg"])
+
+
+def test_train_and_score_csv_files(spark, small_dir, scratch):
+    from sentimill.sources.csv_files import TWEET_CSV_SCHEMA, write_headerless_csv
+
+    tweets = spark.read.parquet(f"{small_dir}/tweets.parquet").select(*TWEET_CSV_SCHEMA.names)
+    write_headerless_csv(tweets, f"{scratch}/tweets")
+    write_headerless_csv(spark.read.parquet(f"{small_dir}/sentiment_phrases.parquet"), f"{scratch}/phrases")
+    main(["train", "--tweets", f"{scratch}/tweets", "--corpus", f"{scratch}/phrases", "--model", f"{scratch}/model"])
+    main(["score", "--tweets", f"{scratch}/tweets", "--model", f"{scratch}/model", "--out", f"{scratch}/scores", "--split-files"])
+    assert spark.read.parquet(f"{scratch}/scores").count() == tweets.count()
