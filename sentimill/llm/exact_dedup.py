@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import LOWER, UPPER, located, small_side
+from sentimill.llm.tables import LOWER, UPPER, located, small_side, unused
 from sentimill.storage import new_location, stored
 
 # State on disk, without reserving space ahead: a store per partition would claim megabytes while empty.
@@ -79,8 +79,8 @@ def find_copies(
     other columns are ignored. ``digest`` maps the normalised text to a binary key.
     """
     spark = docs.sparkSession
-    placed = located(docs)
-    rows = placed.select(F.col(id).alias("id"), F.col("_place").alias("place"), digest(normalised(text)).alias("digest"))
+    placed = located(docs.select(F.col(id).alias("id"), F.col(text).alias("text")))
+    rows = placed.select("id", F.col("_place").alias("place"), digest(normalised("text")).alias("digest"))
     folder = new_location(spark, "fingerprints")
     rows.write.parquet(folder)
     rows = spark.read.schema(rows.schema).parquet(folder)
@@ -88,7 +88,7 @@ def find_copies(
 
     # Full texts of every hit, compared by grouping: copies collapse before the shuffle.
     hits = stored(rows.join(groups.where("group_size > 1").select("digest"), "digest", "left_semi"), "copy-hits")
-    bodies = placed.select(F.col("_place").alias("place"), normalised(text).alias("body"))
+    bodies = placed.select(F.col("_place").alias("place"), normalised("text").alias("body"))
     hits = bodies.join(small_side(hits), "place")
     texts = hits.groupBy("digest", "body").agg(F.max(F.struct("id", "place")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
     clashing = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
@@ -109,5 +109,6 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of equal texts; columns and texts unchanged."""
-    dropped = find_copies(docs, id=id, text=text).where(~F.col("kept")).select(F.col("place").alias("_place"))
-    return located(docs).join(small_side(stored(dropped, "copies-dropped")), "_place", "left_anti").select(*docs.columns)
+    place = unused(docs, "_place")
+    dropped = find_copies(docs, id=id, text=text).where(~F.col("kept")).select(F.col("place").alias(place))
+    return located(docs, place).join(small_side(stored(dropped, "copies-dropped")), place, "left_anti").select(*docs.columns)

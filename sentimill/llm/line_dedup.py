@@ -19,19 +19,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, small_side
+from sentimill.llm.tables import located, small_side, unused
 from sentimill.storage import stored
 
 SPREAD = 2
 OWN_CHUNK = 20
 PASSAGE = 50
+# Characters for each space beyond which a script is taken to write without them.
+UNSPACED = 12
 # A line's number is that of its chunk times this, plus its place in the chunk.
 _LINES = 1 << 31
 
 
 def _words(line: Column) -> Column:
-    """Number of pieces into which spaces part the line."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    """Number of words: pieces between spaces, or pairs of characters in scripts that write without spaces.
+
+    Such a line is long for its number of spaces, and most of its characters take three bytes.
+    """
+    length = F.length(line)
+    pieces = length - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.when((F.octet_length(line) > 2 * length) & (length > UNSPACED * pieces), F.shiftright(length, 1)).otherwise(pieces)
 
 
 def chunks_of(text: Column) -> Column:
@@ -75,12 +82,12 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
     the removed lines. They replace columns of the same name. Null and empty texts stay as they are; an empty table
     gives no rows. ``docs`` must come from files.
     """
-    placed = located(docs).withColumn("_chunks", chunks_of(F.col(text)))
+    placed = located(docs.select(F.col(id).alias("id"), F.col(text).alias("text"))).withColumn("_chunks", chunks_of(F.col("text")))
     lines = F.flatten(F.transform("_chunks", lambda chunk, at: F.transform(chunk, lambda line, i: _unit(at, i, F.lit(1), line))))
     wholes = F.transform("_chunks", lambda chunk, at: _unit(at, F.lit(0), F.size(chunk), F.array_join(chunk, "\n")))
     # Lines come first, so that ``nth`` counts a document's lines that are not blank.
     units = F.concat(F.filter(lines, _filled), F.filter(wholes, lambda unit: (unit["n_lines"] > 1) & _filled(unit)))
-    chunks = placed.select(F.col(id).alias("id"), "_place", F.posexplode(units).alias("nth", "unit")).select("*", "unit.*")
+    chunks = placed.select("id", "_place", F.posexplode(units).alias("nth", "unit")).select("*", "unit.*")
     spot = F.struct(F.col("id").isNull().alias("last"), "id", "_place", "at")
     chunks = chunks.select(spot.alias("spot"), "nth", "n_lines", "body")
     chunks = chunks.withColumn("words", _words(F.col("body")) + F.col("n_lines") - 1)
@@ -113,13 +120,16 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -
 
     new = ("n_chunks", "n_removed", "first_in")
     others = [c for c in docs.columns if c not in new]
-    joined = located(docs.select(*others)).join(small_side(removed, 200_000), "_place", "left").withColumn("_chunks", chunks_of(F.col(text)))
-    numbers = F.flatten(F.transform("_chunks", lambda chunk, at: F.transform(chunk, lambda _, i: at.cast("long") * _LINES + i)))
-    left = F.transform(F.array_except(numbers, "_removed"), lambda n: F.get(F.get("_chunks", _chunk_of(n)), (n % _LINES).cast("int")))
-    cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    place, found, chunked = (unused(docs, name) for name in ("_place", "_found", "_chunks"))
+    removed = removed.select(F.col("_place").alias(place), F.struct("_removed", "first_in").alias(found))
+    joined = located(docs.select(*others), place).join(small_side(removed, 200_000), place, "left").withColumn(chunked, chunks_of(F.col(text)))
+    numbers = F.flatten(F.transform(chunked, lambda chunk, at: F.transform(chunk, lambda _, i: at.cast("long") * _LINES + i)))
+    gone = F.col(f"{found}._removed")
+    left = F.transform(F.array_except(numbers, gone), lambda n: F.get(F.get(chunked, _chunk_of(n)), (n % _LINES).cast("int")))
+    cleaned = F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     return joined.select(
         *[cleaned.alias(text) if c == text else F.col(c) for c in others],
-        F.coalesce(F.size("_chunks"), F.lit(0)).alias("n_chunks"),
-        F.coalesce(F.size(F.array_distinct(F.transform("_removed", _chunk_of))), F.lit(0)).alias("n_removed"),
-        F.coalesce("first_in", F.array().cast(joined.schema["first_in"].dataType)).alias("first_in"),
+        F.coalesce(F.size(chunked), F.lit(0)).alias("n_chunks"),
+        F.coalesce(F.size(F.array_distinct(F.transform(gone, _chunk_of))), F.lit(0)).alias("n_removed"),
+        F.coalesce(f"{found}.first_in", F.array().cast(removed.schema[found].dataType["first_in"].dataType)).alias("first_in"),
     )

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from sentimill.llm.arrays import NON_SPACE, byte_slices, find_words, mix, window_hashes, word_hashes
 from sentimill.llm.components import connected_components
-from sentimill.llm.tables import located, map_texts, small_side
+from sentimill.llm.tables import located, map_texts, small_side, unused
 from sentimill.storage import stored
 
 BANDS, ROWS = 28, 5
@@ -175,7 +175,7 @@ def find_near_copies(
     are ignored. ``docs`` must come from files.
     """
     keep = docs.schema[id]
-    placed = located(docs).select(F.col(id).alias("id"), F.col("_place").alias("place"), F.col(text).alias("text"))
+    placed = located(docs.select(F.col(id).alias("id"), F.col(text).alias("text"))).select("id", F.col("_place").alias("place"), "text")
     signed = stored(map_texts(placed, "text", ["id", "place"], _SIGNATURE, lambda t: _signatures(t, shingle)), "minhash")
     sets = ["n_shingles", "set_a", "set_b"]
     usable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
@@ -206,6 +206,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document left of each group of near copies; columns and texts unchanged."""
+    place = unused(docs, "_place")
     found = find_near_copies(docs, id=id, text=text, shingle=shingle, percent=percent)
-    dropped = stored(found.where(~F.col("kept")).select(F.col("place").alias("_place")), "near-copies")
-    return located(docs).join(small_side(dropped), "_place", "left_anti").select(*docs.columns)
+    dropped = stored(found.where(~F.col("kept")).select(F.col("place").alias(place)), "near-copies")
+    return located(docs, place).join(small_side(dropped), place, "left_anti").select(*docs.columns)

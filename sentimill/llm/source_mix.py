@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentimill.llm.tables import located, small_side
+from sentimill.llm.tables import located, small_side, unused
 from sentimill.storage import stored
 
 WEIGHTS = (3, 1, 2)
@@ -120,11 +120,12 @@ def mix_sources(
     """
     size = F.col("size")
     shift = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(size, F.lit(1)))) - 11))
-    sized = located(docs).select(
-        F.col(id).alias("id"),
+    given = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sized = located(given).select(
+        "id",
         F.col("_place").alias("place"),
-        F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source))).alias("key"),
-        count_words(F.col(text)).alias("size"),
+        F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("key"),
+        count_words(F.col("text")).alias("size"),
     )
     sized = stored(sized.withColumn("band", (F.floor(size / shift) * shift).cast("long")), "sized-documents")
 
@@ -153,6 +154,7 @@ def mix_sources(
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as ``mixed`` says, numbered by ``copy`` from 1."""
-    copies = mixed.where("copies > 0").select(F.col("place").alias("_place"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies"))
+    place, numbers = unused(docs, "_place"), unused(docs, "_copies")
+    copies = mixed.where("copies > 0").select(F.col("place").alias(place), F.sequence(F.lit(1), F.col("copies").cast("int")).alias(numbers))
     columns = [c for c in docs.columns if c != "copy"]
-    return located(docs).join(small_side(stored(copies, "copies")), "_place").select(*columns, F.explode("_copies").alias("copy"))
+    return located(docs, place).join(small_side(stored(copies, "copies")), place).select(*columns, F.explode(numbers).alias("copy"))

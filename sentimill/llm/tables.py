@@ -64,6 +64,14 @@ def map_texts(
     return renamed.mapInArrow(run, schema)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` bears it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def located(docs: DataFrame, name: str = "_place") -> DataFrame:
     """``docs`` with the place of each row in its files, which tells rows apart even when ids repeat.
 
