@@ -1,5 +1,5 @@
-"""Physical plans stay in the JVM, prune and push down at the scan, and never
-window over a whole table in one task."""
+"""Physical plans stay in the JVM, but for the search for topics, prune and push down
+at the scan, and never window over a whole table in one task."""
 
 from __future__ import annotations
 
@@ -19,6 +19,9 @@ QUERIES = [
     reading.csv_drop_malformed, reading.dedupe_tweets, saved_runs.evaluate_saved_runs,
 ]
 
+# These read each text once with an automaton, on Arrow batches.
+TOPIC_SEARCHES = (keywords.topic_share, labeler.topic_share_nlp)
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -28,7 +31,8 @@ def _plan(df) -> str:
 def test_no_python_and_no_global_window(spark, mid_dir, query):
     plan = _plan(query(spark, mid_dir))
     for node in PYTHON_NODES:
-        assert node not in plan
+        searches = int(query in TOPIC_SEARCHES and node == "ArrowEvalPython")
+        assert plan.count(node) == searches
     # A window node with an empty partition list would sort a whole input in one task.
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
@@ -43,6 +47,7 @@ def test_filter_and_columns_reach_the_scan(spark, mid_dir):
     assert "ReadSchema: struct<tweet_id:bigint,text:string>" in plan
 
 
-def test_topics_are_broadcast(spark, mid_dir):
-    plan = _plan(keywords.topic_share(spark, mid_dir))
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+@pytest.mark.parametrize("query", TOPIC_SEARCHES, ids=[q.__name__ for q in TOPIC_SEARCHES])
+def test_topics_are_not_matched_one_by_one(spark, mid_dir, query):
+    plan = _plan(query(spark, mid_dir))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
