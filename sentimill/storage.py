@@ -43,12 +43,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     Later jobs then read finished rows: a lost executor costs no recomputation,
     what was parsed once is not parsed again, and joins know the table's size.
+    The table lasts as long as the application; what should outlive it is written
+    by the caller.
     """
     folder = new_location(df.sparkSession, purpose)
     df.write.parquet(folder)
+    _remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, which this application has just made, when the application ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
 
