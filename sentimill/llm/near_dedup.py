@@ -7,10 +7,11 @@
 3. Classes that share a bucket are joined to the smallest of it, never to each
    other. The components of that graph hold every pair that shares a bucket.
 4. Within a component, packed signatures are compared by counting equal bits,
-   corrected for minima that agree in two bits by chance. What may reach the
-   threshold is compared on the full sets. Large components are cut into blocks,
-   and each pair of blocks is a task of its own; only a spanning forest of the
-   links found leaves a task.
+   corrected for minima that agree in two bits by chance. Large components are cut
+   into blocks, and each pair of blocks is a task of its own.
+5. Texts are fetched only for classes that may reach the threshold with another of
+   their pair of blocks, and compared on the full sets. Only a spanning forest of
+   the links found leaves a task.
 
 Two sets of similarity 0.85 share no bucket with a probability of 1e-7, two of
 0.8 with one of 2e-5. The bit estimate lets through all that lies less than
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +36,8 @@ from sentimill.storage import stored
 
 BANDS, ROWS = 28, 5
 MARGIN = 0.25
-# Classes per block; a task holds two blocks of texts.
-BLOCK = 1024
+# Classes per block, and their shingles; a task holds at most two blocks of texts.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 # Shingles compared at once, as columns of a matrix.
 COLUMNS = 4096
 
@@ -123,7 +125,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[row[a:b], column[a:b] - first] = 1
         total += part @ part.T
-    return total
+    return total.astype(np.float64)
 
 
 def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -142,12 +144,29 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
+def _maybe_linked(table: pa.Table, percent: int) -> np.ndarray:
+    """Which rows of one pair of blocks their signatures do not tell apart, as a symmetric matrix.
+
+    Rows of the same block are compared only where the block is paired with itself.
+    """
+    bits = pc.list_flatten(table.column("bits")).to_numpy().reshape(table.num_rows, -1).view(np.uint64)
+    near = estimated_similarity(bits, bits) >= percent / 100 - MARGIN
+    if table.column("low")[0] != table.column("high")[0]:
+        own = table.column("own").to_numpy()
+        near &= own[:, None] != own[None, :]
+    np.fill_diagonal(near, False)
+    return near
+
+
+def _candidates(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of one pair of blocks that may be linked to another."""
+    return table.filter(pa.array(_maybe_linked(table, percent).any(1)))
+
+
 def _links(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Spanning links of one pair of blocks."""
     nodes = table.column("node")
-    bits = np.stack([np.asarray(x, np.int64) for x in table.column("bits").to_pylist()]).view(np.uint64)
-    near = estimated_similarity(bits, bits) >= percent / 100 - MARGIN
-    np.fill_diagonal(near, False)
+    near = _maybe_linked(table, percent)
     rows = np.flatnonzero(near.any(1))
     edges = []
     if len(rows):
@@ -186,14 +205,17 @@ def find_near_copies(
     centres = buckets.groupBy("band").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     clusters = connected_components(buckets.join(centres, "band").select("node", "centre"))
 
-    sized = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = stored(classes.select("node", "place", "bits").join(clusters.join(sized, "component"), "node"), "near-candidates")
-    texts = placed.select("place", "text").join(small_side(members), "place")
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    paired = texts.select("component", "node", "bits", "text", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    paired = paired.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    members = stored(classes.select("node", "place", "bits", "n_shingles").join(clusters, "node"), "cluster-members")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sized = members.groupBy("component").agg(blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    paired = members.join(sized, "component").select("component", "node", "place", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = paired.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "place", "bits")
+    pair = ["component", "low", "high"]
+    near = stored(paired.groupBy(*pair).applyInArrow(lambda t: _candidates(t, percent), paired.schema), "near-candidates")
+    texts = placed.select("place", "text").join(small_side(near), "place")
     schema = T.StructType([T.StructField("a", keep.dataType), T.StructField("b", keep.dataType)])
-    links = paired.groupBy("component", "low", "high").applyInArrow(lambda t: _links(t, shingle, percent), schema)
+    links = texts.groupBy(*pair).applyInArrow(lambda t: _links(t, shingle, percent), schema)
     joined = connected_components(links)
 
     named = classes.select(*sets, "node").join(joined, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id"))
