@@ -4,7 +4,8 @@ The items' word windows, normalised and hashed, form a set that every task gets
 by broadcast. A task hashes each window of its documents, looks it up, compares
 the words behind a hit, and marks the words covered. Documents are never
 shuffled. When the items exceed ``ITEM_BYTES`` they are handled block by block,
-each in a further pass over the documents, so what is broadcast stays bounded.
+each in a further pass over the documents. Every pass but the last is stored and
+its windows are freed, so one block at a time is in memory.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from sentimill.llm.arrays import ALPHANUMERIC, Words, byte_slices, find_words, window_hashes, window_starts, word_hashes
 from sentimill.llm.tables import map_texts
+from sentimill.storage import stored
 
 WINDOW = 13
 # Item text broadcast in one pass, in characters; its window tables take about 30 times as much.
@@ -128,6 +130,9 @@ def find_contamination(
         found = map_texts(source, text, [*kept, *before], _FOUND, lambda texts, w=windows: _search(texts, w.value))
         if before:
             found = _merged(found, text).drop(*before)
+        if k < blocks - 1:
+            found = stored(found, "contamination-pass")
+            windows.destroy()
     return found.select(*[c for c in keep if c not in _FOUND.names], *_FOUND.names)
 
 
