@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.llm.tables import LOWER, UPPER
+from sentimill.storage import stored
 
-# Two-part suffixes under which names are registered.
-SECOND_LEVEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# Labels that, before a country's two letters, form a suffix under which names are registered (``co.uk``, ``com.cn``).
+REGISTRY_LABELS = (
+    "ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "gv", "id", "info", "ltd", "mil", "ne", "net", "nhs", "nom", "or", "org", "plc", "sch", "school",
+)
 
 
 def url_host(url: Column) -> Column:
@@ -32,13 +35,24 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def suffix_of(host: Column) -> Column:
+def suffix_of(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The part of a host below which names are registered.
+
+    This is the longest of ``suffixes`` that the host ends in; else a registry
+    label with a country's two letters; else the last label.
+    """
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*SECOND_LEVEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    found = F.when(two.rlike(rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z][a-z]$"), two).otherwise(F.substring_index(host, ".", -1))
+    for size in sorted({s.count(".") + 1 for s in suffixes}):
+        end = F.substring_index(host, ".", -size)
+        found = F.when(end.isin(*[s for s in suffixes if s.count(".") + 1 == size]), end).otherwise(found)
+    return found
 
 
-def domain_of(host: Column) -> Column:
-    return F.when(suffix_of(host).contains("."), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+def domain_of(host: Column, suffix: Column) -> Column:
+    """The registered name: the suffix and one label before it."""
+    before = F.substring(host, F.lit(1), F.length(host) - F.length(suffix) - 1)
+    return F.when(F.length(host) > F.length(suffix) + 1, F.concat_ws(".", F.substring_index(before, ".", -1), suffix)).otherwise(host)
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -71,16 +85,21 @@ def _agreement(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / max(share, 1e-3) - 1))
 
 
-def reputations(labelled: DataFrame, *, host: str = "host", bad: str = "bad", z: float = 1.645) -> DataFrame:
+def reputations(
+    labelled: DataFrame, *, host: str = "host", bad: str = "bad", z: float = 1.645, suffixes: Sequence[str] = ()
+) -> DataFrame:
     """One row per labelled host, domain and suffix: ``name``, ``n``, ``bad_share`` and its lower bound.
 
     ``labelled`` has one row per labelled page with ``bad`` 0 or 1; rows with a
     null label or an empty host are left out. Names without labels have no row. An
-    empty table gives no rows. ``z`` is the bound's distance in standard deviations.
+    empty table gives no rows. ``z`` is the bound's distance in standard deviations;
+    ``suffixes`` are public suffixes that the usual rule does not know. ``labelled``
+    is read once, to store its counts per host.
     """
     pages = labelled.select(F.col(host).alias("host"), F.col(bad).cast("double").alias("bad")).where("host <> ''").dropna()
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
-    hosts = hosts.select(suffix_of(F.col("host")).alias("suffix"), domain_of(F.col("host")).alias("domain"), "host", "n", "bad")
+    hosts = hosts.withColumn("suffix", suffix_of(F.col("host"), suffixes)).withColumn("domain", domain_of(F.col("host"), F.col("suffix")))
+    hosts = stored(hosts, "host-counts")
     total = hosts.agg(F.sum("bad") / F.sum("n")).first()[0]
     parents = None
     found = []
@@ -97,7 +116,7 @@ def reputations(labelled: DataFrame, *, host: str = "host", bad: str = "bad", z:
         deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + strength + 1))
         found.append(groups.select(F.lit(level).alias("level"), F.col(level).alias("name"), "n", "bad_share", (F.col("bad_share") - z * deviation).alias("bound")))
         parents = groups.select(level, F.col("bad_share").alias("prior"))
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    return stored(found[0].unionByName(found[1]).unionByName(found[2]), "reputations")
 
 
 def judge_urls(
@@ -108,19 +127,22 @@ def judge_urls(
     url: str = "url",
     keep: Sequence[str] | None = None,
     limit: float = 0.5,
+    suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """``keep`` (default: all columns) of every page with ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     A fitting rule decides; else the reputation of the host, or of the nearest
     level above it that has labels; ``allow`` where nothing is known, as for a null
-    url or one without a host. The new columns replace columns of the same name.
+    url or one without a host. ``suffixes`` as in ``reputations``. The new columns
+    replace columns of the same name.
     """
     keep = list(pages.columns if keep is None else keep)
-    known = reputations(labelled)
+    known = reputations(labelled, suffixes=suffixes)
     bounds = {level: known.where(F.col("level") == level).select(F.col("name").alias(f"_{level}"), F.struct("bad_share", "bound").alias(f"_{level}_known")) for level in ("host", "domain", "suffix")}
     new = ("host", "path", "rule", "verdict", "bad_share")
     judged = pages.select(*[F.col(c).alias(f"k_{c}") for c in keep if c not in new], url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    judged = judged.withColumns({"_host": F.col("host"), "_domain": domain_of(F.col("host")), "_suffix": suffix_of(F.col("host"))})
+    judged = judged.withColumns({"_host": F.col("host"), "_suffix": suffix_of(F.col("host"), suffixes)})
+    judged = judged.withColumn("_domain", domain_of(F.col("host"), F.col("_suffix")))
     for level, table in bounds.items():
         judged = judged.join(table, f"_{level}", "left")
     judged = judged.withColumn("_known", F.coalesce("_host_known", "_domain_known", "_suffix_known"))

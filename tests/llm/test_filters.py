@@ -76,6 +76,29 @@ def test_url_rules_and_reputation(spark):
     assert {r["verdict"] for r in host_reputation.judge_urls(pages, labelled.limit(0), []).collect()} == {"allow"}
 
 
+def test_registered_names_and_shrunken_shares(spark):
+    # Hosts made up for the test.
+    hosts = {
+        "a.b.shop.com.cn": ("com.cn", "shop.com.cn"), "com.cn": ("com.cn", "com.cn"), "x.test.co.uk": ("co.uk", "test.co.uk"), "www.test.net": ("net", "test.net"),
+        "test.de": ("de", "test.de"), "localhost": ("localhost", "localhost"), "me.pages.test.io": ("pages.test.io", "me.pages.test.io"), "": ("", ""),
+    }
+    suffix = host_reputation.suffix_of(F.col("host"), ["pages.test.io"])
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", suffix, host_reputation.domain_of(F.col("host"), suffix))
+    assert {r[0]: (r[1], r[2]) for r in rows.collect()} == hosts
+
+    # Fifty bad shops say nothing about the university beside them.
+    labelled = spark.createDataFrame([(f"shop{i}.com.cn", 1) for i in range(50)] + [("university.com.cn", 0)] * 40 + [("test.org", 0)] * 60, "host string, bad int")
+    pages = spark.createDataFrame([(1, "http://www.university.com.cn/")], "page_id long, url string")
+    assert host_reputation.judge_urls(pages, labelled, []).first()["verdict"] == "allow"
+
+    # Suffix and domain stand at one half with a prior of 10 pages. Hosts that differ as much as they can lean on it by one page.
+    known = host_reputation.reputations(spark.createDataFrame([("a.test.org", 1), ("b.test.org", 0)] * 10, "host string, bad int"), z=2.0)
+    found = {r["name"]: (r["bad_share"], r["bound"]) for r in known.collect()}
+    want = {"org": (0.5, 31), "test.org": (0.5, 31), "a.test.org": (10.5 / 11, 12), "b.test.org": (0.5 / 11, 12)}
+    assert found.keys() == want.keys()
+    assert all(np.allclose(found[name], (share, share - 2 * np.sqrt(share * (1 - share) / n))) for name, (share, n) in want.items())
+
+
 def test_automaton_accepts_substrings_and_phrases_are_longest_matches():
     sample = b"abracadabra cab bad"
     moves = language_id.suffix_automaton(sample)
