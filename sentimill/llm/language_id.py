@@ -27,6 +27,8 @@ from sentimill.llm.tables import map_texts
 
 # Letters of labelled text per language, taken in pieces from that many documents.
 SAMPLE_LETTERS, SAMPLE_DOCUMENTS = 40_000, 200
+# Bound on the parsing table that every task gets; with very many languages each has a smaller sample.
+TABLE_BYTES = 512 << 20
 STRETCH = 4096
 UNKNOWN = "und"
 
@@ -145,7 +147,7 @@ def identify_language(
     """``keep`` (default: all columns) of every document with ``lang_pred`` and ``score``.
 
     Learns from the rows of ``labelled`` that have a text and a language, of which
-    it takes a bounded sample; ties go to the first language by name. ``score`` is
+    it takes a bounded sample, an equal share of each piece drawn; ties go to the first language by name. ``score`` is
     the language's probability among those learned. A null text or one without a
     letter gets ``und`` and 0, as does every text when nothing is labelled. The new
     columns replace columns of the same name.
@@ -155,18 +157,18 @@ def identify_language(
     piece = -(-SAMPLE_LETTERS // SAMPLE_DOCUMENTS)
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - 2 * piece) / 2)).cast("int")
     sampled = sample_per_label(rows.select("lang", F.substring("text", middle, F.lit(2 * piece)).alias("piece")), "lang", "piece", SAMPLE_DOCUMENTS)
-    by_language: dict[str, list[str]] = {}
-    for row in sorted(sampled.collect()):
-        by_language.setdefault(row["lang"], []).append(row["piece"])
+    by_language: dict[str, list[bytes]] = {}
+    for row in sorted(sampled.distinct().collect()):
+        data = np.frombuffer(row["piece"].encode(), np.uint8)
+        by_language.setdefault(row["lang"], []).append(letters_of(data, np.array([0, len(data)]))[0].tobytes())
     languages = sorted(by_language)
     columns = [c for c in keep if c not in _PREDICTED.names]
     if not languages:
         return docs.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    samples = []
-    for name in languages:
-        joined = np.frombuffer(" ".join(by_language[name]).encode(), np.uint8)
-        letters, _ = letters_of(joined, np.array([0, len(joined)]))
-        samples.append(letters[:SAMPLE_LETTERS].tobytes())
+    # A letter makes at most two states, each with four bytes per symbol.
+    symbols = len(set().union(*(part for parts in by_language.values() for part in parts))) + 2
+    room = min(SAMPLE_LETTERS, TABLE_BYTES // (8 * symbols * len(languages)))
+    samples = [b" ".join(part[: -(-room // len(parts)) - 1] for part in parts) for _, parts in sorted(by_language.items())]
     shared = docs.sparkSession.sparkContext.broadcast(parsing_table(samples))
     cost = math.log(max(2, max(map(len, samples))))
     source = docs.select(*columns, F.lower(text).alias("_lowered"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_written"))

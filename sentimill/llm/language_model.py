@@ -13,8 +13,9 @@ forward recursion over the whole text.
 
 * Word counts: each task counts its words, a shuffle sums them.
 * Baum-Welch: each task runs forward and backward over its texts, in stretches of
-  ``STRETCH`` tokens, and sends expected counts, one row per ending. All training
-  texts take part in each of ``PASSES`` passes; they start from a model of a bounded sample.
+  ``STRETCH`` tokens that overlap by one, and sends expected counts, one row per
+  ending. All training texts take part in each of ``PASSES`` passes. They start from
+  a model of about ``SAMPLE_TEXTS`` excerpts of ``SAMPLE_TOKENS`` tokens, 6 MB at most.
 * Scores: words seen at least once in 2**20 tokens, at most a million, are looked
   up in the task; all rarer ones are joined to the counts.
 """
@@ -37,7 +38,7 @@ STATES = 8
 CLASSES = 2048
 STRETCH = 32
 PASSES = 3
-SAMPLE_TEXTS, SAMPLE_PASSES = 1500, 25
+SAMPLE_TEXTS, SAMPLE_TOKENS, SAMPLE_PASSES = 1500, 1024, 25
 
 # The end token: its own ending, and a hash no word is likely to have.
 END, END_HASH = CLASSES, np.uint64(0x0123456789ABCDEF)
@@ -74,13 +75,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings[first].astype(np.int32)), pa.array(n)], ["word", "ending", "n"])
 
 
-def expected_counts(stretches: np.ndarray, model: tuple) -> np.ndarray:
-    """Baum-Welch counts of rows of tokens, padded with END + 1: endings by state, then transitions, then starts."""
+def expected_counts(stretches: np.ndarray, opening: np.ndarray, model: tuple) -> np.ndarray:
+    """Baum-Welch counts of rows of tokens, padded with END + 1: endings by state, then transitions, then starts.
+
+    ``opening`` marks the rows that begin a text. The others begin with the last
+    token of the row before, in a state as frequent as it is in the long run; only
+    the step from that token on is counted.
+    """
     start, move, emit = model
+    usual = np.linalg.matrix_power(move.astype(np.float64), 64).mean(0).astype(move.dtype)
     padded = np.vstack([emit, np.ones((1, STATES), np.float32)])
     seen = [padded[column] for column in stretches.T]
     forward, scales = [], []
-    state = start * seen[0]
+    state = np.where(opening[:, None], start, usual) * seen[0]
     for t in range(len(seen)):
         if t:
             state = (state @ move) * seen[t]
@@ -92,8 +99,9 @@ def expected_counts(stretches: np.ndarray, model: tuple) -> np.ndarray:
     backward = np.ones_like(state)
     real = stretches <= END
     for t in range(len(seen) - 1, -1, -1):
-        posterior = (forward[t] * backward)[real[:, t]]
-        codes = stretches[real[:, t], t]
+        counted = real[:, t] if t else opening
+        posterior = (forward[t] * backward)[counted]
+        codes = stretches[counted, t]
         for k in range(STATES):
             totals[: END + 1, k] += np.bincount(codes, posterior[:, k], END + 1)
         ahead = seen[t] * backward / scales[t]
@@ -105,13 +113,14 @@ def expected_counts(stretches: np.ndarray, model: tuple) -> np.ndarray:
     return totals
 
 
-def in_stretches(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' tokens cut into rows of ``STRETCH``, the last of each text padded."""
-    rows = -(-np.diff(bounds) // STRETCH)
+def in_stretches(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' tokens in rows of ``STRETCH`` that overlap by one, the last of each text padded; and which rows begin a text."""
+    step = STRETCH - 1
+    rows = np.maximum(1, -(-(np.diff(bounds) - 1) // step))
     text = np.repeat(np.arange(len(rows)), rows)
-    first = bounds[:-1][text] + (np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)) * STRETCH
-    at = first[:, None] + np.arange(STRETCH)
-    return np.where(at < bounds[1:][text][:, None], codes[np.minimum(at, len(codes) - 1)], END + 1)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)
+    at = (bounds[:-1][text] + number * step)[:, None] + np.arange(STRETCH)
+    return np.where(at < bounds[1:][text][:, None], codes[np.minimum(at, len(codes) - 1)], END + 1), number == 0
 
 
 def updated(totals: np.ndarray) -> tuple:
@@ -122,7 +131,7 @@ def updated(totals: np.ndarray) -> tuple:
     return tuple(x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0)))
 
 
-def _blocks(codes: list[bytes], size: int = 1 << 18) -> Iterator[np.ndarray]:
+def _blocks(codes: list[bytes], size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stretches of coded texts, about ``size`` tokens at a time."""
     part, total = [], 0
     for k, code in enumerate(codes):
@@ -137,12 +146,12 @@ def first_model(codes: list[bytes]) -> tuple:
     """Baum-Welch on a sample, from states that differ by chance and rarely change."""
     rng = np.random.default_rng(5)
     emit = rng.uniform(0.5, 1.5, (END + 1, STATES))
-    for block in _blocks(codes):
+    for block, _ in _blocks(codes):
         emit *= 1 + np.bincount(block[block <= END], minlength=END + 1)[:, None]
     move = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
     model = tuple(x.astype(np.float32) for x in (np.full(STATES, 1 / STATES), move, emit / emit.sum(0)))
     for _ in range(SAMPLE_PASSES if codes else 0):
-        model = updated(sum(expected_counts(block, model) for block in _blocks(codes)))
+        model = updated(sum(expected_counts(*block, model) for block in _blocks(codes)))
     return model
 
 
@@ -213,7 +222,11 @@ def score_texts(docs: DataFrame, training: Column, *, text: str = "text", keep:
     coded = stored(map_texts(learned, text, [], _CODED, _codes), "coded-texts")
     n_texts = coded.count()
     draw = F.pmod(F.xxhash64("codes"), F.lit(1_000_003)) < F.lit(1_000_003 * SAMPLE_TEXTS // max(1, n_texts))
-    model = first_model(sorted(bytes(r[0]) for r in coded.where(draw).limit(2 * SAMPLE_TEXTS).collect()))
+    # Two bytes hold a token.
+    places = F.greatest(F.lit(1), F.length("codes") / 2 - (SAMPLE_TOKENS - 1)).cast("long")
+    first = (1 + 2 * F.pmod(F.xxhash64("codes", F.lit("excerpt")), places)).cast("int")
+    excerpts = coded.where(draw).select(F.substring("codes", first, F.lit(2 * SAMPLE_TOKENS))).distinct()
+    model = first_model(sorted(bytes(r[0]) for r in excerpts.limit(2 * SAMPLE_TEXTS).collect()))
     for _ in range(PASSES if n_texts else 0):
         model = _passed(coded, model)
 
@@ -255,7 +268,7 @@ def _passed(coded: DataFrame, model: tuple) -> tuple:
         totals = np.zeros((END + 2 + STATES + 1, STATES))
         for batch in batches:
             for block in _blocks(batch.column(0).to_pylist()):
-                totals += expected_counts(block, shared.value)
+                totals += expected_counts(*block, shared.value)
         columns = [pa.array(np.arange(len(totals), dtype=np.int32)), *[pa.array(np.ascontiguousarray(totals[:, k])) for k in range(STATES)]]
         yield pa.RecordBatch.from_arrays(columns, ["part", *[f"s{k}" for k in range(STATES)]])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -70,6 +71,31 @@ def test_forward_scores_equal_the_sum_over_all_paths():
         assert math.isclose(math.log10(state.sum()) - np.log10(endings[text]).sum(), score, rel_tol=1e-9)
 
 
+def test_expected_counts_equal_the_sum_over_all_paths(monkeypatch):
+    rng = np.random.default_rng(2)
+    k, end = language_model.STATES, language_model.END
+    start, move, emit = model = (rng.dirichlet(np.ones(k)), rng.dirichlet(np.ones(k), k), rng.dirichlet(np.ones(end + 1), k).T)
+    codes = np.array([3, 900, 3, end])
+    want = np.zeros((end + 2 + k + 1, k))
+    for path in itertools.product(range(k), repeat=len(codes)):
+        weight = start[path[0]] * math.prod(move[a, b] for a, b in itertools.pairwise(path)) * math.prod(emit[codes, path])
+        want[-1, path[0]] += weight
+        for code, state in zip(codes, path):
+            want[code, state] += weight
+        for a, b in itertools.pairwise(path):
+            want[end + 2 + a, b] += weight
+    got = language_model.expected_counts(*language_model.in_stretches(codes, np.array([0, 4])), model)
+    assert np.allclose(got, want / want[-1].sum())
+
+    # Cut into stretches, every token, step and start still counts once.
+    monkeypatch.setattr(language_model, "STRETCH", 4)
+    for sizes in ([1], [4, 5], [7, 8, 1, 23]):
+        codes = rng.integers(0, end, sum(sizes))
+        got = language_model.expected_counts(*language_model.in_stretches(codes, np.concatenate(([0], np.cumsum(sizes)))), model)
+        assert np.allclose(got[: end + 1].sum(1), np.bincount(codes, minlength=end + 1))
+        assert np.allclose([got[end + 2 : -1].sum(), got[-1].sum()], [sum(sizes) - len(sizes), len(sizes)])
+
+
 def test_word_frequencies_and_gain(table, odd_rows, monkeypatch):
     # Two vocabularies that never mix, so that states have something to learn.
     rows = odd_rows + [(100 + i, " ".join(f"{'xy'[i % 2]}{w}" for w in prose(i, 60).split()), "s", "x", "y") for i in range(200)]
