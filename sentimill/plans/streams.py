@@ -35,6 +35,15 @@ def stream_nb_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_nb_label(spark, out)
 
 
+def stream_accuracy_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the labeler errs by day of posting, measured by judgments that come later and may change."""
+    out, ckpt = _folders(spark, "stream-accuracy-watch")
+    tweets, judgments = (stream_table(spark, data_dir, name) for name in ("tweets", "human_labels"))
+    for query in jobs.start_accuracy_watch(tweets, judgments, labeler.fitted_weights(spark, data_dir), out, ckpt):
+        query.awaitTermination()
+    return jobs.read_accuracy_watch(spark, out)
+
+
 def stream_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeler's weights, kept current while labeled phrases arrive; no rows while no feature is frequent."""
     out, ckpt = _folders(spark, "stream-nb-fit")

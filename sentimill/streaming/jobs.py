@@ -28,6 +28,7 @@ from sentimill.operators.features import vectorize
 from sentimill.operators.keywords import keyword_counts
 from sentimill.operators.topics import topic_mentions
 from sentimill.plans.feed import QUARANTINE_COLUMNS, TYPED_COLUMNS, first_version_per_tweet, split_feed
+from sentimill.plans.judgments import consensus
 from sentimill.sources.versioned import VersionedTable
 from sentimill.storage import stored
 from sentimill.streaming.epochs import EpochLog
@@ -78,6 +79,50 @@ def read_nb_label(spark: SparkSession, out: str) -> DataFrame:
     return once_per_tweet(rows)
 
 
+# -- labeler accuracy ---------------------------------------------------------
+
+VERDICT_SCHEMA = "tweet_id bigint, day date, label int"
+JUDGMENT_SCHEMA = "label_id bigint, tweet_id bigint, annotator_id bigint, polarity string, labeled_at timestamp"
+
+
+def start_accuracy_watch(
+    tweets: DataFrame, judgments: DataFrame, weights: BayesWeights, out: str, checkpoint: str, trigger: dict | None = None
+) -> list:
+    """Two streams: the labeler's verdict on each new message, and people's judgments as they come.
+
+    Neither waits for the other, so a judgment may come before its message or weeks
+    after it, and both resume on their own after a stop.
+    """
+    verdicts, judged = (EpochLog(tweets.sparkSession, f"{out}/{name}") for name in ("verdicts", "judgments"))
+
+    def score(batch: DataFrame, epoch_id: int) -> None:
+        """Label one micro-batch of messages and commit it."""
+        scored = bayes.nb_predict(batch.dropDuplicates(["tweet_id"]), weights)
+        verdicts.write(scored.select("tweet_id", "day", bayes.polarity_label(F.col("final_sentiment")).alias("label")), epoch_id)
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    messages = tweets.where("text IS NOT NULL").select("tweet_id", "text", day.alias("day"))
+    judgments = judgments.select([c.split()[0] for c in JUDGMENT_SCHEMA.split(", ")])
+    sinks = {"verdicts": messages.writeStream.foreachBatch(score), "judgments": judgments.writeStream.foreachBatch(judged.write)}
+    return [
+        writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**(trigger or {"availableNow": True})).start()
+        for name, writer in sinks.items()
+    ]
+
+
+def read_accuracy_watch(spark: SparkSession, out: str) -> DataFrame:
+    """(day, n, errors, error_rate) by UTC day of posting, of the messages on which people agree so far.
+
+    Follows from all judgments that have arrived, so a changed one corrects its
+    message's day, and a tie takes the message out.
+    """
+    truth = consensus(EpochLog(spark, f"{out}/judgments").read_all(JUDGMENT_SCHEMA)).where("label IS NOT NULL")
+    verdicts = once_per_tweet(EpochLog(spark, f"{out}/verdicts").read_all(VERDICT_SCHEMA))
+    pairs = verdicts.join(truth.select("tweet_id", F.col("label").alias("truth")), "tweet_id")
+    days = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") != F.col("truth")).alias("errors"))
+    return days.withColumn("error_rate", F.col("errors") / F.col("n"))
+
+
 # -- labeler weights ----------------------------------------------------------
 
 @contextmanager

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from sentimill.operators import bayes
 from sentimill.operators.keywords import keyword_counts
 from sentimill.plans import feed as feed_plans
+from sentimill.plans import judgments, streams
 from sentimill.plans import keywords as keyword_plans
 from sentimill.sources.tables import read_table
 from sentimill.streaming import jobs
@@ -222,3 +224,31 @@ def test_hourly_counts_keep_every_row_of_unordered_files(spark, mid_dir, scratch
     got = jobs.read_upserts(spark, out, ["window_start"], "window_start timestamp, rows bigint, n_pos bigint, n_neg bigint")
     assert got.agg(F.sum("rows")).first()[0] == tweets.count()
     assert got.count() == tweets.select(F.date_trunc("hour", "created_at")).distinct().count()
+
+
+def test_accuracy_follows_changed_judgments(spark, scratch):
+    # Made-up messages and judgments. The second delivery comes after a stop, in the other order.
+    phrases = spark.createDataFrame([("good sun", "positive"), ("bad rain", "negative")] * 3, "train_text string, train_sentiment string")
+    weights = bayes.nb_fit(phrases)
+    first, second = datetime(2026, 3, 2, 23, 59, 59), datetime(2026, 3, 3)
+    tweets = [[(1, "good sun", first), (2, "bad rain", first), (5, None, first)], [(1, "good sun", first), (3, "unknown", second), (4, "good", second)]]
+    judged = [
+        [(1, 1, 7, "happy", first), (2, 2, 7, " Happy", first), (3, 3, 7, "sad", first), (4, 5, 7, "sad", first), (5, 99, 7, "sad", first)],
+        [(6, 2, 7, "sad", second), (7, 1, 8, "sad", second), (8, 4, 7, "sad", second)],
+    ]
+    schemas = {"tweets": "tweet_id long, text string, created_at timestamp", "judged": jobs.JUDGMENT_SCHEMA}
+    expected = [{(first.date(), 2, 1, 0.5)}, {(first.date(), 1, 0, 0.0), (second.date(), 2, 1, 0.5)}]
+    for arrived, people, result in zip(tweets, judged, expected, strict=True):
+        for name, rows in (("tweets", arrived), ("judged", people)):
+            spark.createDataFrame(rows, schemas[name]).write.mode("append").parquet(f"{scratch}/{name}")
+        sources = [spark.readStream.schema(schema).parquet(f"{scratch}/{name}") for name, schema in schemas.items()]
+        for _ in range(2):
+            for query in jobs.start_accuracy_watch(*sources, weights, f"{scratch}/out", f"{scratch}/checkpoint"):
+                query.awaitTermination()
+        assert {tuple(r) for r in jobs.read_accuracy_watch(spark, f"{scratch}/out").collect()} == result
+
+
+def test_daily_errors_add_up_to_the_labelers(spark, small_dir):
+    days = streams.stream_accuracy_watch(spark, small_dir).collect()
+    whole = judgments.labeling_vs_human(spark, small_dir).where("method = 'labeler'").first()
+    assert (sum(r["n"] for r in days), sum(r["errors"] for r in days)) == (whole["covered"], whole["errors"])
