@@ -1,13 +1,15 @@
-"""Gradient-boosted trees on hashed term-frequency vectors (Spark ML).
+"""Gradient-boosted trees on hashed term-frequency vectors.
 
-Training is Spark's distributed GBT learner: each tree level is one pass over
-the cached training vectors with per-partition histograms, so the data never
-gathers on the driver. Only the fitted ensemble (a few thousand nodes) does.
+``boosting`` grows the trees on the non-zero counts alone, one pass per tree level.
+The result is a Spark ML model, which scores, is saved and is loaded as any other.
+Only the fitted ensemble (a few thousand nodes) reaches the driver.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -16,11 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.config import Preset
+from sentimill.operators.boosting import Cells, Tree, boost
 from sentimill.operators.features import vectorize
 from sentimill.operators.metrics import split_summary
+from sentimill.storage import new_location, remove_at_exit
 
-# Training rows per task of the tree learner; small inputs still use every core.
-ROWS_PER_TASK = 1_000_000
+# Training rows of a task: no core gets fewer than the first number, no task more than the second.
+ROWS_PER_TASK = (2_000, 1_000_000)
+TREE_NODES = (
+    "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double, "
+    "leftChild int, rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
+)
 
 
 class MissingLabel(ValueError):
@@ -32,9 +40,6 @@ def gbt_classifier(preset: Preset, features_col: str = "features", label_col: st
 
     Learning rate 0.1, 32 bins, at least one row per leaf, minimum gain 0, no row
     or feature subsampling; only iterations, depth and seed come from the preset.
-    The learner checkpoints its running predictions every 10 iterations (to the
-    session's checkpoint folder) to bound lineage; node ids are recomputed per
-    level rather than cached, which costs less than the cache's extra passes.
     """
     return GBTClassifier(
         featuresCol=features_col,
@@ -49,30 +54,61 @@ def gbt_classifier(preset: Preset, features_col: str = "features", label_col: st
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
         seed=preset.seed,
-        cacheNodeIds=False,
-        checkpointInterval=10,
     )
 
 
 def fit_trees(train: DataFrame, preset: Preset, features_col: str = "features", label_col: str = "label") -> GBTClassificationModel:
     """Fit the ensemble on ``train``; both classes must be present.
 
-    The training rows are spread over at least as many partitions as the
-    cluster has cores (more for large inputs) and persisted for the learner's
-    passes, one per tree level.
+    Trees are the same however the rows are spread over partitions.
     """
     label = F.col(label_col).cast("double")
     data = train.select(features_col, label.alias(label_col))
     counts = data.agg(F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) == 0.0).alias("neg")).first()
     if not counts["pos"] or not counts["neg"]:
         raise MissingLabel(f"training split needs both labels 0 and 1, found {counts['pos']} and {counts['neg']}")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, math.ceil((counts["pos"] + counts["neg"]) / ROWS_PER_TASK))
+    n_rows = counts["pos"] + counts["neg"]
+    least, most = (math.ceil(n_rows / rows) for rows in reversed(ROWS_PER_TASK))
+    parts = max(least, min(most, train.sparkSession.sparkContext.defaultParallelism))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = gbt_classifier(preset, features_col, label_col)
     try:
-        return gbt_classifier(preset, features_col, label_col).fit(data)
+        trees, cells = boost(data, n_rows, settings.getMaxIter(), settings.getMaxDepth(), settings.getStepSize(), settings.getMaxBins())
     finally:
         data.unpersist()
+    return _as_model(train.sparkSession, trees, cells, settings, preset.num_features)
+
+
+def _as_model(spark: SparkSession, trees: Sequence[Tree], cells: Cells, settings: GBTClassifier, num_features: int) -> GBTClassificationModel:
+    """The trees as a Spark ML model, made by loading them from a folder in the form of a saved one."""
+
+    def described(kind: str, params: dict, **more) -> str:
+        name = f"{kind.rpartition('.')[2]}_{uuid.uuid4().hex[:12]}"
+        return json.dumps({"class": kind, "timestamp": 0, "sparkVersion": spark.version, "uid": name, "paramMap": params, "defaultParamMap": {}, **more})
+
+    def nodes(number: int, tree: Tree) -> list[tuple]:
+        rows = []
+        for node, (sums, mean) in enumerate(zip(tree.sums, tree.predictions().tolist())):
+            n, total, squares = (float(x) for x in sums)
+            left, cut = tree.left[node], tree.cut[node]
+            leaf = left == node
+            split = (-1, [], -1) if leaf else (int(cells.feature[cut]), [float(cells.threshold[cut])], -1)
+            children = (-1, -1) if leaf else (left, left + 1)
+            rows.append((number, (node, mean, max(0.0, squares / n - mean * mean), [n, total, squares], int(n), float(tree.gain[node]), *children, split)))
+        return rows
+
+    params = {param.name: value for param, value in settings.extractParamMap().items()}
+    shared = {name: params[name] for name in ("featuresCol", "labelCol", "maxDepth", "maxBins", "minInfoGain", "minInstancesPerNode", "seed")}
+    path = new_location(spark, "boosted-trees")
+    about = described("org.apache.spark.ml.classification.GBTClassificationModel", params, numFeatures=num_features, numTrees=len(trees))
+    spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    kind = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+    members = [(i, described(kind, shared), params["stepSize"] if i else 1.0) for i in range(len(trees))]
+    spark.createDataFrame(members, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{path}/treesMetadata")
+    rows = [row for i, tree in enumerate(trees) for row in nodes(i, tree)]
+    spark.createDataFrame(rows, TREE_NODES).coalesce(1).write.parquet(f"{path}/data")
+    remove_at_exit(spark, path)
+    return GBTClassificationModel.load(path)
 
 
 def predict(model: GBTClassificationModel, df: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = new_location(df.sparkSession, purpose)
     df.write.parquet(folder)
-    _remove_at_exit(df.sparkSession, folder)
+    remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Delete ``folder``, which this application has just made, when the application ends."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
