@@ -35,8 +35,8 @@ LETTERS_SPACES_TABS = r"[^\p{L} \t]"
 
 def _kept_tokens(segment: Column, index: Column) -> Column:
     kept = F.filter(F.split(segment, " "), lambda t: t != F.lit(""))
-    negated = (index % 2) == 1
-    return F.transform(kept, lambda t: F.when(negated, F.concat(F.lit(NEGATED_PREFIX), t)).otherwise(t))
+    negated = F.transform(kept, lambda t: F.concat(F.lit(NEGATED_PREFIX), t))
+    return F.when((index % 2) == 1, negated).otherwise(kept)
 
 
 def clause_tokens(text: Column) -> Column:
@@ -46,8 +46,7 @@ def clause_tokens(text: Column) -> Column:
     token: tokens hold no spaces or tabs, so stripping everything but letters,
     spaces and tabs from the clause equals stripping each token.
     """
-    lowered = F.transform(word_tokens(text), lambda t: F.lower(t))
-    clauses = F.split(F.array_join(lowered, " "), CLAUSE_MARKS)
+    clauses = F.split(F.lower(F.array_join(word_tokens(text), " ")), CLAUSE_MARKS)
 
     def per_clause(clause: Column) -> Column:
         marked = F.regexp_replace(clause, NEGATOR_TOKEN, "$1\t")
@@ -59,21 +58,22 @@ def clause_tokens(text: Column) -> Column:
 
 def _next_order(grams: Column, tokens: Column, n: int) -> Column:
     """n-grams from (n-1)-grams: each joined with the token that follows it."""
-    following = F.slice(tokens, n, F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0)))
-    joined = F.zip_with(grams, following, lambda g, w: F.concat(g, F.lit(" "), w))
-    return F.filter(joined, lambda g: g.isNotNull())
+    count = F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0))
+    return F.zip_with(F.slice(grams, 1, count), F.slice(tokens, n, count), lambda g, w: F.concat(g, F.lit(" "), w))
 
 
 def ngram_features(clauses: Column, max_ngram: int = 3) -> Column:
     """Distinct 1- to ``max_ngram``-grams of the clauses of ``clause_tokens``."""
 
-    def per_clause(tokens: Column) -> Column:
-        orders = [tokens]
-        for n in range(2, max_ngram + 1):
-            orders.append(_next_order(orders[-1], tokens, n))
-        return F.concat(*orders)
+    def with_longer(grams: Column, tokens: Column, n: int) -> Column:
+        """``grams`` of order ``n`` and all longer ones."""
+        if n == max_ngram:
+            return grams
+        # The one-element array lets an order be built once and used for itself and the next.
+        longer = F.array(_next_order(grams, tokens, n + 1))
+        return F.concat(grams, F.flatten(F.transform(longer, lambda g: with_longer(g, tokens, n + 1))))
 
-    return F.array_distinct(F.flatten(F.transform(clauses, per_clause)))
+    return F.array_distinct(F.flatten(F.transform(clauses, lambda tokens: with_longer(tokens, tokens, 1))))
 
 
 def unigrams(clauses: Column) -> Column:

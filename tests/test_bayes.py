@@ -8,7 +8,9 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import regex
+from pyspark.sql import functions as F
 
+from sentimill.functions.bayes import ngram_features
 from sentimill.operators import bayes
 from sentimill.sources.tables import read_table
 
@@ -181,3 +183,11 @@ def test_holdout_accuracy_figures(spark, small_dir):
         assert (r["features"], r["held_out"]) == (len(fitted), len(held_out))
         assert math.isclose(r["accuracy"], sum(right) / len(right))
         assert math.isclose(r["coverage"], sum(s is not None for s in scores) / len(scores))
+
+
+def test_each_ngram_order_is_built_once(spark):
+    clauses = spark.createDataFrame([([["a", "b", "c", "d", "e"], ["f"], []],)], "clauses array<array<string>>")
+    found = clauses.select(ngram_features(F.col("clauses"), 5).alias("features"))
+    assert found._jdf.queryExecution().analyzed().toString().count("zip_with(") == 4
+    words = "abcde"
+    assert sorted(found.first()["features"]) == sorted(["f", *(" ".join(words[i:j]) for i in range(5) for j in range(i + 1, 6))])
