@@ -1,18 +1,25 @@
-"""Gradient boosting on sparse counts, one pass of the cluster per tree level.
+"""Gradient boosting on sparse counts.
 
 A message fills a dozen of a vector's thousands of buckets. Each task keeps only those
-counts, and per tree level it sums the rows' targets per node and count; what the empty
-buckets hold follows from the node's totals. Sums meet in a shuffle, a group of nodes per
-key, where each node's best split is found. Only splits reach the driver.
+counts; what the empty buckets hold follows from the totals of a tree's node.
+
+A tree grows in two steps. While a node has more rows than one task should hold, every
+task sums its rows' targets per count, and the sums meet in a shuffle, where the node's
+best split is found. The rows of smaller nodes move to tasks that each grow some branches
+to their end. So a tree costs one pass per level of large nodes and one for all the rest,
+and what tasks exchange follows from the rows, not from the number of nodes. Only splits
+reach the driver.
 
 Counts are divided at thresholds into cells. Every feature with more than one value has
-a cell above each of its thresholds, and one more cell, the last, holds every row.
+a cell above each of its thresholds.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -26,9 +33,13 @@ from pyspark.sql import functions as F
 # Executors need not have this package: its functions are sent to them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Non-zero counts that a task works on at once, and sums that travel as one record.
+# Non-zero counts that a task works on at once, and those whose branches one task grows.
 BLOCK_COUNTS = 2_000_000
-GROUP_SUMS = 1_000_000
+BRANCH_COUNTS = 2_500_000
+# Rows that are worth a task of their own when branches are shared out.
+BRANCH_ROWS = 20_000
+# Sums per node and cell that are kept at once.
+GROUP_SUMS = 4_000_000
 # Targets are multiples of this, so their sums are exact and no order of addition changes a tree.
 TARGET_UNIT = 2.0**-24
 # Squared error that a split must take away; less is rounding.
@@ -55,19 +66,37 @@ class Tree:
     """Nodes in the order of their making; a split's right child follows its left one, and a leaf leads to itself."""
 
     sums: list = field(default_factory=list)  # rows, sum of targets, sum of their squares
+    level: list = field(default_factory=list)
     gain: list = field(default_factory=list)
     left: list = field(default_factory=list)
     cut: list = field(default_factory=list)  # first cell that goes right
     end: list = field(default_factory=list)
-    depth: int = 0
 
-    def add(self, sums: np.ndarray) -> int:
+    def add(self, sums: np.ndarray, level: int) -> int:
         """A new leaf."""
         node = len(self.left)
-        for column, value in ((self.sums, sums), (self.gain, -1.0), (self.left, node), (self.cut, 0), (self.end, 0)):
+        for column, value in zip((self.sums, self.level, self.gain, self.left, self.cut, self.end), (sums, level, -1.0, node, 0, 0)):
             column.append(value)
         return node
 
+    def split(self, nodes: Sequence[int], found: Iterable[tuple], end: np.ndarray, max_depth: int) -> list[int]:
+        """Divide ``nodes`` by what ``_best_splits`` found. Returns the new leaves that may be divided again."""
+        children = []
+        for node, (gain, cut, whole, right) in zip(nodes, found, strict=True):
+            self.sums[node] = whole
+            if gain > LEAST_GAIN and self.level[node] < max_depth:
+                self.gain[node], self.cut[node], self.end[node] = gain / whole[0], cut, int(end[cut])
+                self.left[node] = self.add(whole - right, self.level[node] + 1)
+                children += [self.left[node], self.add(right, self.level[node] + 1)]
+        return [n for n in children if self.level[n] < max_depth and _is_mixed(self.sums[n])]
+
+    def graft(self, nodes: Sequence[int], branches: Tree) -> None:
+        """Let ``branches``, whose first nodes are their roots, grow from the leaves ``nodes``."""
+        places = [*nodes, *(self.add(branches.sums[n], branches.level[n]) for n in range(len(nodes), len(branches.left)))]
+        for node, place in enumerate(places):
+            self.sums[place], self.gain[place] = branches.sums[node], branches.gain[node]
+            self.left[place], self.cut[place], self.end[place] = places[branches.left[node]], branches.cut[node], branches.end[node]
+
     def predictions(self) -> np.ndarray:
         """The mean target of each node."""
         return np.array([total / rows for rows, total, _ in self.sums])
@@ -107,8 +136,8 @@ def thresholds(values: np.ndarray, rows: np.ndarray, bins: int) -> list[float]:
     return found
 
 
-def find_cells(data: DataFrame, n_rows: int, max_bins: int) -> Cells:
-    """The cells of ``data``, whose first column has vectors of counts."""
+def find_cells(data: DataFrame, n_rows: int, max_bins: int) -> tuple[Cells, int]:
+    """The cells of ``data``, whose first column has vectors of counts, and how many counts are not zero."""
     counted = data.mapInArrow(_value_counts, "feature int, value double, rows bigint")
     counted = counted.groupBy("feature", "value").agg(F.sum("rows").alias("rows")).orderBy("feature", "value").toPandas()
     feature, border = [], []
@@ -121,88 +150,174 @@ def find_cells(data: DataFrame, n_rows: int, max_bins: int) -> Cells:
         border += found
         feature += [number] * len(found)
     features = np.array(feature, dtype="int64")
-    return Cells(features, np.array(border, dtype="float64"), np.searchsorted(features, features, "right"))
+    return Cells(features, np.array(border, dtype="float64"), np.searchsorted(features, features, "right")), int(counted["rows"].sum())
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
-    """Row and cell of every entry, and each row's label as 1 or -1, packed."""
+    """Each row's number of entries, their cells, and each row's label as 1 or -1, packed."""
+    kinds = ("int32", np.min_scalar_type(len(cells.end)), "float64")
 
     def packed() -> pa.RecordBatch:
-        row, cell, sign = (np.concatenate(x) for x in zip(*parts))
-        columns = (row.astype("int32"), cell.astype("int32"), sign.astype("float64"))
-        return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["row", "cell", "sign"])
+        columns = (np.concatenate(x).astype(kind).tobytes() for x, kind in zip(zip(*parts), kinds))
+        return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], ["length", "cell", "sign"])
 
-    parts, n_rows, n_counts = [], 0, 0
+    parts, n_counts = [], 0
     for batch in batches:
         row, feature, value = counts_of(batch)
         cell = cells.of(feature, value)
-        every = np.arange(batch.num_rows)
-        row, cell = np.append(row[cell >= 0], every), np.append(cell[cell >= 0], np.full(len(every), len(cells.end)))
-        parts.append((row + n_rows, cell, 2 * batch.column(1).to_numpy(zero_copy_only=False) - 1))
-        n_rows, n_counts = n_rows + len(every), n_counts + len(row)
+        length = np.bincount(row[cell >= 0], minlength=batch.num_rows)
+        parts.append((length, cell[cell >= 0], 2 * batch.column(1).to_numpy(zero_copy_only=False) - 1))
+        n_counts += batch.num_rows + len(cell)
         if n_counts >= BLOCK_COUNTS:
             yield packed()
-            parts, n_rows, n_counts = [], 0, 0
-    if n_rows:
+            parts, n_counts = [], 0
+    if n_counts:
         yield packed()
 
 
-def _unpacked(block) -> tuple:
-    row, cell, sign = np.frombuffer(block["row"], "int32"), np.frombuffer(block["cell"], "int32"), np.frombuffer(block["sign"])
-    return row, cell, sign, np.zeros(len(sign)), sign
+def _unpacked(block, n_cells: int) -> tuple:
+    length, sign = np.frombuffer(block["length"], "int32"), np.frombuffer(block["sign"])
+    return length, np.frombuffer(block["cell"], np.min_scalar_type(n_cells)), sign, np.zeros(len(sign)), sign
 
 
-def _reached(left: np.ndarray, cut: np.ndarray, end: np.ndarray, depth: int, row: np.ndarray, cell: np.ndarray, n_rows: int) -> np.ndarray:
-    """The node that each row has come to."""
-    at = np.zeros(n_rows, dtype="int32")
-    asked = np.zeros(end.max() + 1, dtype=bool)
-    for first, after in zip(cut, end):
+def _path(tree: Tree, n_cells: int) -> tuple:
+    """What rows need to find their way: the splits, the cells that these ask for, and the number of levels."""
+    left, cut, end = (np.array(x, dtype="int32") for x in (tree.left, tree.cut, tree.end))
+    asked = np.zeros(n_cells, dtype=bool)
+    for first, after in zip(tree.cut, tree.end):
         asked[first:after] = True
-    told = asked[np.minimum(cell, end.max())]
-    row, cell = row[told], cell[told]
+    return left, cut, end, asked, max(tree.level)
+
+
+def _one_level_down(at: np.ndarray, row: np.ndarray, cell: np.ndarray, left: np.ndarray, cut: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The nodes that rows come to from the nodes ``at``; ``row`` and ``cell`` are their entries."""
+    here = at[row]
+    higher = row[(cut[here] <= cell) & (cell < end[here])]
+    at = left[at]
+    at[higher] += 1
+    return at
+
+
+def _reached(path: tuple, length: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """The node that each row has come to."""
+    left, cut, end, asked, depth = path
+    told = asked[cell]
+    row, cell = np.repeat(np.arange(len(length), dtype="int32"), length)[told], cell[told]
+    at = np.zeros(len(length), dtype="int32")
     for _ in range(depth):
-        here = at[row]
-        higher = row[(cut[here] <= cell) & (cell < end[here])]
-        at = left[at]
-        at[higher] += 1
+        at = _one_level_down(at, row, cell, left, cut, end)
     return at
 
 
-def _path(tree: Tree) -> tuple:
-    return *(np.array(x, dtype="int32") for x in (tree.left, tree.cut, tree.end)), tree.depth
+def _moments(at: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """Number, sum and sum of squares of the targets at each of ``size`` places."""
+    return np.stack([np.bincount(at, weights, size) for weights in (None, target, target * target)]).astype("float64")
+
+
+def _entries_of(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Where the entries of ``rows`` are."""
+    own, start = length[rows], np.cumsum(length) - length
+    return np.arange(own.sum()) + np.repeat(start[rows] - np.cumsum(own) + own, own)
 
 
-def _sum_targets(block: tuple, path: tuple, group: np.ndarray, place: np.ndarray, sizes: list[int], width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Per group of open nodes: rows, targets and squared targets by node and cell."""
-    row, cell, _, _, target = block
-    node = _reached(*path, row, cell, len(target))[row]
-    for number, size in enumerate(sizes):
-        own = np.flatnonzero(group[node] == number)
-        at = place[node[own]] * width + cell[own]
-        aim = target[row[own]]
-        sums = [np.bincount(at, w, size * width) for w in (None, aim, aim * aim)]
-        yield number, np.stack(sums, axis=-1).astype("float64").reshape(size, width, 3)
+def _sum_targets(blocks: Iterable[tuple], path: tuple, place: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Per open node its targets by cell and, at the end, those of all its rows. ``place`` numbers the open nodes."""
+    n_cells = len(path[3])
+    sums, whole = np.zeros((3, size * n_cells)), np.zeros((3, size))
+    for length, cell, _, _, target in blocks:
+        own = place[_reached(path, length, cell)]
+        whole += _moments(own[own >= 0], target[own >= 0], size)
+        node = np.repeat(own, length)
+        told = node >= 0
+        sums += _moments(node[told] * n_cells + cell[told], np.repeat(target, length)[told], size * n_cells)
+    yield from enumerate(np.concatenate([sums.reshape(3, size, n_cells), whole[:, :, None]], axis=2).swapaxes(0, 1))
 
 
-def _best_splits(sums: np.ndarray, end: np.ndarray) -> list[tuple]:
-    """Per node: the gain of its best split, its cut, and the sums of all rows and of those that go right."""
-    whole, sums = sums[:, -1:], sums[:, :-1]
+def _best_splits(sums: np.ndarray, whole: np.ndarray, end: np.ndarray) -> list[tuple]:
+    """Per node: the gain of its best split, its cut, and the sums of all rows and of those that go right.
+
+    ``sums`` are by node and cell. Only cells with rows are looked at: the cells between
+    two of them divide the rows as the next one does, and the lowest such cell is taken.
+    """
+    node, cell = np.nonzero(sums[0])
+    sums = sums[:, node, cell]
+    feature = node * len(end) + end[cell]
+    opens = np.ones(len(feature), dtype=bool)
+    opens[1:] = feature[1:] != feature[:-1]
+    last = np.flatnonzero(np.roll(opens, -1))[np.cumsum(opens) - 1]
     running = np.cumsum(sums, axis=1)
-    right = running[:, end - 1] - running + sums
-    left = whole - right
+    right = running[:, last] - running + sums
+    left = whole[:, node] - right
     with np.errstate(divide="ignore", invalid="ignore"):
-        error = [x[..., 1] ** 2 / x[..., 0] for x in (left, right, whole)]
-    gain = np.where((left[..., 0] > 0) & (right[..., 0] > 0), error[0] + error[1] - error[2], 0.0)
-    best = gain.argmax(axis=1)
-    return [(gain[i, c], int(c), whole[i, 0], right[i, c]) for i, c in enumerate(best)]
+        error = [x[1] ** 2 / x[0] for x in (left, right, whole[:, node])]
+    gain = np.where(left[0] > 0, error[0] + error[1] - error[2], 0.0)
+    found = []
+    bounds = np.searchsorted(node, np.arange(whole.shape[1] + 1))
+    for number, (first, after) in enumerate(zip(bounds, bounds[1:])):
+        if first == after:
+            found.append((0.0, 0, whole[:, number], whole[:, number]))
+            continue
+        best = first + gain[first:after].argmax()
+        cut = np.searchsorted(end, end[cell[best]]) if opens[best] else cell[best - 1] + 1
+        found.append((gain[best], int(cut), whole[:, number], right[:, best]))
+    return found
+
+
+def _best_split(sums: np.ndarray, end: np.ndarray) -> tuple:
+    return _best_splits(sums[:, None, :-1], sums[:, -1:], end)[0]
+
+
+def _entries_of(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Where the entries of ``rows`` are."""
+    own, start = length[rows], np.cumsum(length) - length
+    return np.arange(own.sum()) + np.repeat(start[rows] - np.cumsum(own) + own, own)
+
+
+def _deal_rows(block: tuple, path: tuple, task: np.ndarray, branch: np.ndarray) -> Iterator[tuple[int, tuple]]:
+    """Per task the branches, entries and targets of the rows that it is to grow."""
+    length, cell, _, _, target = block
+    at = _reached(path, length, cell)
+    order = np.argsort(task[at], kind="stable")
+    bounds = np.searchsorted(task[at[order]], np.arange(task.max() + 2))
+    for number, (first, after) in enumerate(zip(bounds, bounds[1:])):
+        rows = order[first:after]
+        if len(rows):
+            yield number, (branch[at[rows]], length[rows], cell[_entries_of(rows, length)], target[rows])
+
+
+def _grow_branches(dealt: tuple[int, Iterable[tuple]], levels: Sequence[Sequence[int]], end: np.ndarray, max_depth: int) -> tuple[int, Tree]:
+    """The branches of one task, grown to their end; ``levels`` are those of their roots."""
+    number, pieces = dealt
+    at, length, cell, target = (np.concatenate(x) for x in zip(*pieces))
+    row = np.repeat(np.arange(len(length), dtype="int32"), length)
+    tree = Tree()
+    open_nodes = [tree.add(np.zeros(3), level) for level in levels[number]]
+    per_group = max(1, GROUP_SUMS // max(1, len(end)))
+    while open_nodes:
+        place = np.full(len(tree.left), -1)
+        place[open_nodes] = np.arange(len(open_nodes))
+        own = place[at]
+        whole = _moments(own[own >= 0], target[own >= 0], len(open_nodes))
+        # Rows that have come to a leaf take no further part.
+        told = (own >= 0)[row]
+        row, cell = row[told], cell[told]
+        node, aim, found = own[row], target[row], []
+        for first in range(0, len(open_nodes), per_group):
+            size = min(per_group, len(open_nodes) - first)
+            mine = slice(None) if size == len(open_nodes) else (node >= first) & (node < first + size)
+            sums = _moments((node[mine] - first) * len(end) + cell[mine], aim[mine], size * len(end))
+            found += _best_splits(sums.reshape(3, size, len(end)), whole[:, first : first + size], end)
+        open_nodes = tree.split(open_nodes, found, end, max_depth)
+        at = _one_level_down(at, row, cell, *(np.array(x, dtype="int32") for x in (tree.left, tree.cut, tree.end)))
+    return number, tree
 
 
 def _after_tree(block: tuple, path: tuple, step: np.ndarray) -> tuple:
     """The block with its margins moved by a new tree, and the targets of the next: the log loss's negative gradient."""
-    row, cell, sign, margin, _ = block
-    margin = margin + step[_reached(*path, row, cell, len(sign))]
+    length, cell, sign, margin, _ = block
+    margin = margin + step[_reached(path, length, cell)]
     target = 4 * sign / (1 + np.exp(2 * sign * margin))
-    return row, cell, sign, margin, np.round(target / TARGET_UNIT) * TARGET_UNIT
+    return length, cell, sign, margin, np.round(target / TARGET_UNIT) * TARGET_UNIT
 
 
 def _is_mixed(sums: np.ndarray) -> bool:
@@ -210,55 +325,83 @@ def _is_mixed(sums: np.ndarray) -> bool:
     return squares - total * total / rows > LEAST_GAIN
 
 
-def grow_tree(blocks: RDD, cells: Cells, max_depth: int) -> Tree:
-    """A regression tree for the blocks' targets, each node split where that lowers the squared error most."""
-    tree, width = Tree(), len(cells.end) + 1
-    tree.add(np.array([1.0, 0.0, 0.0]))
+def share_out(sizes: Sequence[float], n_shares: int) -> list[list[int]]:
+    """Places in ``sizes``, dealt into shares of similar sums; the largest go first, each to the smallest share."""
+    shares: list[list[int]] = [[] for _ in range(n_shares)]
+    filled = [(0.0, number) for number in range(n_shares)]
+    for place in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        total, number = filled[0]
+        shares[number].append(place)
+        heapq.heapreplace(filled, (total + sizes[place], number))
+    return shares
+
+
+def _split_large(blocks: RDD, tree: Tree, end: np.ndarray, branch_rows: int, max_depth: int) -> list[int]:
+    """Divide the nodes of more than ``branch_rows`` rows, level by level. Returns the open nodes that are left."""
+    small: list[int] = []
     open_nodes = [0]
-    per_group = max(1, GROUP_SUMS // width)
+    per_pass = max(1, GROUP_SUMS // max(1, len(end)))
     while open_nodes:
-        group, place = np.full(len(tree.left), -1), np.zeros(len(tree.left), dtype="int64")
-        group[open_nodes], place[open_nodes] = np.divmod(np.arange(len(open_nodes)), per_group)
-        sizes = np.bincount(group[open_nodes]).tolist()
-        summed = blocks.flatMap(partial(_sum_targets, path=_path(tree), group=group, place=place, sizes=sizes, width=width))
-        summed = summed.reduceByKey(np.add, min(len(sizes), blocks.getNumPartitions()))
-        splits = dict(summed.mapValues(partial(_best_splits, end=cells.end) if width > 1 else _whole).collect())
-        children = []
-        for node, (gain, cut, whole, right) in zip(open_nodes, (x for g in sorted(splits) for x in splits[g])):
-            tree.sums[node] = whole
-            if gain > LEAST_GAIN and tree.depth < max_depth:
-                tree.gain[node], tree.cut[node], tree.end[node] = gain / whole[0], cut, int(cells.end[cut])
-                tree.left[node] = tree.add(whole - right)
-                children += [tree.left[node], tree.add(right)]
-        tree.depth += bool(children)
-        open_nodes = [n for n in children if _is_mixed(tree.sums[n])] if tree.depth < max_depth else []
+        small += [n for n in open_nodes if tree.sums[n][0] <= branch_rows]
+        large = [n for n in open_nodes if tree.sums[n][0] > branch_rows]
+        found, path = [], _path(tree, len(end))
+        for first in range(0, len(large), per_pass):
+            own = large[first : first + per_pass]
+            place = np.full(len(tree.left), -1)
+            place[own] = np.arange(len(own))
+            sums = blocks.mapPartitions(partial(_sum_targets, path=path, place=place, size=len(own)))
+            splits = dict(sums.reduceByKey(np.add, min(len(own), blocks.getNumPartitions())).mapValues(partial(_best_split, end=end)).collect())
+            found += [splits[i] for i in range(len(own))]
+        open_nodes = tree.split(large, found, end, max_depth)
+    return small
+
+
+def grow_tree(blocks: RDD, end: np.ndarray, n_rows: int, branch_rows: int, max_depth: int) -> Tree:
+    """A regression tree for the blocks' targets, each node split where that lowers the squared error most.
+
+    Nodes of up to ``branch_rows`` rows are grown to their end by one task.
+    """
+    tree = Tree()
+    tree.add(np.array([n_rows, 0.0, 0.0]), 0)
+    small = _split_large(blocks, tree, end, branch_rows, max_depth)
+    if not small:
+        return tree
+    sizes = [tree.sums[n][0] for n in small]
+    least, most = (math.ceil(sum(sizes) / rows) for rows in (branch_rows, min(branch_rows, BRANCH_ROWS)))
+    shares = share_out(sizes, min(len(small), max(least, min(most, blocks.getNumPartitions()))))
+    roots = [[small[i] for i in share] for share in shares]
+    task, branch = np.full(len(tree.left), -1), np.zeros(len(tree.left), dtype="int32")
+    for number, nodes in enumerate(roots):
+        task[nodes], branch[nodes] = number, np.arange(len(nodes))
+    dealt = blocks.flatMap(partial(_deal_rows, path=_path(tree, len(end)), task=task, branch=branch)).groupByKey(len(roots))
+    levels = [[tree.level[n] for n in nodes] for nodes in roots]
+    grown = dict(dealt.map(partial(_grow_branches, levels=levels, end=end, max_depth=max_depth)).collect())
+    for number, nodes in enumerate(roots):
+        tree.graft(nodes, grown[number])
     return tree
 
 
-def _whole(sums: np.ndarray) -> list[tuple]:
-    """What ``_best_splits`` returns where no feature has two values."""
-    return [(0.0, 0, node[-1], node[-1]) for node in sums]
-
-
 def boost(data: DataFrame, n_rows: int, iterations: int, max_depth: int, learning_rate: float, max_bins: int) -> tuple[list[Tree], Cells]:
     """Trees that together tell label 1 from 0, for the log loss ``2 ln(1 + exp(-2 y F))``.
 
     ``data`` has two columns, vectors of counts and labels. The first tree counts in full
     and every later one by ``learning_rate``.
     """
-    cells = find_cells(data, n_rows, max_bins)
-    packed = data.mapInArrow(partial(_blocks, cells=cells), "row binary, cell binary, sign binary")
-    blocks = packed.rdd.map(_unpacked).persist(StorageLevel.MEMORY_AND_DISK)
+    cells, n_counts = find_cells(data, n_rows, max_bins)
+    n_cells = len(cells.end)
+    branch_rows = max(1, BRANCH_COUNTS * n_rows // (n_rows + n_counts))
+    packed = data.mapInArrow(partial(_blocks, cells=cells), "length binary, cell binary, sign binary")
+    blocks = packed.rdd.map(partial(_unpacked, n_cells=n_cells)).persist(StorageLevel.MEMORY_AND_DISK)
     trees: list[Tree] = []
     kept = [blocks]
     try:
         for number in range(iterations):
-            trees.append(grow_tree(blocks, cells, max_depth))
+            trees.append(grow_tree(blocks, cells.end, n_rows, branch_rows, max_depth))
             # The first pass of this tree has read the margins before it for the last time.
             while len(kept) > 1:
                 kept.pop(0).unpersist()
             step = trees[-1].predictions() * (learning_rate if number else 1.0)
-            blocks = blocks.map(partial(_after_tree, path=_path(trees[-1]), step=step)).persist(StorageLevel.MEMORY_AND_DISK)
+            blocks = blocks.map(partial(_after_tree, path=_path(trees[-1], n_cells), step=step)).persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(blocks)
     finally:
         for rdd in kept:

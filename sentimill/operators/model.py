@@ -1,6 +1,7 @@
 """Gradient-boosted trees on hashed term-frequency vectors.
 
-``boosting`` grows the trees on the non-zero counts alone, one pass per tree level.
+``boosting`` grows the trees on the non-zero counts alone, large nodes level by level and
+small ones to their end in one task.
 The result is a Spark ML model, which scores, is saved and is loaded as any other.
 Only the fitted ensemble (a few thousand nodes) reaches the driver.
 """

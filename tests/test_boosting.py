@@ -52,6 +52,30 @@ def test_partitions_and_blocks_do_not_change_trees(spark, monkeypatch):
     assert [t.toDebugString.partition("\n")[2] for t in model.fit_trees(data, PRESET).trees] == whole
 
 
+def test_large_nodes_are_split_together_and_small_ones_apart(spark, monkeypatch):
+    data = _vectors(spark, 40).cache()
+    alone = [t.toDebugString.partition("\n")[2] for t in model.fit_trees(data, PRESET).trees]
+    monkeypatch.setattr(boosting, "BRANCH_COUNTS", 500)
+    assert [t.toDebugString.partition("\n")[2] for t in model.fit_trees(data, PRESET).trees] == alone
+
+
+def test_levels_of_small_nodes_need_no_pass_of_their_own(spark):
+    data, context = _vectors(spark, 40).cache(), spark.sparkContext
+    context.setJobGroup("small-nodes", "trees of few rows")
+    try:
+        trees, _ = boosting.boost(data, 400, 10, 4, 0.1, 32)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(max(t.level) for t in trees) == 40
+    assert len(context.statusTracker().getJobIdsForGroup("small-nodes")) < 20
+
+
+def test_shares_are_of_similar_size():
+    shares = boosting.share_out([5, 9, 1, 4, 4, 1], 3)
+    assert sorted(i for share in shares for i in share) == list(range(6))
+    assert max(sum([5, 9, 1, 4, 4, 1][i] for i in share) for share in shares) == 9
+
+
 def test_dense_vectors_are_read_too(spark):
     data = _vectors(spark, 40)
     dense = spark.createDataFrame([(Vectors.dense(r["features"].toArray()), r["label"]) for r in data.collect()], data.schema)
