@@ -5,8 +5,9 @@ counts; what the empty buckets hold follows from the totals of a tree's node.
 
 A tree grows in two steps. While a node has more rows than one task should hold, every
 task sums its rows' targets per count, and the sums meet in a shuffle, where the node's
-best split is found. The rows of smaller nodes move to tasks that each grow some branches
-to their end. So a tree costs one pass per level of large nodes and one for all the rest,
+best split is found. Of a split's two sides only the smaller is summed: the other has what
+is left of their parent's sums. The rows of smaller nodes move to tasks that each grow some
+branches to their end. So a tree costs one pass per level of large nodes and one for all the rest,
 and what tasks exchange follows from the rows, not from the number of nodes. Only splits
 reach the driver.
 
@@ -220,17 +221,27 @@ def _entries_of(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(own.sum()) + np.repeat(start[rows] - np.cumsum(own) + own, own)
 
 
-def _sum_targets(blocks: Iterable[tuple], path: tuple, place: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Per open node its targets by cell and, at the end, those of all its rows. ``place`` numbers the open nodes."""
-    n_cells = len(path[3])
+def _sum_targets(blocks: Iterable[tuple], path: tuple, summed: Sequence[tuple[int, Sequence[tuple[int, int]]]]) -> Iterator[tuple[int, np.ndarray]]:
+    """The targets of some nodes by cell and, at the end, those of all their rows.
+
+    ``summed`` has these nodes, each with the nodes that its sums go to and their sign there.
+    """
+    n_cells, size = len(path[3]), len(summed)
+    place = np.full(len(path[0]), -1)
+    place[[node for node, _ in summed]] = np.arange(size)
     sums, whole = np.zeros((3, size * n_cells)), np.zeros((3, size))
     for length, cell, _, _, target in blocks:
         own = place[_reached(path, length, cell)]
-        whole += _moments(own[own >= 0], target[own >= 0], size)
-        node = np.repeat(own, length)
-        told = node >= 0
-        sums += _moments(node[told] * n_cells + cell[told], np.repeat(target, length)[told], size * n_cells)
-    yield from enumerate(np.concatenate([sums.reshape(3, size, n_cells), whole[:, :, None]], axis=2).swapaxes(0, 1))
+        if own.min(initial=0) < 0:
+            rows = np.flatnonzero(own >= 0)
+            cell = cell[_entries_of(rows, length)]
+            own, length, target = own[rows], length[rows], target[rows]
+        whole += _moments(own, target, size)
+        sums += _moments(np.repeat(own * n_cells, length) + cell, np.repeat(target, length), size * n_cells)
+    found = np.concatenate([sums.reshape(3, size, n_cells), whole[:, :, None]], axis=2).swapaxes(0, 1)
+    for own, (_, receivers) in zip(found, summed):
+        for node, sign in receivers:
+            yield node, sign * own
 
 
 def _best_splits(sums: np.ndarray, whole: np.ndarray, end: np.ndarray) -> list[tuple]:
@@ -267,12 +278,6 @@ def _best_split(sums: np.ndarray, end: np.ndarray) -> tuple:
     return _best_splits(sums[:, None, :-1], sums[:, -1:], end)[0]
 
 
-def _entries_of(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Where the entries of ``rows`` are."""
-    own, start = length[rows], np.cumsum(length) - length
-    return np.arange(own.sum()) + np.repeat(start[rows] - np.cumsum(own) + own, own)
-
-
 def _deal_rows(block: tuple, path: tuple, task: np.ndarray, branch: np.ndarray) -> Iterator[tuple[int, tuple]]:
     """Per task the branches, entries and targets of the rows that it is to grow."""
     length, cell, _, _, target = block
@@ -336,26 +341,56 @@ def share_out(sizes: Sequence[float], n_shares: int) -> list[list[int]]:
     return shares
 
 
+def _to_sum(tree: Tree, large: Sequence[int]) -> tuple[list[tuple], dict[int, int]]:
+    """What ``_sum_targets`` has to sum for the nodes ``large``, and per parent the child that takes over its sums."""
+    parents = {left + side: node for node, left in enumerate(tree.left) if left != node for side in (0, 1)}
+    summed, heirs = [], {}
+    for left in dict.fromkeys(tree.left[parents[n]] for n in large):
+        less, more = sorted((left, left + 1), key=lambda n: tree.sums[n][0])
+        receivers = [(less, 1)] if less in large else []
+        if more in large:
+            receivers.append((more, -1))
+            heirs[parents[more]] = more
+        summed.append((less, receivers))
+    return summed, heirs
+
+
 def _split_large(blocks: RDD, tree: Tree, end: np.ndarray, branch_rows: int, max_depth: int) -> list[int]:
     """Divide the nodes of more than ``branch_rows`` rows, level by level. Returns the open nodes that are left."""
     small: list[int] = []
     open_nodes = [0]
     per_pass = max(1, GROUP_SUMS // max(1, len(end)))
-    while open_nodes:
-        small += [n for n in open_nodes if tree.sums[n][0] <= branch_rows]
-        large = [n for n in open_nodes if tree.sums[n][0] > branch_rows]
-        found, path = [], _path(tree, len(end))
-        for first in range(0, len(large), per_pass):
-            own = large[first : first + per_pass]
-            place = np.full(len(tree.left), -1)
-            place[own] = np.arange(len(own))
-            sums = blocks.mapPartitions(partial(_sum_targets, path=path, place=place, size=len(own)))
-            splits = dict(sums.reduceByKey(np.add, min(len(own), blocks.getNumPartitions())).mapValues(partial(_best_split, end=end)).collect())
-            found += [splits[i] for i in range(len(own))]
-        open_nodes = tree.split(large, found, end, max_depth)
+    kept: list[RDD] = []
+    try:
+        while open_nodes:
+            small += [n for n in open_nodes if tree.sums[n][0] <= branch_rows]
+            large = [n for n in open_nodes if tree.sums[n][0] > branch_rows]
+            if not large:
+                break
+            summed, heirs = _to_sum(tree, large) if kept else ([(0, [(0, 1)])], {})
+            path = _path(tree, len(end))
+            parts = [blocks.mapPartitions(partial(_sum_targets, path=path, summed=summed[i : i + per_pass])) for i in range(0, len(summed), per_pass)]
+            if heirs:
+                parts.append(kept[-1].flatMap(partial(_inherited, heirs=heirs)))
+            sums = blocks.context.union(parts) if len(parts) > 1 else parts[0]
+            sums = sums.reduceByKey(np.add, min(len(large), blocks.getNumPartitions())).persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(sums)
+            splits = dict(sums.mapValues(partial(_best_split, end=end)).collect())
+            if len(kept) > 1:
+                kept.pop(0).unpersist()
+            open_nodes = tree.split(large, [splits[n] for n in large], end, max_depth)
+    finally:
+        for rdd in kept:
+            rdd.unpersist()
     return small
 
 
+def _inherited(known: tuple[int, np.ndarray], heirs: dict[int, int]) -> list[tuple[int, np.ndarray]]:
+    """A parent's sums, given to its heir if it has one."""
+    node, sums = known
+    return [(heirs[node], sums)] if node in heirs else []
+
+
 def grow_tree(blocks: RDD, end: np.ndarray, n_rows: int, branch_rows: int, max_depth: int) -> Tree:
     """A regression tree for the blocks' targets, each node split where that lowers the squared error most.
 

@@ -70,6 +70,16 @@ def test_levels_of_small_nodes_need_no_pass_of_their_own(spark):
     assert len(context.statusTracker().getJobIdsForGroup("small-nodes")) < 20
 
 
+def test_only_the_smaller_side_of_a_split_is_summed():
+    tree = boosting.Tree()
+    tree.add(np.array([100.0, 0.0, 0.0]), 0)
+    whole, right = np.array([100.0, 20.0, 60.0]), np.array([90.0, 15.0, 40.0])
+    assert tree.split([0], [(5.0, 0, whole, right)], np.array([1]), 4) == [1, 2]
+    assert boosting._to_sum(tree, [2]) == ([(1, [(2, -1)])], {0: 2})
+    assert boosting._to_sum(tree, [1, 2]) == ([(1, [(1, 1), (2, -1)])], {0: 2})
+    assert boosting._inherited((0, whole), {0: 2}) == [(2, whole)]
+
+
 def test_shares_are_of_similar_size():
     shares = boosting.share_out([5, 9, 1, 4, 4, 1], 3)
     assert sorted(i for share in shares for i in share) == list(range(6))
