@@ -13,7 +13,8 @@ that a message's score, their sum, does not depend on summation order.
 
 Scoring explodes each distinct message text into its features, joins them to the
 weights and sums per text; messages join back on their text, so repeated texts
-(retweets, bot posts) are scored once. The fit measures the weight table's
+(retweets, bot posts) are scored once. A text's SHA-256 digest stands for it there: a
+long text has thousands of features, and none of them carries a copy of it. The fit measures the weight table's
 size, and tables up to 512 MB are broadcast, so the exploded features are never
 shuffled; larger tables use a shuffle join, where adaptive execution splits the
 partitions of very common features.
@@ -176,14 +177,18 @@ def load_weights(spark: SparkSession, path: str) -> BayesWeights:
     return BayesWeights(spark.read.parquet(f"{path}/features"), **settings.asDict())
 
 
+def text_digest(text: Column) -> Column:
+    """32 bytes that stand for a text; null for null."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def text_scores(texts: DataFrame, weights: BayesWeights, text_col: str = "text") -> DataFrame:
-    """(text, score) for texts with at least one known feature; texts must be distinct."""
-    feats = texts.select(
-        F.col(text_col).alias("_text"),
-        F.explode(ngram_features(clause_tokens(F.col(text_col)), weights.max_ngram)).alias("feature"),
-    )
+    """(_digest, score) for texts with at least one known feature; texts must be distinct."""
+    # Made before the features are spread over rows, so once per text.
+    keyed = texts.select(text_digest(F.col(text_col)).alias("_digest"), F.col(text_col).alias("_text"))
+    feats = keyed.select("_digest", F.explode(ngram_features(clause_tokens(F.col("_text")), weights.max_ngram)).alias("feature"))
     joined = feats.join(weights.for_join(), "feature")
-    return joined.groupBy("_text").agg(F.sum("weight").alias("score"))
+    return joined.groupBy("_digest").agg(F.sum("weight").alias("score"))
 
 
 def sentiment_of(score: Column, text: Column) -> Column:
@@ -205,7 +210,7 @@ def nb_predict(messages: DataFrame, weights: BayesWeights, text_col: str = "text
     texts = messages.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
     # Written out first: the join then shuffles both sides anew, and Spark can split the rows of a hot text.
     scores = stored(text_scores(texts.withColumnRenamed("_t", "text"), weights, "text"), "text-scores")
-    scored = messages.join(scores, messages[text_col] == scores["_text"], "left").drop("_text")
+    scored = messages.join(scores, text_digest(messages[text_col]) == scores["_digest"], "left").drop("_digest")
     return scored.withColumn("final_sentiment", sentiment_of(F.col("score"), F.col(text_col)))
 
 

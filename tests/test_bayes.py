@@ -191,3 +191,12 @@ def test_each_ngram_order_is_built_once(spark):
     assert found._jdf.queryExecution().analyzed().toString().count("zip_with(") == 4
     words = "abcde"
     assert sorted(found.first()["features"]) == sorted(["f", *(" ".join(words[i:j]) for i in range(5) for j in range(i + 1, 6))])
+
+
+def test_features_do_not_carry_their_text(spark):
+    rows = [("good day", "positive"), ("bad day", "negative")] * 2
+    phrases = spark.createDataFrame(rows, "train_text string, train_sentiment string")
+    scores = bayes.text_scores(spark.createDataFrame([("a good day",)], "text string"), bayes.nb_fit(phrases))
+    # The text is the second column (1), which ends where the features begin.
+    assert "[1], false, [feature#" in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert scores.count() == 1
